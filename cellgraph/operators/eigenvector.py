@@ -12,9 +12,9 @@ co-partitioned adjacency and a grouped sum per destination), then per-graph
 sums ``y.y``, ``x.y`` and ``x.x`` (partial aggregation, one row per graph),
 from which both norms follow without a second pass:
 ``|x + y/|y||^2 = x.x + 2 x.y / |y| + 1``.  The largest change of the previous
-update comes out of the same aggregation, so a graph that converged is moved
-to the finished set one round later without any extra job.  Finished graphs
-leave the working state, so a graph's result does not depend on the others.
+update comes out of the same aggregation, so a graph that converged stops one
+round later without any extra job.  A stopped graph keeps its rows, frozen,
+and leaves the adjacency join, so its result does not depend on the others.
 """
 
 from __future__ import annotations
@@ -26,11 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgraph.operators.graph import SNAPSHOT, graph_vertices, symmetric_adjacency, weighted_adjacency
-from cellgraph.operators.iterate import is_empty, settle, small_side
+from cellgraph.operators.iterate import settle, small_side, union_all
 
 
 def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: float, max_iter: int):
-    """Runs the iteration; returns ``(scores, report)``."""
+    """Runs the iteration; returns ``(scores, report)``.
+
+    The state holds every vertex of every graph with ``active`` false once
+    its graph has stopped; stopped graphs keep their scores and are left out
+    of the adjacency join.
+    """
     adj = (
         adjacency.withColumnRenamed("src", "vertex")
         .repartition(*keys, "vertex")
@@ -43,54 +48,74 @@ def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: fl
         "vertex",
         (F.lit(1.0) / F.sqrt(F.col("n_vertices").cast("double"))).alias("x"),
         F.lit(None).cast("double").alias("prev"),
+        F.lit(True).alias("active"),
     ).repartition(*keys, "vertex")
-    finished_scores: list[DataFrame] = []
-    finished_reports: list[DataFrame] = []
+    kept: list[DataFrame] = []
+    reports: list[DataFrame] = []
+    previous_join = None
     updates = 0
     while True:
         y = (
-            state.join(adj, [*keys, "vertex"])
+            state.where("active")
+            .join(adj, [*keys, "vertex"])
             .groupBy(*keys, F.col("dst").alias("vertex"))
             .agg(F.sum(F.col("x") * F.col("w")).alias("y"))
         )
-        joined = settle(state.join(y, [*keys, "vertex"], "left").withColumn("y", F.coalesce("y", F.lit(0.0))))
+        joined = state.join(y, [*keys, "vertex"], "left").withColumn("y", F.coalesce("y", F.lit(0.0)))
+        joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
         stats = (
-            joined.groupBy(*keys).agg(
+            joined.where("active")
+            .groupBy(*keys)
+            .agg(
                 F.sum(F.col("y") * F.col("y")).alias("yy"),
                 F.sum(F.col("x") * F.col("y")).alias("xy"),
                 F.sum(F.col("x") * F.col("x")).alias("xx"),
                 F.max(F.abs(F.col("x") - F.col("prev"))).alias("change"),
             )
+            .withColumns(
+                {
+                    "eigenvalue": F.sqrt("yy"),
+                    "converged": F.coalesce(F.col("change") <= F.lit(tol), F.lit(False)),
+                }
+            )
+            .withColumn("stop", F.col("converged") | F.lit(updates >= max_iter))
             .persist(StorageLevel.MEMORY_AND_DISK)
-        ).withColumns(
-            {
-                "eigenvalue": F.sqrt("yy"),
-                "converged": F.coalesce(F.col("change") <= F.lit(tol), F.lit(False)),
-            }
-        )
-        stats = stats.withColumn("stop", F.col("converged") | F.lit(updates >= max_iter))
-        done = stats.where("stop").select(
-            *keys, F.lit(updates).cast("int").alias("iterations"), "converged", "eigenvalue"
         )
-        finished_reports.append(done)
-        finished_scores.append(
-            joined.join(per_graph(done.select(*keys)), keys, "left_semi").select(*keys, "vertex", F.col("x").alias("score"))
+        # One job computes y, fills the cache of ``joined`` and counts the graphs going on.
+        n_going = stats.where(~F.col("stop")).count()
+        kept.append(stats)
+        if previous_join is not None:
+            previous_join.unpersist()
+        previous_join = joined
+        reports.append(
+            stats.where("stop").select(*keys, F.lit(updates).cast("int").alias("iterations"), "converged", "eigenvalue")
         )
-        if updates >= max_iter or is_empty(stats.where(~F.col("stop"))):
-            break
-        active = stats.where(~F.col("stop")).select(*keys, "eigenvalue", "xy", "xx")
+        decision = stats.select(*keys, "stop", "eigenvalue", "xy", "xx")
         n1 = F.col("eigenvalue")
         n2 = F.when(n1 > 0, F.sqrt(F.col("xx") + F.lit(2.0) * F.col("xy") / n1 + F.lit(1.0))).otherwise(F.sqrt("xx"))
         z = F.when(n1 > 0, F.col("x") + F.col("y") / n1).otherwise(F.col("x"))
-        state = joined.join(per_graph(active), keys).select(
-            *keys, "vertex", F.when(n2 > 0, z / n2).otherwise(F.lit(0.0)).alias("x"), F.col("x").alias("prev")
+        moving = F.col("active") & ~F.coalesce(F.col("stop"), F.lit(True))
+        state = joined.join(per_graph(decision), keys, "left").select(
+            *keys,
+            "vertex",
+            F.when(moving, F.when(n2 > 0, z / n2).otherwise(F.lit(0.0))).otherwise(F.col("x")).alias("x"),
+            F.when(moving, F.col("x")).otherwise(F.col("prev")).alias("prev"),
+            moving.alias("active"),
         )
+        if n_going == 0:
+            break
         updates += 1
-    adj.unpersist()
-    scores = _union(finished_scores)
-    report = _union(finished_reports).join(sizes, keys).select(
-        *keys, "n_vertices", "iterations", "converged", "eigenvalue"
+        # The state is read twice per round, so its lineage is cut every round
+        # (from the cache of ``joined``) to keep the plan from doubling.
+        state = state.checkpoint(eager=True)
+    scores = settle(state.select(*keys, "vertex", F.col("x").alias("score")))
+    report = settle(
+        union_all(reports).join(sizes, keys).select(*keys, "n_vertices", "iterations", "converged", "eigenvalue")
     )
+    previous_join.unpersist()
+    for df in kept:
+        df.unpersist()
+    adj.unpersist()
     return scores, report
 
 

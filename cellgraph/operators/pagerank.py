@@ -10,8 +10,10 @@ vertex count.
 Only the frontier moves between rounds: a round joins the vertices still
 sending with the edge table (cached, hash partitioned on the graph key and
 ``src``, so the edges never reshuffle) and sums messages per destination
-with map-side partial aggregation.  Each round is checkpointed.  The rank of
-a vertex is the sum of its deltas over all rounds, computed once at the end.  Graphs never interact,
+with map-side partial aggregation.  Each round is one job that caches the
+new frontier and counts its senders; every few rounds the deltas so far are
+folded into partial ranks and checkpointed.  The rank of a vertex is the
+sum of its deltas over all rounds.  Graphs never interact,
 so a graph's ranks do not depend on the other graphs in the table.
 """
 
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgraph.operators.graph import SNAPSHOT, graph_vertices, transition_weights
-from cellgraph.operators.iterate import is_empty, settle
+from cellgraph.operators.iterate import RoundCache, settle, union_all
 
 
 def pagerank(
@@ -47,31 +49,33 @@ def pagerank(
         .repartition(*keys, "vertex")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    current = settle(graph_vertices(edges, keys).withColumn("delta", F.lit(float(reset))))
-    history = [current]
+    sending = F.col("delta") > F.lit(tol)
+    rounds = RoundCache()
+    current, n_sending = rounds.keep(graph_vertices(edges, keys).withColumn("delta", F.lit(float(reset))), sending)
+    parts = [current]
     n = 0
-    while n < max_rounds and not is_empty(current.where(F.col("delta") > tol)):
+    while n_sending > 0 and n < max_rounds:
         n += 1
         received = (
-            current.where(F.col("delta") > tol)
+            current.where(sending)
             .join(weights, [*keys, "vertex"])
             .groupBy(*keys, F.col("dst").alias("vertex"))
             .agg((F.sum(F.col("delta") * F.col("w")) * F.lit(1.0 - reset)).alias("delta"))
         )
-        current = settle(received)
-        history.append(current)
-    weights.unpersist()
+        current, n_sending = rounds.keep(received, sending)
+        parts.append(current)
+        if rounds.next_round():
+            # Fold the deltas so far into partial ranks and cut the lineage.
+            folded = union_all(parts).groupBy(*keys, "vertex").agg(F.sum("delta").alias("delta"))
+            folded, current = rounds.cut(folded, current)
+            parts = [folded]
 
-    all_deltas = _union(history)
-    ranks = all_deltas.groupBy(*keys, "vertex").agg(F.sum("delta").alias("rank"))
+    ranks = union_all(parts).groupBy(*keys, "vertex").agg(F.sum("delta").alias("rank"))
     totals = ranks.groupBy(*keys).agg(F.sum("rank").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    return ranks.join(totals, keys, "inner").select(
+    scores = ranks.join(totals, keys, "inner").select(
         *keys, "vertex", (F.col("rank") * F.col("_n").cast("double") / F.col("_sum")).alias("score")
     )
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    scores = settle(scores)
+    rounds.release()
+    weights.unpersist()
+    return scores

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellgraph.plans.runs import PAGERANK, RunSettings, run_metrics, stored_scores
 from cellgraph.plans.store import ResultStore
@@ -52,7 +53,7 @@ def start_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, f
 
 
 def ingested_positions(spark: SparkSession, out: str) -> DataFrame:
-    schema = P.POSITION_SCHEMA.add("batch_id", "bigint")
+    schema = T.StructType(P.POSITION_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(schema).parquet(f"{out}/positions").drop("batch_id")
 
 
