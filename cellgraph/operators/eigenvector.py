@@ -107,7 +107,7 @@ def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: fl
         updates += 1
         # The state is read twice per round, so its lineage is cut every round
         # (from the cache of ``joined``) to keep the plan from doubling.
-        state = state.checkpoint(eager=True)
+        state = settle(state)
     scores = settle(state.select(*keys, "vertex", F.col("x").alias("score")))
     report = settle(
         union_all(reports).join(sizes, keys).select(*keys, "n_vertices", "iterations", "converged", "eigenvalue")

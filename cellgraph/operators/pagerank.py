@@ -10,10 +10,9 @@ vertex count.
 Only the frontier moves between rounds: a round joins the vertices still
 sending with the edge table (cached, hash partitioned on the graph key and
 ``src``, so the edges never reshuffle) and sums messages per destination
-with map-side partial aggregation.  Each round is one job that caches the
-new frontier and counts its senders; every few rounds the deltas so far are
-folded into partial ranks and checkpointed.  The rank of a vertex is the
-sum of its deltas over all rounds.  Graphs never interact,
+with map-side partial aggregation.  Each round's frontier is checkpointed,
+so every round's plan has the same small size.  The rank of a vertex is the
+sum of its deltas over all rounds, one aggregation at the end.  Graphs never interact,
 so a graph's ranks do not depend on the other graphs in the table.
 """
 
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgraph.operators.graph import SNAPSHOT, graph_vertices, transition_weights
-from cellgraph.operators.iterate import RoundCache, settle, union_all
+from cellgraph.operators.iterate import is_empty, settle, union_all
 
 
 def pagerank(
@@ -50,11 +49,10 @@ def pagerank(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     sending = F.col("delta") > F.lit(tol)
-    rounds = RoundCache()
-    current, n_sending = rounds.keep(graph_vertices(edges, keys).withColumn("delta", F.lit(float(reset))), sending)
+    current = settle(graph_vertices(edges, keys).withColumn("delta", F.lit(float(reset))))
     parts = [current]
     n = 0
-    while n_sending > 0 and n < max_rounds:
+    while n < max_rounds and not is_empty(current.where(sending)):
         n += 1
         received = (
             current.where(sending)
@@ -62,13 +60,8 @@ def pagerank(
             .groupBy(*keys, F.col("dst").alias("vertex"))
             .agg((F.sum(F.col("delta") * F.col("w")) * F.lit(1.0 - reset)).alias("delta"))
         )
-        current, n_sending = rounds.keep(received, sending)
+        current = settle(received)
         parts.append(current)
-        if rounds.next_round():
-            # Fold the deltas so far into partial ranks and cut the lineage.
-            folded = union_all(parts).groupBy(*keys, "vertex").agg(F.sum("delta").alias("delta"))
-            folded, current = rounds.cut(folded, current)
-            parts = [folded]
 
     ranks = union_all(parts).groupBy(*keys, "vertex").agg(F.sum("delta").alias("rank"))
     totals = ranks.groupBy(*keys).agg(F.sum("rank").alias("_sum"), F.count(F.lit(1)).alias("_n"))
@@ -76,6 +69,5 @@ def pagerank(
         *keys, "vertex", (F.col("rank") * F.col("_n").cast("double") / F.col("_sum")).alias("score")
     )
     scores = settle(scores)
-    rounds.release()
     weights.unpersist()
     return scores
