@@ -19,18 +19,23 @@ and leaves the adjacency join, so its result does not depend on the others.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellgraph.operators.graph import SNAPSHOT, graph_vertices, symmetric_adjacency, weighted_adjacency
-from cellgraph.operators.iterate import settle, small_side, union_all
+from cellgraph.operators.iterate import is_empty, local_table, settle, small_side, union_all
 
 
-def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: float, max_iter: int):
-    """Runs the iteration; returns ``(scores, report)``.
+def _iterate_distributed(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: float, max_iter: int):
+    """Runs the iteration with per-graph scalars kept in Spark; returns ``(scores, report)``.
+
+    Used when there are too many graphs to bring their scalars to the driver.
 
     The state holds every vertex of every graph with ``active`` false once
     its graph has stopped; stopped graphs keep their scores and are left out
@@ -119,6 +124,126 @@ def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: fl
     return scores, report
 
 
+# Graph counts up to which the per-round scalars (one row per graph) are
+# brought to the driver and joined back as a small local table.
+LOCAL_SCALARS_MAX_GRAPHS = 200_000
+CUT_EVERY = 8
+
+
+def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: float, max_iter: int):
+    """Runs the iteration; returns ``(scores, report)``.
+
+    Every vertex also joins the adjacency through a self row, so one grouped
+    aggregation per round yields both ``y = A^T x`` and the vertex's own
+    state, and each round's plan reads the previous state once.  The
+    per-graph sums of a round (one row per graph, checked against
+    ``LOCAL_SCALARS_MAX_GRAPHS``) come back to the driver, which decides the
+    stops and joins them back as a small local table; the round is one job.
+    The state is checkpointed every ``CUT_EVERY`` rounds.
+    """
+    spark = vertices.sparkSession
+    sizes = settle(vertices.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_vertices")))
+    n_graphs = sizes.count()
+    if n_graphs > LOCAL_SCALARS_MAX_GRAPHS:
+        return _iterate_distributed(adjacency, vertices, keys, tol, max_iter)
+    key_fields = [f for f in sizes.schema.fields if f.name in keys]
+
+    selfs = vertices.select(*keys, "vertex", F.col("vertex").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
+    adj = (
+        adjacency.select(*keys, F.col("src").alias("vertex"), "dst", "w", F.lit(False).alias("own"))
+        .unionByName(selfs)
+        .repartition(*keys, "vertex")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    state = vertices.join(F.broadcast(sizes), keys).select(
+        *keys,
+        "vertex",
+        (F.lit(1.0) / F.sqrt(F.col("n_vertices").cast("double"))).alias("x"),
+        F.lit(None).cast("double").alias("prev"),
+        F.lit(True).alias("active"),
+    )
+    state = settle(state.repartition(*keys, "vertex"))
+    held: list[DataFrame] = []
+    report_rows = []
+    decision_schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("stop", T.BooleanType()),
+            T.StructField("n1", T.DoubleType()),
+            T.StructField("n2", T.DoubleType()),
+        ]
+    )
+    updates = 0
+    while True:
+        rows = state.join(adj, [*keys, "vertex"]).where(F.col("own") | F.col("active"))
+        joined = rows.groupBy(*keys, F.col("dst").alias("vertex")).agg(
+            F.coalesce(F.sum(F.when(~F.col("own"), F.col("x") * F.col("w"))), F.lit(0.0)).alias("y"),
+            F.max(F.when(F.col("own"), F.col("x"))).alias("x"),
+            F.max(F.when(F.col("own"), F.col("prev"))).alias("prev"),
+            F.max(F.when(F.col("own"), F.col("active"))).alias("active"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(joined)
+        sums = (
+            joined.where("active")
+            .groupBy(*keys)
+            .agg(
+                F.sum(F.col("y") * F.col("y")).alias("yy"),
+                F.sum(F.col("x") * F.col("y")).alias("xy"),
+                F.sum(F.col("x") * F.col("x")).alias("xx"),
+                F.max(F.abs(F.col("x") - F.col("prev"))).alias("change"),
+            )
+            .collect()
+        )
+        decisions = []
+        for r in sums:
+            key = tuple(r[k] for k in keys)
+            converged = r["change"] is not None and r["change"] <= tol
+            n1 = math.sqrt(r["yy"])
+            if converged or updates >= max_iter:
+                report_rows.append((*key, updates, converged, n1))
+                decisions.append((*key, True, n1, None))
+                continue
+            n2 = math.sqrt(max(r["xx"] + 2.0 * r["xy"] / n1 + 1.0, 0.0)) if n1 > 0 else math.sqrt(r["xx"])
+            decisions.append((*key, False, n1, n2))
+        if not decisions:
+            break
+        table = F.broadcast(local_table(spark, decisions, decision_schema))
+        n1, n2 = F.col("n1"), F.col("n2")
+        z = F.when(n1 > 0, F.col("x") + F.col("y") / n1).otherwise(F.col("x"))
+        moving = F.col("active") & ~F.coalesce(F.col("stop"), F.lit(True))
+        state = joined.join(table, keys, "left").select(
+            *keys,
+            "vertex",
+            F.when(moving, F.when(n2 > 0, z / n2).otherwise(F.lit(0.0))).otherwise(F.col("x")).alias("x"),
+            F.when(moving, F.col("x")).otherwise(F.col("prev")).alias("prev"),
+            moving.alias("active"),
+        )
+        if all(d[len(keys)] for d in decisions):
+            break
+        updates += 1
+        if updates % CUT_EVERY == 0:
+            state = settle(state)
+            for df in held:
+                df.unpersist()
+            held = []
+    scores = settle(state.select(*keys, "vertex", F.col("x").alias("score")))
+    for df in held:
+        df.unpersist()
+    adj.unpersist()
+    report_schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("iterations", T.IntegerType()),
+            T.StructField("converged", T.BooleanType()),
+            T.StructField("eigenvalue", T.DoubleType()),
+        ]
+    )
+    report = local_table(spark, report_rows, report_schema).join(sizes, keys).select(
+        *keys, "n_vertices", "iterations", "converged", "eigenvalue"
+    )
+    return scores, report
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

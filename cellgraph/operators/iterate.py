@@ -99,3 +99,26 @@ def small_side(per_graph: DataFrame, limit: int = BROADCAST_GRAPH_ROWS):
     if per_graph.count() <= limit:
         return F.broadcast
     return lambda df: df
+
+
+def local_table(spark, rows: list[tuple], schema):
+    """A small table the driver already holds, as a local relation in the JVM.
+
+    Built through Arrow, so reading it runs no Python task.  Meant for
+    per-graph values such as the stop decisions of one round; callers bound
+    the row count.
+    """
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    arrow_types = {
+        T.StringType: pa.string(),
+        T.BooleanType: pa.bool_(),
+        T.DoubleType: pa.float64(),
+        T.IntegerType: pa.int32(),
+        T.LongType: pa.int64(),
+    }
+    fields = [pa.field(f.name, arrow_types[type(f.dataType)]) for f in schema.fields]
+    columns = list(zip(*rows)) if rows else [[] for _ in fields]
+    table = pa.table([pa.array(list(c), type=f.type) for c, f in zip(columns, fields)], schema=pa.schema(fields))
+    return spark.createDataFrame(table)

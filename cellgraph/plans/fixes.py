@@ -200,3 +200,47 @@ def pagerank_summary_from_fixes(spark: SparkSession, root: str) -> DataFrame:
 def parse_written_position_files(spark: SparkSession, out: str) -> DataFrame:
     """Typed records of written position files, for checking that they parse in full."""
     return P.parse_positions(read_position_files(spark, out))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return, used by the tests to check them on real tables.
+def _snapped_fixes_sql(units_per_degree: int, ncols: int) -> str:
+    return f"""
+WITH first_copy AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY fix_id ORDER BY received_at, source_file) AS copy_no
+        FROM gps_fixes
+    ) WHERE copy_no = 1
+), kept AS (
+    SELECT fix_id, source_file AS snapshot, taxi_id, trip_id, ts,
+        CAST(floor((CAST(lat AS DECIMAL(38, 12)) - 40.49) * {units_per_degree}) AS BIGINT) * {ncols}
+        + CAST(floor((CAST(lon AS DECIMAL(38, 12)) - 22.82) * {units_per_degree}) AS BIGINT) + 1 AS cell
+    FROM first_copy
+    WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon >= 22.82 AND lon < 23.0 AND lat >= 40.49 AND lat < 40.71
+), lagged AS (
+    SELECT *, lag(cell) OVER (PARTITION BY snapshot, taxi_id, trip_id ORDER BY ts, fix_id) AS lagged_cell FROM kept
+)
+"""
+
+
+SNAP_FIXES_TO_GRID_SQL = """
+SELECT fix_id, source_file, taxi_id, trip_id, ts, lon, lat,
+    CAST(floor((CAST(lat AS DECIMAL(38, 12)) - 40.49) * 1000000) AS BIGINT) * 180000
+    + CAST(floor((CAST(lon AS DECIMAL(38, 12)) - 22.82) * 1000000) AS BIGINT) + 1 AS cell
+FROM gps_fixes
+WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon >= 22.82 AND lon < 23.0 AND lat >= 40.49 AND lat < 40.71
+"""
+
+LAG_CELLS_SQL = _snapped_fixes_sql(1000000, 180000) + """
+SELECT fix_id, snapshot, taxi_id, trip_id, ts, cell, lagged_cell FROM lagged
+"""
+
+TRAJECTORY_EDGES_SQL = _snapped_fixes_sql(10000, 1800) + """
+SELECT snapshot, cell AS src, lagged_cell AS dst, fix_id AS edge_id FROM lagged WHERE lagged_cell IS NOT NULL
+"""
+
+FIXES_TO_POSITION_FILES_SQL = _snapped_fixes_sql(1000000, 180000) + """
+SELECT regexp_replace(regexp_replace(snapshot, '^taxi_', 'vertices_'), '[.]txt$', '.csv') AS snapshot,
+    fix_id AS id, taxi_id, trip_id, ts, cell AS vertex, lagged_cell AS lagged_vertex
+FROM lagged WHERE lagged_cell IS NOT NULL
+"""

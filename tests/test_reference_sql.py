@@ -21,6 +21,10 @@ CASES = {
     "transition_weights": (positions.transition_weights, positions.TRANSITION_WEIGHTS_SQL),
     "cell_centers": (positions.cell_centers, positions.CELL_CENTERS_SQL),
     "cell_centers_wrapped": (positions.cell_centers_wrapped, positions.CELL_CENTERS_WRAPPED_SQL),
+    "snap_fixes_to_grid": (fixes.snap_fixes_to_grid, fixes.SNAP_FIXES_TO_GRID_SQL),
+    "lag_cells": (fixes.lag_cells, fixes.LAG_CELLS_SQL),
+    "trajectory_edges": (fixes.trajectory_edges, fixes.TRAJECTORY_EDGES_SQL),
+    "fixes_to_position_files": (fixes.fixes_to_position_files, fixes.FIXES_TO_POSITION_FILES_SQL),
 }
 
 
