@@ -217,3 +217,142 @@ def incomplete_outputs(spark: SparkSession, root: str) -> DataFrame:
     return flags.where(~(F.col("vertex_complete") & F.col("edge_complete"))).select(
         "metric", "snapshot", F.col("split_text").cast("int").alias("split"), "vertex_complete", "edge_complete"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return, used by the tests to check them on real tables.
+PARSED_SCORES_SQL = r"""
+WITH files AS (
+    SELECT path, line_no, line,
+        regexp_matches(path, '^results/[^/]+/[^/]+_v/part-[0-9]+$') AS is_final,
+        regexp_matches(path, '^tmp/[^/]+_v_[0-9]+/part-[0-9]+$') AS is_split
+    FROM score_lines
+), fields AS (
+    SELECT path, is_final,
+        CASE WHEN is_final THEN regexp_extract(path, '^results/([^/]+)/([^/]+)_v/part-[0-9]+$', 1) ELSE 'betweenness' END AS metric,
+        CASE WHEN is_final THEN regexp_extract(path, '^results/([^/]+)/([^/]+)_v/part-[0-9]+$', 2)
+             ELSE regexp_extract(path, '^tmp/([^/]+)_v_([0-9]+)/part-[0-9]+$', 1) END AS snapshot,
+        CASE WHEN is_final THEN NULL ELSE CAST(regexp_extract(path, '^tmp/([^/]+)_v_([0-9]+)/part-[0-9]+$', 2) AS INTEGER) END AS split,
+        string_split(replace(replace(line, '(', ''), ')', ''), ',') AS f
+    FROM files WHERE is_final OR is_split
+), parsed AS (
+    SELECT path, metric, snapshot, split, CAST(f[1] AS BIGINT) AS vertex, CAST(f[2] AS DOUBLE) AS score
+    FROM fields
+    WHERE len(f) = 2
+      AND regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+      AND regexp_full_match(f[2], '-?([0-9]+([.][0-9]+)?([eE]-?[0-9]+)?|NaN|Infinity)')
+      AND TRY_CAST(f[2] AS DOUBLE) IS NOT NULL
+), committed AS (
+    SELECT path, regexp_extract(path, '^results/([^/]+)/([^/]+)_v/part-00000$', 1) AS metric,
+        regexp_extract(path, '^results/([^/]+)/([^/]+)_v/part-00000$', 2) AS snapshot
+    FROM result_files WHERE regexp_matches(path, '^results/[^/]+/[^/]+_v/part-00000$')
+      AND regexp_extract(path, '^results/([^/]+)/([^/]+)_v/part-00000$', 1)
+          IN ('eigen', 'pageRank', 'betweenness', 'triangleCounting', 'connectedComponents')
+), history AS (
+    SELECT metric, snapshot, vertex, score FROM parsed WHERE path IN (SELECT path FROM committed)
+), stats AS (
+    SELECT metric, vertex,
+        count(CASE WHEN NOT isnan(score) THEN score END) AS n,
+        avg(CASE WHEN NOT isnan(score) THEN score END) AS mean,
+        stddev_samp(CASE WHEN NOT isnan(score) THEN score END) AS sd
+    FROM history WHERE metric IN ('eigen', 'pageRank', 'betweenness') GROUP BY metric, vertex
+), side_by_side AS (
+    SELECT vertex,
+        max(CASE WHEN metric = 'eigen' THEN mean END) AS ei_mean, max(CASE WHEN metric = 'eigen' THEN sd END) AS ei_sd,
+        max(CASE WHEN metric = 'pageRank' THEN mean END) AS pr_mean, max(CASE WHEN metric = 'pageRank' THEN sd END) AS pr_sd,
+        max(CASE WHEN metric = 'betweenness' THEN mean END) AS bt_mean, max(CASE WHEN metric = 'betweenness' THEN sd END) AS bt_sd
+    FROM stats GROUP BY vertex
+)
+"""
+
+PARSE_SCORE_LINES_SQL = PARSED_SCORES_SQL + "SELECT * FROM parsed"
+
+SCORE_HISTORY_SQL = PARSED_SCORES_SQL + "SELECT * FROM history"
+
+FIRST_SNAPSHOTS_SQL = PARSED_SCORES_SQL + """
+SELECT metric, snapshot, ordinal FROM (
+    SELECT metric, snapshot, CAST(row_number() OVER (PARTITION BY metric ORDER BY snapshot) AS INTEGER) AS ordinal
+    FROM (SELECT DISTINCT metric, snapshot FROM committed)
+) WHERE ordinal <= 16
+"""
+
+SCORE_STATS_SQL = PARSED_SCORES_SQL + "SELECT * FROM stats"
+
+MERGE_METRIC_STATS_SQL = PARSED_SCORES_SQL + "SELECT * FROM side_by_side"
+
+CENTRALITY_SUMMARY_SQL = PARSED_SCORES_SQL + """
+SELECT *,
+    22.82 + (CAST(((vertex - 1) % 180000 + 180000) % 180000 + 1 AS DOUBLE) - 0.5) * 1e-6 AS lon,
+    40.49 + (CAST(ceil(vertex / 180000.0) AS DOUBLE) - 0.5) * 1e-6 AS lat
+FROM side_by_side ORDER BY vertex
+"""
+
+MOST_CENTRAL_PLACES_SQL = PARSED_SCORES_SQL + """
+SELECT metric, rank, vertex, n, mean, sd,
+    22.82 + (CAST(((vertex - 1) % 180000 + 180000) % 180000 + 1 AS DOUBLE) - 0.5) * 1e-6 AS lon,
+    40.49 + (CAST(ceil(vertex / 180000.0) AS DOUBLE) - 0.5) * 1e-6 AS lat
+FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY metric ORDER BY mean DESC, vertex) AS INTEGER) AS rank
+    FROM stats WHERE mean IS NOT NULL
+) WHERE rank <= 10
+"""
+
+MERGE_SPLIT_PARTIALS_SQL = PARSED_SCORES_SQL + """
+, complete AS (
+    SELECT regexp_extract(path, '^tmp/([^/]+)_v_([0-9]+)/part-00000$', 1) AS snapshot
+    FROM result_files WHERE regexp_matches(path, '^tmp/[^/]+_v_[0-9]+/part-00000$')
+      AND CAST(regexp_extract(path, '^tmp/([^/]+)_v_([0-9]+)/part-00000$', 2) AS INTEGER) BETWEEN 0 AND 19
+    GROUP BY 1
+    HAVING count(DISTINCT CAST(regexp_extract(path, '^tmp/([^/]+)_v_([0-9]+)/part-00000$', 2) AS INTEGER)) = 20
+)
+SELECT snapshot, vertex, sum(score) AS score_sum, CAST(count(*) AS INTEGER) AS n_splits, sum(score) / count(*) AS score
+FROM parsed
+WHERE split IS NOT NULL AND regexp_matches(path, '^tmp/[^/]+_v_[0-9]+/part-00000$')
+  AND snapshot IN (SELECT snapshot FROM complete)
+GROUP BY snapshot, vertex
+"""
+
+DIRECTORY_ENTRIES_SQL = r"""
+WITH entries AS (
+    SELECT
+        CASE WHEN regexp_matches(path, '^results/([^/]+)/([^/]+)_(v|e)/(.*)$')
+             THEN regexp_extract(path, '^results/([^/]+)/([^/]+)_(v|e)/(.*)$', 1) ELSE 'betweenness' END AS metric,
+        CASE WHEN regexp_matches(path, '^results/([^/]+)/([^/]+)_(v|e)/(.*)$')
+             THEN regexp_extract(path, '^results/([^/]+)/([^/]+)_(v|e)/(.*)$', 2)
+             ELSE regexp_extract(path, '^tmp/([^/]+)_(v|e)_([0-9]+)/(.*)$', 1) END AS snapshot,
+        CASE WHEN regexp_matches(path, '^results/([^/]+)/([^/]+)_(v|e)/(.*)$') THEN NULL
+             ELSE regexp_extract(path, '^tmp/([^/]+)_(v|e)_([0-9]+)/(.*)$', 3) END AS split_text,
+        CASE WHEN regexp_matches(path, '^results/([^/]+)/([^/]+)_(v|e)/(.*)$')
+             THEN regexp_extract(path, '^results/([^/]+)/([^/]+)_(v|e)/(.*)$', 3)
+             ELSE regexp_extract(path, '^tmp/([^/]+)_(v|e)_([0-9]+)/(.*)$', 2) END AS side,
+        CASE WHEN regexp_matches(path, '^results/([^/]+)/([^/]+)_(v|e)/(.*)$')
+             THEN regexp_extract(path, '^results/([^/]+)/([^/]+)_(v|e)/(.*)$', 4)
+             ELSE regexp_extract(path, '^tmp/([^/]+)_(v|e)_([0-9]+)/(.*)$', 4) END AS rest
+    FROM result_files
+    WHERE regexp_matches(path, '^results/([^/]+)/([^/]+)_(v|e)/(.*)$') OR regexp_matches(path, '^tmp/([^/]+)_(v|e)_([0-9]+)/(.*)$')
+), snapshots AS (
+    SELECT DISTINCT file_name AS snapshot FROM position_lines
+), pending AS (
+    SELECT m.metric, s.snapshot
+    FROM snapshots s, (VALUES ('eigen'), ('pageRank'), ('betweenness'), ('triangleCounting'), ('connectedComponents')) m(metric)
+    WHERE NOT EXISTS (SELECT 1 FROM entries e WHERE e.split_text IS NULL AND e.metric = m.metric AND e.snapshot = s.snapshot)
+)
+"""
+
+PENDING_SNAPSHOTS_SQL = DIRECTORY_ENTRIES_SQL + "SELECT metric, snapshot FROM pending"
+
+PENDING_SPLITS_SQL = DIRECTORY_ENTRIES_SQL + """
+SELECT p.snapshot, CAST(j.split AS INTEGER) AS split
+FROM pending p, range(20) j(split)
+WHERE p.metric = 'betweenness'
+  AND NOT EXISTS (SELECT 1 FROM entries e WHERE e.split_text = CAST(j.split AS VARCHAR) AND e.snapshot = p.snapshot)
+"""
+
+INCOMPLETE_OUTPUTS_SQL = DIRECTORY_ENTRIES_SQL + """
+SELECT metric, snapshot, CAST(split_text AS INTEGER) AS split, vertex_complete, edge_complete FROM (
+    SELECT metric, snapshot, split_text,
+        bool_or(side = 'v' AND rest = 'part-00000') AND bool_or(side = 'v' AND rest = '_SUCCESS') AS vertex_complete,
+        bool_or(side = 'e' AND rest = 'part-00000') AND bool_or(side = 'e' AND rest = '_SUCCESS') AS edge_complete
+    FROM entries GROUP BY metric, snapshot, split_text
+) WHERE NOT (vertex_complete AND edge_complete)
+"""

@@ -25,6 +25,17 @@ CASES = {
     "lag_cells": (fixes.lag_cells, fixes.LAG_CELLS_SQL),
     "trajectory_edges": (fixes.trajectory_edges, fixes.TRAJECTORY_EDGES_SQL),
     "fixes_to_position_files": (fixes.fixes_to_position_files, fixes.FIXES_TO_POSITION_FILES_SQL),
+    "parse_score_lines": (results.parse_score_lines, results.PARSE_SCORE_LINES_SQL),
+    "score_history": (results.score_history, results.SCORE_HISTORY_SQL),
+    "first_snapshots": (results.first_snapshots, results.FIRST_SNAPSHOTS_SQL),
+    "score_stats": (results.score_stats, results.SCORE_STATS_SQL),
+    "merge_metric_stats": (results.merge_metric_stats, results.MERGE_METRIC_STATS_SQL),
+    "centrality_summary": (results.centrality_summary, results.CENTRALITY_SUMMARY_SQL),
+    "most_central_places": (results.most_central_places, results.MOST_CENTRAL_PLACES_SQL),
+    "merge_split_partials": (results.merge_split_partials, results.MERGE_SPLIT_PARTIALS_SQL),
+    "pending_snapshots": (results.pending_snapshots, results.PENDING_SNAPSHOTS_SQL),
+    "pending_splits": (results.pending_splits, results.PENDING_SPLITS_SQL),
+    "incomplete_outputs": (results.incomplete_outputs, results.INCOMPLETE_OUTPUTS_SQL),
 }
 
 
