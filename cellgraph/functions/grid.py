@@ -115,8 +115,8 @@ class Grid:
     def center_lon(self, vertex: Column | str = "vertex", wrap_last_column: bool = False) -> Column:
         """Longitude of the centre of a cell.
 
-        ``wrap_last_column`` reproduces the summary script's ``id mod ncols``
-        rule, which gives column 0 (just west of the box) to the last column.
+        ``wrap_last_column`` applies the compatibility rule ``col = id mod ncols``,
+        which gives column 0 (just west of the box) to the last column.
         """
         v = F.col(vertex) if isinstance(vertex, str) else vertex
         ncols = F.lit(self.ncols).cast("bigint")

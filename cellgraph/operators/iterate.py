@@ -1,13 +1,11 @@
 """Round materialization for iterative graph operators.
 
-Each round of an iterative operator is computed once and cached, and the
-driver learns what it needs (a row count) from the same job.  Every
-``every`` rounds the working tables are checkpointed reliably into the
-session's checkpoint folder (shared storage on a cluster) and the older
-cached rounds are released.  The lineage of any table therefore spans at
-most ``every`` rounds, so a lost executor costs at most that many rounds,
-and a checkpointed table keeps its hash partitioning, so the next round's
-join with the cached edges needs no new shuffle of the edges.
+Iterative operators cut the lineage of their working tables with reliable
+checkpoints into the session's checkpoint folder (shared storage on a
+cluster), so a round's plan stays the same size however many rounds ran, a
+lost executor costs at most the rounds since the last checkpoint, and a
+checkpointed table keeps its hash partitioning, so the next round's join
+with the cached edges needs no new shuffle of the edges.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from cellgraph.session import checkpoint_root
 
-CHECKPOINT_EVERY = 8
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -38,42 +35,6 @@ def is_empty(df: DataFrame) -> bool:
     return df.isEmpty()
 
 
-class RoundCache:
-    """Caches the tables of successive rounds and cuts their lineage periodically."""
-
-    def __init__(self, every: int = CHECKPOINT_EVERY):
-        self.every = every
-        self.rounds = 0
-        self._held: list[DataFrame] = []
-        self._checked = False
-
-    def keep(self, df: DataFrame, count_where=None) -> tuple[DataFrame, int]:
-        """Caches ``df``; returns it and its row count (of rows matching ``count_where``)."""
-        if not self._checked:
-            checkpoint_root(df.sparkSession)
-            self._checked = True
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        n = (cached if count_where is None else cached.where(count_where)).count()
-        self._held.append(cached)
-        return cached, n
-
-    def next_round(self) -> bool:
-        """Counts a round; True when the caller should checkpoint its live tables now."""
-        self.rounds += 1
-        return self.every > 0 and self.rounds % self.every == 0
-
-    def cut(self, *live: DataFrame) -> list[DataFrame]:
-        """Checkpoints the live tables and releases every cached table held so far."""
-        out = [df.checkpoint(eager=True) for df in live]
-        self.release()
-        return out
-
-    def release(self) -> None:
-        for df in self._held:
-            df.unpersist()
-        self._held = []
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -244,3 +244,21 @@ SELECT regexp_replace(regexp_replace(snapshot, '^taxi_', 'vertices_'), '[.]txt$'
     fix_id AS id, taxi_id, trip_id, ts, cell AS vertex, lagged_cell AS lagged_vertex
 FROM lagged WHERE lagged_cell IS NOT NULL
 """
+
+FIX_CELLS_BY_ZONE_SQL = """
+WITH units AS (
+    SELECT z.zone_id, f.fix_id,
+        CAST(CAST(f.lon AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS lon_u,
+        CAST(CAST(f.lat AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS lat_u,
+        CAST(CAST(z.west AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS west_u,
+        CAST(CAST(z.south AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS south_u,
+        CAST(CAST(z.east AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS east_u,
+        CAST(CAST(z.step AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS step_u
+    FROM gps_fixes f JOIN grid_zones z
+      ON f.lon IS NOT NULL AND f.lat IS NOT NULL
+     AND f.lon >= z.west AND f.lon < z.east AND f.lat >= z.south AND f.lat < z.north
+)
+SELECT zone_id, fix_id,
+    ((lat_u - south_u) // step_u) * ((east_u - west_u + step_u - 1) // step_u) + (lon_u - west_u) // step_u + 1 AS cell
+FROM units
+"""

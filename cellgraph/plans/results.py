@@ -95,7 +95,7 @@ def centrality_summary(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def reference_mode_stats(spark: SparkSession, root: str, n: int = 16, bt_limit: int = 6) -> DataFrame:
-    """Statistics as the original summary script takes them.
+    """Statistics under the compatibility rules of the place summary.
 
     Each metric uses its first ``n`` committed snapshots; betweenness
     statistics use only ordinals up to ``bt_limit``, but a vertex seen only in

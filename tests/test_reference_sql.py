@@ -22,6 +22,7 @@ CASES = {
     "cell_centers": (positions.cell_centers, positions.CELL_CENTERS_SQL),
     "cell_centers_wrapped": (positions.cell_centers_wrapped, positions.CELL_CENTERS_WRAPPED_SQL),
     "snap_fixes_to_grid": (fixes.snap_fixes_to_grid, fixes.SNAP_FIXES_TO_GRID_SQL),
+    "fix_cells_by_zone": (fixes.fix_cells_by_zone, fixes.FIX_CELLS_BY_ZONE_SQL),
     "lag_cells": (fixes.lag_cells, fixes.LAG_CELLS_SQL),
     "trajectory_edges": (fixes.trajectory_edges, fixes.TRAJECTORY_EDGES_SQL),
     "fixes_to_position_files": (fixes.fixes_to_position_files, fixes.FIXES_TO_POSITION_FILES_SQL),
