@@ -125,3 +125,18 @@ def test_resumed_run_equals_clean_run(spark, tables, workdir):
     got_c = {(r.snapshot, r.vertex): int(r.score) for r in runs.stored_scores(s, runs.COMPONENTS).collect()}
     assert got_c == want_c
     assert s.read_quarantine().count() == P.position_errors(lines).count()
+
+
+def test_written_position_files_parse_in_full(spark, small_tables, workdir):
+    from cellgraph.plans import fixes
+
+    out = os.path.join(workdir, "positions")
+    rows = fixes.fixes_to_position_files(spark, small_tables, out)
+    lines = fixes.read_position_files(spark, out)
+    assert P.position_errors(lines).count() == 0
+    parsed = fixes.parse_written_position_files(spark, out)
+    assert parsed.count() == rows.count() == lines.count()
+    back = {(r.id, r.vertex, r.lagged_vertex) for r in parsed.collect()}
+    assert back == {(r.id, r.vertex, r.lagged_vertex) for r in rows.collect()}
+    report = spark.read.parquet(os.path.join(out, "dropped_fixes"))
+    assert set(report.columns) == {"source_file", "n_kept", "n_without_coordinates", "n_outside_box"}
