@@ -144,3 +144,70 @@ def snapshot_top_places(spark: SparkSession, root: str) -> DataFrame:
         CITY_FINE.center_lon("vertex").alias("lon"),
         CITY_FINE.center_lat("vertex").alias("lat"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what some
+# of the jobs above return, used by the tests to check them on real tables.
+def _with_edges(body: str) -> str:
+    from cellgraph.plans.positions import VALID_POSITIONS_SQL
+
+    return VALID_POSITIONS_SQL + body
+
+
+TRIANGLE_COUNT_SQL = _with_edges("""
+, simple AS (SELECT DISTINCT snapshot, least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src <> dst)
+, triangles AS (
+    SELECT e1.snapshot, e1.a, e1.b, e2.b AS c
+    FROM simple e1 JOIN simple e2 ON e1.snapshot = e2.snapshot AND e1.b = e2.a
+    JOIN simple e3 ON e3.snapshot = e1.snapshot AND e3.a = e1.a AND e3.b = e2.b
+)
+, per_vertex AS (
+    SELECT snapshot, v AS vertex, count(*) AS n FROM (
+        SELECT snapshot, a AS v FROM triangles UNION ALL SELECT snapshot, b FROM triangles
+        UNION ALL SELECT snapshot, c FROM triangles
+    ) GROUP BY 1, 2
+)
+SELECT v.snapshot, v.vertex, coalesce(p.n, 0) AS triangles
+FROM vertices v LEFT JOIN per_vertex p USING (snapshot, vertex)
+""")
+
+TRIANGLE_TOTALS_SQL = TRIANGLE_COUNT_SQL.rsplit("SELECT v.snapshot", 1)[0] + """
+SELECT g.snapshot, coalesce(t.n, 0) AS n_triangles
+FROM (SELECT DISTINCT snapshot FROM edges) g
+LEFT JOIN (SELECT snapshot, count(*) AS n FROM triangles GROUP BY 1) t USING (snapshot)
+"""
+
+CONNECTED_COMPONENTS_SQL = _with_edges("""
+, links AS (SELECT snapshot, src AS a, dst AS b FROM edges UNION SELECT snapshot, dst, src FROM edges)
+, reach AS (
+    WITH RECURSIVE r(snapshot, vertex, root) AS (
+        SELECT snapshot, vertex, vertex FROM vertices
+        UNION
+        SELECT r.snapshot, l.b, r.root FROM r JOIN links l ON l.snapshot = r.snapshot AND l.a = r.vertex
+    )
+    SELECT * FROM r
+)
+SELECT snapshot, vertex, min(root) AS component FROM reach GROUP BY snapshot, vertex
+""")
+
+PAGERANK_SQL = _with_edges("""
+, weights AS (
+    SELECT snapshot, src, dst, count(*) / any_value(outdeg) AS w FROM (
+        SELECT snapshot, src, dst, count(*) OVER (PARTITION BY snapshot, src) AS outdeg FROM edges
+    ) GROUP BY snapshot, src, dst
+)
+, deltas AS (
+    WITH RECURSIVE d(snapshot, vertex, delta, round) AS (
+        SELECT snapshot, vertex, 0.15::DOUBLE, 0 FROM vertices
+        UNION ALL
+        SELECT d.snapshot, w.dst, 0.85 * sum(d.delta * w.w), any_value(d.round) + 1
+        FROM d JOIN weights w ON w.snapshot = d.snapshot AND w.src = d.vertex
+        WHERE d.delta > 1e-4
+        GROUP BY d.snapshot, w.dst
+    )
+    SELECT * FROM d
+)
+, ranks AS (SELECT snapshot, vertex, sum(delta) AS rank FROM deltas GROUP BY 1, 2)
+SELECT snapshot, vertex, rank * count(*) OVER (PARTITION BY snapshot) / sum(rank) OVER (PARTITION BY snapshot) AS score
+FROM ranks
+""")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cellgraph.plans import fixes, positions, results
+from cellgraph.plans import centrality, fixes, positions, results
 from compare import assert_same
 
 CASES = {
@@ -37,6 +37,10 @@ CASES = {
     "pending_snapshots": (results.pending_snapshots, results.PENDING_SNAPSHOTS_SQL),
     "pending_splits": (results.pending_splits, results.PENDING_SPLITS_SQL),
     "incomplete_outputs": (results.incomplete_outputs, results.INCOMPLETE_OUTPUTS_SQL),
+    "triangle_count": (centrality.triangle_count, centrality.TRIANGLE_COUNT_SQL),
+    "triangle_totals": (centrality.triangle_totals, centrality.TRIANGLE_TOTALS_SQL),
+    "connected_components": (centrality.connected_components, centrality.CONNECTED_COMPONENTS_SQL),
+    "pagerank": (centrality.pagerank, centrality.PAGERANK_SQL),
 }
 
 
