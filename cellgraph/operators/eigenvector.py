@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellgraph.operators.graph import SNAPSHOT, graph_vertices, symmetric_adjacency, weighted_adjacency
-from cellgraph.operators.iterate import is_empty, local_table, settle, small_side, union_all
+from cellgraph.operators.iterate import local_table, settle, small_side, union_all
 
 
 def _iterate_distributed(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: float, max_iter: int):
@@ -244,13 +244,6 @@ def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: fl
     return scores, report
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def _adjacency(edges: DataFrame, keys: list[str], weight: str | None, directed: bool) -> DataFrame:
     if directed:
         return weighted_adjacency(edges, keys, weight)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgraph.functions.grid import CITY_10M, CITY_FINE, Grid, box_holds, cell_in_zone
+from cellgraph.functions.grid import CITY_FINE, Grid, box_holds, cell_in_zone
 from cellgraph.operators import trajectories as TR
 from cellgraph.operators.pagerank import pagerank
 from cellgraph.operators.stats import score_stats

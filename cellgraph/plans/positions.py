@@ -7,7 +7,6 @@ returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellgraph.functions.grid import CITY_FINE
 from cellgraph.operators import graph as G

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellgraph.plans import results, runs
 from cellgraph.plans.positions import snapshot_edges
