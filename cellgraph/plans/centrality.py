@@ -211,3 +211,38 @@ PAGERANK_SQL = _with_edges("""
 SELECT snapshot, vertex, rank * count(*) OVER (PARTITION BY snapshot) / sum(rank) OVER (PARTITION BY snapshot) AS score
 FROM ranks
 """)
+
+K3_BETWEENNESS_UNDIRECTED_SQL = _with_edges("""
+, arcs AS (
+    SELECT DISTINCT snapshot, src AS a, dst AS b FROM edges WHERE src <> dst
+    UNION SELECT DISTINCT snapshot, dst, src FROM edges WHERE src <> dst
+)
+, paths AS (
+    SELECT snapshot, a AS s, b AS t, 1 AS len, NULL::BIGINT AS x, NULL::BIGINT AS y FROM arcs
+    UNION ALL
+    SELECT e1.snapshot, e1.a, e2.b, 2, e1.b, NULL FROM arcs e1
+    JOIN arcs e2 ON e2.snapshot = e1.snapshot AND e2.a = e1.b WHERE e2.b <> e1.a
+    UNION ALL
+    SELECT e1.snapshot, e1.a, e3.b, 3, e1.b, e2.b FROM arcs e1
+    JOIN arcs e2 ON e2.snapshot = e1.snapshot AND e2.a = e1.b
+    JOIN arcs e3 ON e3.snapshot = e1.snapshot AND e3.a = e2.b
+    WHERE e2.b <> e1.a AND e3.b <> e1.a AND e3.b <> e1.b
+)
+, dist AS (SELECT snapshot, s, t, min(len) AS d FROM paths WHERE s < t GROUP BY 1, 2, 3)
+, shortest AS (
+    SELECT p.* FROM paths p JOIN dist USING (snapshot, s, t) WHERE p.len = dist.d
+)
+, sigma AS (SELECT snapshot, s, t, count(*) AS n FROM shortest GROUP BY 1, 2, 3)
+, through AS (
+    SELECT snapshot, s, t, v, count(*) AS n FROM (
+        SELECT snapshot, s, t, x AS v FROM shortest WHERE x IS NOT NULL
+        UNION ALL SELECT snapshot, s, t, y FROM shortest WHERE y IS NOT NULL
+    ) GROUP BY 1, 2, 3, 4
+)
+, scores AS (
+    SELECT th.snapshot, th.v AS vertex, sum(th.n / sg.n) AS score
+    FROM through th JOIN sigma sg USING (snapshot, s, t) GROUP BY 1, 2
+)
+SELECT v.snapshot, v.vertex, coalesce(sc.score, 0.0) AS score
+FROM vertices v LEFT JOIN scores sc USING (snapshot, vertex)
+""")

@@ -133,3 +133,42 @@ def test_empty_graph_gives_empty_results(spark):
     assert k_betweenness(empty).count() == 0
     assert triangle_count(empty).count() == 0
     assert connected_components(empty).count() == 0
+
+
+def _dense_run(pairs, tol=1e-6, max_iter=100):
+    """Brute-force reference of the stopping rule: returns (scores, iterations, converged, eigenvalue)."""
+    verts = sorted({v for p in pairs for v in p})
+    idx = {v: i for i, v in enumerate(verts)}
+    a = np.zeros((len(verts), len(verts)))
+    for u, v in pairs:
+        a[idx[u], idx[v]] += 1.0
+    x = np.ones(len(verts)) / np.sqrt(len(verts))
+    updates, prev = 0, None
+    while True:
+        y = a.T @ x
+        ny = np.linalg.norm(y)
+        converged = prev is not None and np.max(np.abs(x - prev)) <= tol
+        if converged or updates >= max_iter:
+            return {v: x[idx[v]] for v in verts}, updates, converged, ny
+        z = x + (y / ny if ny > 0 else 0)
+        prev, x = x, z / np.linalg.norm(z)
+        updates += 1
+
+
+def test_eigenvector_on_real_snapshots_matches_dense_run(spark, small_tables):
+    from cellgraph.plans.positions import snapshot_edges
+
+    edges = snapshot_edges(spark, small_tables)
+    scores, report = eigenvector_report(edges)
+    pairs = {}
+    for r in edges.collect():
+        pairs.setdefault(r.snapshot, []).append((r.src, r.dst))
+    got = {(r.snapshot, r.vertex): r.score for r in scores.collect()}
+    rep = {r.snapshot: r for r in report.collect()}
+    assert set(rep) == set(pairs)
+    for snap, ps in pairs.items():
+        want, iterations, converged, eig = _dense_run(ps)
+        assert rep[snap].iterations == iterations and rep[snap].converged == converged
+        assert rep[snap].eigenvalue == pytest.approx(eig, abs=1e-6)
+        for v, x in want.items():
+            assert got[(snap, v)] == pytest.approx(x, abs=1e-6)

@@ -41,6 +41,7 @@ CASES = {
     "triangle_totals": (centrality.triangle_totals, centrality.TRIANGLE_TOTALS_SQL),
     "connected_components": (centrality.connected_components, centrality.CONNECTED_COMPONENTS_SQL),
     "pagerank": (centrality.pagerank, centrality.PAGERANK_SQL),
+    "k_betweenness_undirected": (centrality.k_betweenness_undirected, centrality.K3_BETWEENNESS_UNDIRECTED_SQL),
 }
 
 
