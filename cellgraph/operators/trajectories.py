@@ -32,12 +32,15 @@ DEFAULT_BUCKET_SECONDS = 900
 def earliest_copy(fixes: DataFrame, key: str = "fix_id", order: Sequence[str] = ("received_at", "source_file")) -> DataFrame:
     """One row per ``key``: the one with the smallest ``order`` values.
 
-    A grouped ``min_by`` aggregates map-side, so repeated deliveries are
-    folded before the shuffle.
+    Copies that tie on ``order`` but differ elsewhere are decided by the
+    remaining columns in their table order (nulls first), so the pick never
+    depends on partitioning.  A grouped ``min_by`` aggregates map-side, so
+    repeated deliveries are folded before the shuffle.
     """
     cols = [c for c in fixes.columns if c != key]
+    ranking = list(order) + [c for c in cols if c not in order]
     picked = fixes.groupBy(key).agg(
-        F.min_by(F.struct(*cols), F.struct(*order)).alias("_row")
+        F.min_by(F.struct(*cols), F.struct(*ranking)).alias("_row")
     )
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
@@ -92,16 +95,20 @@ def snap_fixes(fixes: DataFrame, grid: Grid, cell: str = "cell") -> DataFrame:
     return fixes.where(grid.inside("lon", "lat")).withColumn(cell, grid.cell("lon", "lat"))
 
 
+FIX_COLUMNS = ["fix_id", "source_file", "taxi_id", "trip_id", "ts", "received_at", "lon", "lat"]
+
+
 def lagged_cells(
-    fixes: DataFrame, grid: Grid, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    fixes: DataFrame, grid: Grid, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, deduplicated: bool = False
 ) -> DataFrame:
     """``fix_id, snapshot, taxi_id, trip_id, ts, cell, lagged_cell`` for every kept fix.
 
     Deduplicates by ``fix_id`` (earliest ``received_at``, then smallest
-    ``source_file``), drops fixes outside the box or without coordinates, then
-    takes the previous cell along each trajectory.
+    ``source_file``; see ``earliest_copy``) unless ``deduplicated``, drops
+    fixes outside the box or without coordinates, then takes the previous cell
+    along each trajectory.
     """
-    kept = earliest_copy(fixes.select("fix_id", "source_file", "taxi_id", "trip_id", "ts", "received_at", "lon", "lat"))
+    kept = fixes if deduplicated else earliest_copy(fixes.select(*FIX_COLUMNS))
     snapped = snap_fixes(kept, grid).select(
         "fix_id", F.col("source_file").alias("snapshot"), "taxi_id", "trip_id", "ts", "cell"
     )

@@ -114,8 +114,8 @@ def position_file_lines(fixes: DataFrame, grid: Grid = CITY_FINE) -> DataFrame:
     fix id; missing speed, heading or district are written as -1 so that
     every line parses strictly.
     """
-    kept = TR.earliest_copy(fixes)
-    lagged = TR.lagged_cells(fixes, grid).where(F.col("lagged_cell").isNotNull()).select(
+    kept = TR.earliest_copy(fixes.select(*TR.FIX_COLUMNS, "speed", "heading", "district"))
+    lagged = TR.lagged_cells(kept, grid, deduplicated=True).where(F.col("lagged_cell").isNotNull()).select(
         "fix_id", "cell", "lagged_cell"
     )
     rows = kept.join(lagged, "fix_id")
@@ -146,7 +146,7 @@ def position_file_lines(fixes: DataFrame, grid: Grid = CITY_FINE) -> DataFrame:
 
 def dropped_fix_report(fixes: DataFrame, grid: Grid = CITY_FINE) -> DataFrame:
     """Per raw file: fixes kept, fixes without coordinates and fixes outside the box (after deduplication)."""
-    kept = TR.earliest_copy(fixes.select("fix_id", "source_file", "received_at", "lon", "lat"))
+    kept = TR.earliest_copy(fixes.select(*TR.FIX_COLUMNS))
     no_coords = F.col("lon").isNull() | F.col("lat").isNull()
     return kept.groupBy("source_file").agg(
         F.count(F.when(grid.inside("lon", "lat"), 1)).alias("n_kept"),
@@ -208,7 +208,11 @@ def _snapped_fixes_sql(units_per_degree: int, ncols: int) -> str:
     return f"""
 WITH first_copy AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY fix_id ORDER BY received_at, source_file) AS copy_no
+        SELECT *, row_number() OVER (
+            PARTITION BY fix_id
+            ORDER BY received_at, source_file, taxi_id NULLS FIRST, trip_id NULLS FIRST, ts NULLS FIRST,
+                lon NULLS FIRST, lat NULLS FIRST
+        ) AS copy_no
         FROM gps_fixes
     ) WHERE copy_no = 1
 ), kept AS (
