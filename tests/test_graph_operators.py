@@ -172,3 +172,9 @@ def test_eigenvector_on_real_snapshots_matches_dense_run(spark, small_tables):
         assert rep[snap].eigenvalue == pytest.approx(eig, abs=1e-6)
         for v, x in want.items():
             assert got[(snap, v)] == pytest.approx(x, abs=1e-6)
+
+
+def test_source_batches_leave_betweenness_unchanged(small):
+    whole = by_vertex(k_betweenness(small, k=3, directed=False))
+    batched = by_vertex(k_betweenness(small, k=3, directed=False, source_batches=3))
+    assert batched == pytest.approx(whole)
