@@ -246,3 +246,49 @@ K3_BETWEENNESS_UNDIRECTED_SQL = _with_edges("""
 SELECT v.snapshot, v.vertex, coalesce(sc.score, 0.0) AS score
 FROM vertices v LEFT JOIN scores sc USING (snapshot, vertex)
 """)
+
+SPLIT_BETWEENNESS_SQL = _with_edges("""
+, split_edges AS (
+    SELECT snapshot, src, dst,
+        CAST(('0x' || substr(md5('12:' || CAST(edge_id AS VARCHAR)), 1, 8))::BIGINT % 20 AS INTEGER) AS split
+    FROM edges
+)
+, split_vertices AS (
+    SELECT DISTINCT snapshot, split, src AS vertex FROM split_edges
+    UNION SELECT DISTINCT snapshot, split, dst FROM split_edges
+)
+, arcs AS (
+    SELECT DISTINCT snapshot, split, src AS a, dst AS b FROM split_edges WHERE src <> dst
+    UNION SELECT DISTINCT snapshot, split, dst, src FROM split_edges WHERE src <> dst
+)
+, paths AS (
+    SELECT snapshot, split, a AS s, b AS t, 1 AS len, NULL::BIGINT AS x, NULL::BIGINT AS y FROM arcs
+    UNION ALL
+    SELECT e1.snapshot, e1.split, e1.a, e2.b, 2, e1.b, NULL FROM arcs e1
+    JOIN arcs e2 ON e2.snapshot = e1.snapshot AND e2.split = e1.split AND e2.a = e1.b WHERE e2.b <> e1.a
+    UNION ALL
+    SELECT e1.snapshot, e1.split, e1.a, e3.b, 3, e1.b, e2.b FROM arcs e1
+    JOIN arcs e2 ON e2.snapshot = e1.snapshot AND e2.split = e1.split AND e2.a = e1.b
+    JOIN arcs e3 ON e3.snapshot = e1.snapshot AND e3.split = e1.split AND e3.a = e2.b
+    WHERE e2.b <> e1.a AND e3.b <> e1.a AND e3.b <> e1.b
+)
+, dist AS (SELECT snapshot, split, s, t, min(len) AS d FROM paths WHERE s < t GROUP BY 1, 2, 3, 4)
+, shortest AS (SELECT p.* FROM paths p JOIN dist USING (snapshot, split, s, t) WHERE p.len = dist.d)
+, sigma AS (SELECT snapshot, split, s, t, count(*) AS n FROM shortest GROUP BY 1, 2, 3, 4)
+, through AS (
+    SELECT snapshot, split, s, t, v, count(*) AS n FROM (
+        SELECT snapshot, split, s, t, x AS v FROM shortest WHERE x IS NOT NULL
+        UNION ALL SELECT snapshot, split, s, t, y FROM shortest WHERE y IS NOT NULL
+    ) GROUP BY 1, 2, 3, 4, 5
+)
+, split_scores AS (
+    SELECT th.snapshot, th.split, th.v AS vertex, sum(th.n / sg.n) AS score
+    FROM through th JOIN sigma sg USING (snapshot, split, s, t) GROUP BY 1, 2, 3
+)
+, per_split AS (
+    SELECT v.snapshot, v.split, v.vertex, coalesce(sc.score, 0.0) AS score
+    FROM split_vertices v LEFT JOIN split_scores sc USING (snapshot, split, vertex)
+)
+SELECT snapshot, vertex, avg(score) AS score, CAST(count(*) AS INTEGER) AS n_splits
+FROM per_split GROUP BY snapshot, vertex
+""")

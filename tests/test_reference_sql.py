@@ -42,6 +42,7 @@ CASES = {
     "connected_components": (centrality.connected_components, centrality.CONNECTED_COMPONENTS_SQL),
     "pagerank": (centrality.pagerank, centrality.PAGERANK_SQL),
     "k_betweenness_undirected": (centrality.k_betweenness_undirected, centrality.K3_BETWEENNESS_UNDIRECTED_SQL),
+    "split_betweenness": (centrality.split_betweenness, centrality.SPLIT_BETWEENNESS_SQL),
 }
 
 
