@@ -292,3 +292,11 @@ SPLIT_BETWEENNESS_SQL = _with_edges("""
 SELECT snapshot, vertex, avg(score) AS score, CAST(count(*) AS INTEGER) AS n_splits
 FROM per_split GROUP BY snapshot, vertex
 """)
+
+K3_BETWEENNESS_DIRECTED_SQL = (
+    K3_BETWEENNESS_UNDIRECTED_SQL.replace(
+        """    SELECT DISTINCT snapshot, src AS a, dst AS b FROM edges WHERE src <> dst
+    UNION SELECT DISTINCT snapshot, dst, src FROM edges WHERE src <> dst""",
+        """    SELECT DISTINCT snapshot, src AS a, dst AS b FROM edges WHERE src <> dst""",
+    ).replace("FROM paths WHERE s < t GROUP BY", "FROM paths WHERE s <> t GROUP BY")
+)

@@ -43,6 +43,7 @@ CASES = {
     "pagerank": (centrality.pagerank, centrality.PAGERANK_SQL),
     "k_betweenness_undirected": (centrality.k_betweenness_undirected, centrality.K3_BETWEENNESS_UNDIRECTED_SQL),
     "split_betweenness": (centrality.split_betweenness, centrality.SPLIT_BETWEENNESS_SQL),
+    "k_betweenness_directed": (centrality.k_betweenness_directed, centrality.K3_BETWEENNESS_DIRECTED_SQL),
 }
 
 
