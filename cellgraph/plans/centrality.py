@@ -300,3 +300,11 @@ K3_BETWEENNESS_DIRECTED_SQL = (
         """    SELECT DISTINCT snapshot, src AS a, dst AS b FROM edges WHERE src <> dst""",
     ).replace("FROM paths WHERE s < t GROUP BY", "FROM paths WHERE s <> t GROUP BY")
 )
+
+SPLIT_BETWEENNESS_DIRECTED_SQL = (
+    SPLIT_BETWEENNESS_SQL.replace(
+        """    SELECT DISTINCT snapshot, split, src AS a, dst AS b FROM split_edges WHERE src <> dst
+    UNION SELECT DISTINCT snapshot, split, dst, src FROM split_edges WHERE src <> dst""",
+        """    SELECT DISTINCT snapshot, split, src AS a, dst AS b FROM split_edges WHERE src <> dst""",
+    ).replace("FROM paths WHERE s < t GROUP BY", "FROM paths WHERE s <> t GROUP BY")
+)

@@ -44,6 +44,7 @@ CASES = {
     "k_betweenness_undirected": (centrality.k_betweenness_undirected, centrality.K3_BETWEENNESS_UNDIRECTED_SQL),
     "split_betweenness": (centrality.split_betweenness, centrality.SPLIT_BETWEENNESS_SQL),
     "k_betweenness_directed": (centrality.k_betweenness_directed, centrality.K3_BETWEENNESS_DIRECTED_SQL),
+    "split_betweenness_directed": (centrality.split_betweenness_directed, centrality.SPLIT_BETWEENNESS_DIRECTED_SQL),
 }
 
 
