@@ -1,70 +1,88 @@
-"""Weakly connected components by alternating large-star and small-star rounds.
-
-Each component is labelled with its smallest vertex id.  Working on a set of
-parent links ``(vertex, parent)``, large-star links every neighbour above a
-vertex to the vertex's smallest neighbour and small-star links a vertex and
-its smaller neighbours to the smallest of them (Kiveris et al., 2014).  Both
-preserve connectivity; alternating them turns each component into a star
-around its minimum in ``O(log^2 n)`` rounds, so long trajectory chains do not
-need one round per hop as label propagation would.  Every round is two
-grouped minimums and a join, all keyed on ``(*keys, vertex)``.
+"""Weakly connected components by repeated contraction.
+
+In every round each vertex looks at a pseudo-random priority of itself and its
+neighbours and merges into the vertex with the lowest one.  Links are relabelled,
+repeated links and loops vanish, and a constant share of the vertices goes with
+them, so long chains and huge stars alike are done in a logarithmic number of
+rounds.  Merging back from the last round to the first then gives every vertex
+its component.
+
+Each round groups with map-side combining and joins tables that were written
+out, so the links of a hub are split over tasks by adaptive execution.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgraph.operators.graph import SNAPSHOT, graph_vertices
-from cellgraph.operators.iterate import is_empty, settle
+from cellgraph.session import Workspace
+
+
+def _merge_targets(links: DataFrame, keys: list[str], seed: int) -> DataFrame:
+    """``(*keys, vertex, target)``: the lowest-priority vertex among a vertex and its neighbours."""
 
+    def priority(vertex: Column | str) -> Column:
+        return F.xxhash64(F.lit(seed), vertex)
 
-def _large_star(links: DataFrame, keys: list[str]) -> DataFrame:
-    both = links.select(*keys, "u", "v").unionByName(links.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy(*keys, "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (
-        both.where(F.col("v") > F.col("u"))
-        .join(low, [*keys, "u"])
-        .select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
+        links.groupBy(*keys, F.col("src").alias("vertex"))
+        .agg(F.min_by("dst", priority("dst")).alias("near"), F.min(priority("dst")).alias("lowest"))
+        .select(*keys, "vertex", F.when(F.col("lowest") < priority("vertex"), F.col("near")).otherwise(F.col("vertex")).alias("target"))
     )
 
 
-def _small_star(links: DataFrame, keys: list[str]) -> DataFrame:
-    down = links.select(
-        *keys, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    ).where(F.col("u") != F.col("v"))
-    low = down.groupBy(*keys, "u").agg(F.min("v").alias("m"))
-    # Each smaller neighbour, and the vertex itself, links to the minimum.
-    moved = down.join(low, [*keys, "u"]).select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
-    own = low.select(*keys, "u", F.col("m").alias("v"))
-    return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
+def component_labels(links: DataFrame, work: Workspace, keys: Sequence[str] = ()) -> DataFrame:
+    """``(*keys, vertex, component)`` for every vertex with a link ``(*keys, src, dst)``.
+
+    ``component`` is one of the component's vertices, the same for all of them.
+    """
+    keys = list(keys)
+    both = links.select(*keys, "src", "dst").unionByName(links.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
+    left = work.keep(both.where("src <> dst").distinct(), "links-0")
+    merged: list[DataFrame] = []
+    while not left.isEmpty():
+        at = len(merged)
+        targets = work.keep(_merge_targets(left, keys, at), f"targets-{at}")
+        onto = targets.withColumnRenamed("target", "onto")
+        moved = (
+            left.join(onto.withColumnRenamed("vertex", "src"), [*keys, "src"])
+            .select(*keys, F.col("onto").alias("src"), "dst")
+            .join(onto.withColumnRenamed("vertex", "dst"), [*keys, "dst"])
+            .select(*keys, "src", F.col("onto").alias("dst"))
+        )
+        merged.append(targets)
+        left = work.keep(moved.where("src <> dst").distinct(), f"links-{at + 1}")
+        work.drop(f"links-{at}")
+    work.drop(f"links-{len(merged)}")
+    if not merged:
+        return links.select(*keys, F.col("src").alias("vertex"), F.col("dst").alias("component")).limit(0)
+    labels = merged[-1].withColumnRenamed("target", "component")
+    for at in range(len(merged) - 2, -1, -1):
+        later = labels.withColumnRenamed("vertex", "target")
+        labels = work.keep(
+            merged[at].join(later, [*keys, "target"], "left").select(*keys, "vertex", F.coalesce("component", "target").alias("component")),
+            f"labels-{at}",
+        )
+        work.drop(f"targets-{at}", f"labels-{at + 1}" if at + 2 < len(merged) else f"targets-{at + 1}")
+    return labels
 
 
-def connected_components(edges: DataFrame, keys: Sequence[str] = SNAPSHOT, max_rounds: int = 200) -> DataFrame:
-    """``(*keys, vertex, component)`` for every vertex of every graph."""
+def connected_components(edges: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame:
+    """``(*keys, vertex, component)`` for every vertex of every graph, named by its smallest vertex."""
     keys = list(keys)
-    links = settle(
-        edges.where(F.col("src") != F.col("dst"))
-        .select(*keys, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-        .distinct()
+    work = Workspace(edges.sparkSession, "components")
+    labels = component_labels(edges, work, keys)
+    smallest = work.keep(labels.groupBy(*keys, "component").agg(F.min("vertex").alias("smallest")), "smallest")
+    named = work.keep(labels.join(smallest, [*keys, "component"]).select(*keys, "vertex", "smallest"), "named")
+    return (
+        graph_vertices(edges, keys)
+        .join(named, [*keys, "vertex"], "left")
+        .select(*keys, "vertex", F.coalesce("smallest", "vertex").alias("component"))
     )
-    for _ in range(max_rounds):
-        links = settle(_small_star(_large_star(links, keys), keys))
-        # Converged when every link points at a root: no parent has a parent
-        # of its own, and no vertex has two parents.
-        parents = links.select(*keys, F.col("v").alias("u")).distinct()
-        chained = links.join(parents, [*keys, "u"], "left_semi")
-        split = links.groupBy(*keys, "u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        if is_empty(chained) and is_empty(split):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return graph_vertices(edges, keys).join(
-        links.select(*keys, F.col("u").alias("vertex"), F.col("v").alias("component")), [*keys, "vertex"], "left"
-    ).select(*keys, "vertex", F.coalesce("component", "vertex").alias("component"))
 
 
 def component_sizes(edges: DataFrame, labels: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame:

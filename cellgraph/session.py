@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark)}/cellgraph/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+class Workspace:
+    """Tables that one job writes between its steps, in a new folder under the checkpoint folder.
+
+    A table written here survives the loss of any executor, is computed once
+    however often it is read, and carries no partitioning: a join that reads it
+    shuffles both sides, so adaptive execution can split a hot key over tasks.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = scratch_folder(spark, purpose)
+        self._written: set[str] = set()
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Computes ``df`` once and returns it as read back from its table."""
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Deletes tables that this workspace wrote and nothing reads any more."""
+        for name in names:
+            self._written.remove(name)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
