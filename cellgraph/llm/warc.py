@@ -82,17 +82,15 @@ def parse_record(data: bytes) -> tuple:
 
 
 def find_revisits(pages: DataFrame, work: Workspace, least_bytes: int = 1000) -> DataFrame:
-    """``(id, refers_to)`` of every page whose payload another page of larger id also has.
+    """``(id, digest, refers_to)`` of every page whose payload another page of larger id also has.
 
     Payloads under ``least_bytes`` are always stored.
     """
-    marked = work.keep(
-        pages.where(F.octet_length("payload") >= least_bytes).select("id", F.unhex(F.sha1("payload")).alias("digest")), "digests"
-    )
+    marked = work.keep(pages.where(F.octet_length("payload") >= least_bytes).select("id", "digest"), "digests")
     shared = work.keep(
         marked.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared"
     )
-    return work.keep(marked.join(shared, "digest").where("id <> refers_to").select("id", "refers_to").distinct(), "revisits")
+    return work.keep(marked.join(shared, "digest").where("id <> refers_to").select("id", "digest", "refers_to").distinct(), "revisits")
 
 
 def write_archives(
@@ -115,8 +113,9 @@ def write_archives(
     rows = pages.select(
         F.col(id_col).cast("bigint").alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).alias("payload")
     )
-    # Only the stored copy's payload is needed, and it is shuffled once.
-    records = rows.join(find_revisits(rows, work, least_bytes), "id", "left")
+    rows = rows.withColumn("digest", F.sha1("payload"))
+    # An id may stand for several pages, so the digest is part of the key.
+    records = rows.join(find_revisits(rows, work, least_bytes), ["id", "digest"], "left")
     folder = f"{work.folder}/archives"
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,7 +139,7 @@ def write_archives(
             if out:
                 out.close()
 
-    sized = records.withColumns({"size": F.octet_length("payload"), "digest": F.sha1("payload")})
+    sized = records.withColumn("size", F.octet_length("payload"))
     lean = sized.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(""))
     index = work.keep(lean.mapInPandas(write, INDEX), "index")
     return index.withColumn("archive", F.concat(F.lit(f"{folder}/"), "archive"))
