@@ -144,6 +144,27 @@ def fingerprint_links(prints: DataFrame, work: Workspace, max_bits: int = 2, cro
     return pairs.unionByName(_halfway_links(members.where(F.col("n") > crowded).select("fp").distinct(), max_bits))
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """``(id, fp)`` of every row, and ``(fp, first)`` with the first row of the fingerprint's group.
+
+    ``first`` holds ``unnamed, id, text_hash``: rows with an id come before
+    others, then the smallest id, then the smallest hash of the text.
+    """
+    text = F.col(text_col)
+    marked = work.keep(
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), fingerprints(text, shingle_words).alias("fp")), "marked"
+    )
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash"))
+    prints = work.keep(marked.groupBy("fp").agg(first.alias("first")), "prints")
+    labels = component_labels(fingerprint_links(prints.select("fp"), work, max_bits), work)
+    named = prints.join(labels, prints["fp"] == labels["vertex"], "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component")
+    )
+    named = work.keep(named, "named")
+    smallest = work.keep(named.groupBy("component").agg(F.min("first").alias("first")), "smallest")
+    return marked.select("id", "fp"), work.keep(named.select("fp", "component").join(smallest, "component").select("fp", "first"), "groups")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -160,34 +181,24 @@ def near_duplicates(
     id join groups but never name them, so a group of such rows alone has a null
     ``component_id``.  An empty table gives an empty result.
     """
-    work = Workspace(docs.sparkSession, "simhash")
-    marked = work.keep(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("fp")), "marked")
-    prints = work.keep(marked.groupBy("fp").agg(F.min("id").alias("first")), "prints")
-    labels = component_labels(fingerprint_links(prints.select("fp"), work, max_bits), work)
-    named = prints.join(labels, prints["fp"] == labels["vertex"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component")
-    )
-    named = work.keep(named, "named")
-    smallest = work.keep(named.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
-    groups = work.keep(named.join(smallest, "component").select("fp", "component_id"), "groups")
-    return marked.join(groups, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
+    marked, groups = _grouped(docs, id_col, text_col, shingle_words, max_bits, Workspace(docs.sparkSession, "simhash"))
+    return marked.join(groups, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), F.col("first.id").alias("component_id"))
 
 
 def first_of_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group of near-duplicates, columns unchanged.
+    """One row of each group of near-duplicates in ``docs``, that with the smallest id, columns unchanged.
 
-    Repeated rows of one id count once.  Rows without an id are kept only if no
-    row of their group has one.
+    Rows without an id are kept only if no row of their group has one.  Rows that
+    share an id but not a group are documents of their own.
     """
-    work = Workspace(docs.sparkSession, "first")
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    named = F.col(id_col) == F.col("component_id")
-    # Only ids are joined to the texts, so whole groups never meet in one task.
-    first = work.keep(groups.where(named).select(F.col(id_col).alias("first_id")).distinct(), "ids")
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"))
-    kept = rows.join(first, F.col("id") == F.col("first_id"), "left_semi").dropDuplicates(["id"])
-    nameless = groups.where(F.col("component_id").isNull()).select("fingerprint").distinct()
-    unnamed = rows.where(F.col("id").isNull()).withColumn("fingerprint", fingerprints(F.col(f"doc.{text_col}"), shingle_words))
-    return kept.select("doc").unionByName(unnamed.join(nameless, "fingerprint", "left_semi").select("doc")).select("doc.*")
+    _, groups = _grouped(docs, id_col, text_col, shingle_words, max_bits, Workspace(docs.sparkSession, "first"))
+
+    def keys(row_id: Column, text_hash: Column) -> dict[str, Column]:
+        return {"unnamed": row_id.isNull(), "id": F.coalesce(row_id.cast("string"), F.lit("")), "text_hash": text_hash}
+
+    # Only ids and hashes are joined to the texts, so whole groups never meet in one task.
+    first = groups.select(*(c.alias(k) for k, c in keys(F.col("first.id"), F.col("first.text_hash")).items())).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), *(c.alias(k) for k, c in keys(F.col(id_col), F.xxhash64(text_col)).items()))
+    return rows.join(first, [*first.columns], "left_semi").dropDuplicates(first.columns).select("doc.*")
