@@ -6,15 +6,16 @@ Cells are half open, so a coordinate on a boundary belongs to the cell east or
 north of it.
 
 Snapping is exact on decimals: each double is read as its shortest decimal
-form, rounded to ``SCALE`` decimals and turned into an integer count of
-``10**-SCALE`` degree units.  Floor division of those integers cannot misplace
-a six-decimal coordinate on a 1e-6 boundary, which floating point division
-does for most of them.
+form, cut down to ``SCALE`` decimals and turned into an integer count of
+``10**-SCALE`` degree units.  Boxes and steps have at most ``SCALE`` decimals,
+so cutting never moves a coordinate over a boundary, and floor division of the
+integers places it exactly.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,12 +25,12 @@ UNITS_PER_DEGREE = 10**SCALE
 
 
 def degree_units(c: Column | str) -> Column:
-    """Exact integer count of 1e-12 degree units in a double column.
+    """Whole 1e-12 degree units in a double column, rounded down.
 
     Out-of-range or non-finite values give null instead of failing.
     """
     col = F.col(c) if isinstance(c, str) else c
-    dec = F.round(col.try_cast("decimal(38,18)"), SCALE)
+    dec = F.floor(col.try_cast("decimal(38,18)"), F.lit(SCALE))
     return (dec * F.lit(UNITS_PER_DEGREE)).try_cast("bigint")
 
 
@@ -43,11 +44,11 @@ def floor_div(a: Column, b: Column) -> Column:
 
 
 def literal_units(value: float) -> int:
-    """The same unit count for a Python float, via its shortest repr."""
-    from decimal import ROUND_HALF_UP, Decimal
-
-    d = Decimal(repr(float(value))).quantize(Decimal(1).scaleb(-SCALE), rounding=ROUND_HALF_UP)
-    return int(d.scaleb(SCALE))
+    """The same unit count for an edge or step of a grid, which must be a whole number of units."""
+    units = Decimal(repr(float(value))).scaleb(SCALE)
+    if units != int(units):
+        raise ValueError(f"{value} has more than {SCALE} decimals")
+    return int(units)
 
 
 def _col(c: Column | str) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JVM-printed double, or a plain decimal integer (counts and labels).
-JVM_DOUBLE_PATTERN = r"^-?([0-9]+(\.[0-9]+)?([eE]-?[0-9]+)?|NaN|Infinity)$"
-VERTEX_PATTERN = r"^-?[0-9]+$"
+JVM_DOUBLE_PATTERN = r"^-?([0-9]+(\.[0-9]+)?([eE]-?[0-9]+)?|NaN|Infinity)\z"
+VERTEX_PATTERN = r"^-?[0-9]+\z"
 
 
 def vertex_tuple(vertex: Column, value: Column) -> Column:

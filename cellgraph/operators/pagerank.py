@@ -33,11 +33,12 @@ def pagerank(
     keys: Sequence[str] = SNAPSHOT,
     tol: float = 1e-4,
     reset: float = 0.15,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """``(*keys, vertex, score)`` for every vertex of every graph in ``edges``."""
     if not tol > 0:
         raise ValueError("tol must be positive")
+    if not 0 < reset <= 1:
+        raise ValueError("reset must be above 0 and at most 1, or ranks never settle")
     keys = list(keys)
 
     weights = (
@@ -51,9 +52,7 @@ def pagerank(
     sending = F.col("delta") > F.lit(tol)
     current = settle(graph_vertices(edges, keys).withColumn("delta", F.lit(float(reset))))
     parts = [current]
-    n = 0
-    while n < max_rounds and not is_empty(current.where(sending)):
-        n += 1
+    while not is_empty(current.where(sending)):
         received = (
             current.where(sending)
             .join(weights, [*keys, "vertex"])

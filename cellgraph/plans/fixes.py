@@ -9,6 +9,7 @@ from cellgraph.functions.grid import CITY_FINE, Grid, box_holds, cell_in_zone
 from cellgraph.operators import trajectories as TR
 from cellgraph.operators.pagerank import pagerank
 from cellgraph.operators.stats import score_stats
+from cellgraph.session import scratch_folder
 from cellgraph.sources import positions as P
 from cellgraph.sources import tables
 
@@ -33,7 +34,7 @@ def snap_fixes_to_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tile(c: str):
-    return F.floor(F.col(c) / F.lit(ZONE_TILE_DEGREES)).cast("bigint")
+    return F.floor(F.col(c) / F.lit(ZONE_TILE_DEGREES))
 
 
 def fix_cells_by_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +62,6 @@ def fix_cells_by_zone(spark: SparkSession, root: str) -> DataFrame:
         tables.gps_fixes(spark, root)
         .select("fix_id", "lon", "lat")
         .where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & ~F.isnan("lon") & ~F.isnan("lat"))
-        .where((F.abs("lon") <= 1e6) & (F.abs("lat") <= 1e6))
         .withColumns({"tx": _tile("lon"), "ty": _tile("lat")})
     )
     matched = fixes.join(zone_tiles, ["tx", "ty"]).where(
@@ -156,28 +156,31 @@ def dropped_fix_report(fixes: DataFrame, grid: Grid = CITY_FINE) -> DataFrame:
 
 
 def write_position_files(fixes: DataFrame, out: str, grid: Grid = CITY_FINE) -> None:
-    """Writes the position lines as a table partitioned by file, plus the drop report.
+    """Writes headerless text lines in a folder for each position file, plus the drop report.
 
-    ``<out>/position_lines`` has the layout of a position-lines table and
-    ``<out>/dropped_fixes`` the per-file report.  Reruns replace both.
+    The part files under ``<out>/position_lines/file_name=<name>``, in name order,
+    hold that file's lines in order; ``<out>/dropped_fixes`` is the per-file
+    report.  Reruns replace both.
     """
-    position_file_lines(fixes, grid).write.mode("overwrite").partitionBy("file_name").parquet(f"{out}/position_lines")
+    lines = position_file_lines(fixes, grid).repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    lines.select("file_name", "line").write.mode("overwrite").partitionBy("file_name").text(f"{out}/position_lines")
     dropped_fix_report(fixes, grid).write.mode("overwrite").parquet(f"{out}/dropped_fixes")
 
 
 def read_position_files(spark: SparkSession, out: str) -> DataFrame:
-    """The lines written by ``write_position_files``."""
-    return spark.read.schema("line_no bigint, line string, file_name string").parquet(f"{out}/position_lines")
+    """The lines written by ``write_position_files``, numbered by their first field."""
+    lines = spark.read.schema("value string, file_name string").text(f"{out}/position_lines")
+    return lines.select("file_name", F.substring_index("value", ",", 1).cast("bigint").alias("line_no"), F.col("value").alias("line"))
 
 
 def fixes_to_position_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Daily position files from raw fixes; returns the cell and previous cell per fix.
 
-    When ``out`` is given the files and the drop report are written there.
+    The files and the drop report are written to ``out``, by default a new
+    folder under the checkpoint folder.
     """
     fixes = tables.gps_fixes(spark, root)
-    if out is not None:
-        write_position_files(fixes, out)
+    write_position_files(fixes, out or scratch_folder(spark, "position-files"))
     return position_file_rows(fixes)
 
 
@@ -217,8 +220,8 @@ WITH first_copy AS (
     ) WHERE copy_no = 1
 ), kept AS (
     SELECT fix_id, source_file AS snapshot, taxi_id, trip_id, ts,
-        CAST(floor((CAST(lat AS DECIMAL(38, 12)) - 40.49) * {units_per_degree}) AS BIGINT) * {ncols}
-        + CAST(floor((CAST(lon AS DECIMAL(38, 12)) - 22.82) * {units_per_degree}) AS BIGINT) + 1 AS cell
+        CAST(floor((CAST(CAST(lat AS VARCHAR) AS DECIMAL(38, 18)) - 40.49) * {units_per_degree}) AS BIGINT) * {ncols}
+        + CAST(floor((CAST(CAST(lon AS VARCHAR) AS DECIMAL(38, 18)) - 22.82) * {units_per_degree}) AS BIGINT) + 1 AS cell
     FROM first_copy
     WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon >= 22.82 AND lon < 23.0 AND lat >= 40.49 AND lat < 40.71
 ), lagged AS (
@@ -229,8 +232,8 @@ WITH first_copy AS (
 
 SNAP_FIXES_TO_GRID_SQL = """
 SELECT fix_id, source_file, taxi_id, trip_id, ts, lon, lat,
-    CAST(floor((CAST(lat AS DECIMAL(38, 12)) - 40.49) * 1000000) AS BIGINT) * 180000
-    + CAST(floor((CAST(lon AS DECIMAL(38, 12)) - 22.82) * 1000000) AS BIGINT) + 1 AS cell
+    CAST(floor((CAST(CAST(lat AS VARCHAR) AS DECIMAL(38, 18)) - 40.49) * 1000000) AS BIGINT) * 180000
+    + CAST(floor((CAST(CAST(lon AS VARCHAR) AS DECIMAL(38, 18)) - 22.82) * 1000000) AS BIGINT) + 1 AS cell
 FROM gps_fixes
 WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon >= 22.82 AND lon < 23.0 AND lat >= 40.49 AND lat < 40.71
 """
@@ -252,8 +255,8 @@ FROM lagged WHERE lagged_cell IS NOT NULL
 FIX_CELLS_BY_ZONE_SQL = """
 WITH units AS (
     SELECT z.zone_id, f.fix_id,
-        CAST(CAST(f.lon AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS lon_u,
-        CAST(CAST(f.lat AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS lat_u,
+        CAST(floor(CAST(CAST(f.lon AS VARCHAR) AS DECIMAL(38, 18)) * 1000000000000) AS BIGINT) AS lon_u,
+        CAST(floor(CAST(CAST(f.lat AS VARCHAR) AS DECIMAL(38, 18)) * 1000000000000) AS BIGINT) AS lat_u,
         CAST(CAST(z.west AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS west_u,
         CAST(CAST(z.south AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS south_u,
         CAST(CAST(z.east AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS east_u,

@@ -14,6 +14,7 @@ from cellgraph.functions.grid import CITY_FINE
 from cellgraph.operators.graph import graph_vertices
 from cellgraph.operators.stats import SUMMARY_METRICS, score_stats as _score_stats, side_by_side, top_per_group
 from cellgraph.plans.positions import snapshot_edges
+from cellgraph.session import scratch_folder
 from cellgraph.sources import scores as S
 from cellgraph.sources import tables
 
@@ -68,30 +69,40 @@ def place_summary(stats: DataFrame, wrap_last_column: bool = False) -> DataFrame
     return with_centres(side_by_side(stats), wrap_last_column).select(*SUMMARY_COLUMNS).orderBy("vertex")
 
 
-def write_summary_csv(summary: DataFrame, path: str, single_file: bool = False) -> None:
-    """Writes the summary as CSV with a header row and empty fields for nulls.
+SUMMARY_SCHEMA = (
+    "vertex bigint, ei_mean double, ei_sd double, pr_mean double, pr_sd double, bt_mean double, bt_sd double, lon double, lat double"
+)
+SUMMARY_HEADER = ",".join(SUMMARY_COLUMNS)
+
+
+def write_summary_csv(summary: DataFrame, path: str) -> None:
+    """Writes one CSV table with a header row and empty fields for nulls.
 
-    Rows are range partitioned by vertex, so the part files, taken in name
-    order, list the vertices in order; ``single_file=True`` writes one file
-    through one task, for summaries known to be small.
+    Rows are range partitioned by vertex, so the part files, joined in name
+    order, are one CSV file: only the first begins with the header.
     """
-    out = summary.coalesce(1) if single_file else summary
-    out.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", "").csv(path)
+    fields = F.to_csv(F.struct(*SUMMARY_COLUMNS), {"nullValue": "", "emptyValue": ""})
+    rows = summary.select(F.lit(1).alias("place"), "vertex", fields.alias("line"))
+    header = summary.sparkSession.range(1).select(F.lit(0).alias("place"), F.lit(None).cast("bigint").alias("vertex"), F.lit(SUMMARY_HEADER).alias("line"))
+    header.unionByName(rows).orderBy("place", "vertex").select("line").write.mode("overwrite").text(path)
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
-    schema = "vertex bigint, ei_mean double, ei_sd double, pr_mean double, pr_sd double, " \
-             "bt_mean double, bt_sd double, lon double, lat double"
-    return spark.read.schema(schema).option("header", True).option("nullValue", "").csv(path).orderBy("vertex")
+    rows = spark.read.text(path).where(F.col("value") != SUMMARY_HEADER)
+    return rows.select(F.from_csv("value", SUMMARY_SCHEMA, {"nullValue": ""}).alias("row")).select("row.*").orderBy("vertex")
+
+
+def _saved(summary: DataFrame, out: str | None) -> DataFrame:
+    """The summary as read back from the CSV at ``out``, by default in a new folder under the checkpoint folder."""
+    spark = summary.sparkSession
+    path = out or f"{scratch_folder(spark, 'summary')}/summary.csv"
+    write_summary_csv(summary, path)
+    return read_summary_csv(spark, path)
 
 
 def centrality_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The place summary over all committed snapshots; written as CSV when ``out`` is given."""
-    summary = place_summary(score_stats(spark, root))
-    if out is None:
-        return summary
-    write_summary_csv(summary, out)
-    return read_summary_csv(spark, out)
+    """The place summary over all committed snapshots, saved as CSV."""
+    return _saved(place_summary(score_stats(spark, root)), out)
 
 
 def reference_mode_stats(spark: SparkSession, root: str, n: int = 16, bt_limit: int = 6) -> DataFrame:
@@ -114,11 +125,8 @@ def reference_mode_stats(spark: SparkSession, root: str, n: int = 16, bt_limit:
 
 
 def centrality_summary_reference_mode(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    summary = place_summary(reference_mode_stats(spark, root), wrap_last_column=True)
-    if out is None:
-        return summary
-    write_summary_csv(summary, out)
-    return read_summary_csv(spark, out)
+    """The place summary under the compatibility rules, saved as CSV."""
+    return _saved(place_summary(reference_mode_stats(spark, root), wrap_last_column=True), out)
 
 
 def most_central_places(spark: SparkSession, root: str) -> DataFrame:

@@ -88,9 +88,12 @@ def _finish(store: ResultStore, metric: str, params: str, snapshots: DataFrame,
 
 
 def _run_single(store: ResultStore, lines: DataFrame, metric: str, settings: RunSettings,
-                limit: int | None, edges: DataFrame | None = None) -> None:
+                limit: int | None, edges: DataFrame | None = None, again: bool = False) -> None:
     params = settings.params(metric)
-    todo = pending(store, lines, metric, params, limit)
+    if again:
+        todo = settle(P.first_snapshots(lines.select("file_name"), limit).select("snapshot"))
+    else:
+        todo = pending(store, lines, metric, params, limit)
     if is_empty(todo):
         return
     if edges is None:
@@ -166,6 +169,11 @@ def run_metrics(
     return store
 
 
+def rescore(spark: SparkSession, lines: DataFrame, store_root: str, metric: str, settings: RunSettings) -> None:
+    """Computes a metric for every position file in ``lines`` and replaces what the store has of it."""
+    _run_single(ResultStore(spark, store_root).ensure(), lines, metric, settings, None, again=True)
+
+
 def stored_scores(store: ResultStore, metric: str, settings: RunSettings | None = None) -> DataFrame:
     settings = settings or RunSettings()
     return store.read_vertex_text(metric, settings.params(metric))

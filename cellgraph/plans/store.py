@@ -22,8 +22,10 @@ job per snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +48,16 @@ def params_text(**params) -> str:
     return ",".join(f"{k}={params[k]}" for k in sorted(params)) or "default"
 
 
+def _read_or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: str) -> DataFrame:
+    """What ``read`` finds, or an empty table if nothing has been written yet."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class ResultStore:
     """Paths, writers and readers of one result store folder."""
 
@@ -133,10 +145,8 @@ class ResultStore:
     def read_vertex_text(self, metric: str, params: str) -> DataFrame:
         """Committed ``snapshot, vertex, score`` of a metric run."""
         path = self.final_dir(metric, params, "vertices")
-        try:
-            text = self.spark.read.schema("value string, snapshot string").text(path)
-        except Exception:
-            return self.spark.createDataFrame([], "snapshot string, vertex bigint, score double")
+        schema = "value string, snapshot string"
+        text = _read_or_empty(self.spark, lambda: self.spark.read.schema(schema).text(path), schema)
         parsed = text.select("snapshot", parse_vertex_tuple(F.col("value")).alias("t")).select(
             "snapshot", "t.vertex", "t.score"
         )
@@ -144,23 +154,14 @@ class ResultStore:
 
     def read_split_parts(self, metric: str, params: str, schema: str) -> DataFrame:
         path = self.split_dir(metric, params, "vertices")
-        try:
-            parts = self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        parts = _read_or_empty(self.spark, lambda: self.spark.read.schema(schema).parquet(path), schema)
         return parts.join(self.done_splits(metric, params), ["snapshot", "split"], "left_semi")
 
     def read_report(self, metric: str, params: str, schema: str) -> DataFrame:
         path = self.final_dir(metric, params, "report")
-        try:
-            report = self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        report = _read_or_empty(self.spark, lambda: self.spark.read.schema(schema).parquet(path), schema)
         return report.join(self.done_snapshots(metric, params), "snapshot", "left_semi")
 
     def read_quarantine(self) -> DataFrame:
         schema = "line_no bigint, reason string, field string, line string, snapshot string"
-        try:
-            return self.spark.read.schema(schema).parquet(self.quarantine_dir)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return _read_or_empty(self.spark, lambda: self.spark.read.schema(schema).parquet(self.quarantine_dir), schema)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellgraph.plans.runs import PAGERANK, RunSettings, run_metrics, stored_scores
+from cellgraph.plans.runs import PAGERANK, RunSettings, rescore, stored_scores
 from cellgraph.plans.store import ResultStore
 from cellgraph.sources import positions as P
 
@@ -63,12 +63,20 @@ def ingested_errors(spark: SparkSession, out: str) -> DataFrame:
 
 
 def pagerank_batch(store_root: str, settings: RunSettings):
-    """The ``foreachBatch`` function scoring every complete file of a batch not yet stored."""
+    """The ``foreachBatch`` function scoring every position file that a batch adds lines to.
+
+    All lines landed so far are kept in the store, so a file that arrives in
+    several pieces is scored from all of them.
+    """
+    landed = f"{store_root.rstrip('/')}/landed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        run_metrics(batch.sparkSession, batch, store_root, [PAGERANK], settings)
-        batch.unpersist()
+        spark = batch.sparkSession
+        _replace(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), landed, ["file_name", "batch_id"])
+        lines = spark.read.schema(f"{LINE_SCHEMA}, batch_id bigint").parquet(landed)
+        touched = lines.where(F.col("batch_id") == batch_id).select("file_name").distinct()
+        whole = lines.select("file_name", "line_no", "line").join(touched, "file_name", "left_semi")
+        rescore(spark, whole, store_root, PAGERANK, settings)
 
     return handle
 
@@ -78,9 +86,8 @@ def start_snapshot_pagerank(spark: SparkSession, landing: str, store_root: str,
                             available_now: bool = True):
     """Starts the per-file PageRank stream.
 
-    The file source hands every landed file to exactly one batch, so a
-    snapshot is always scored from all of its lines; the store's manifest
-    keeps a replayed batch from storing a snapshot twice.
+    The file source hands every landed file to exactly one batch.  A replayed
+    batch replaces the lines and scores it wrote before.
     """
     settings = settings or RunSettings()
     ResultStore(spark, store_root).ensure()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cellgraph.functions.grid import CITY_FINE, Grid
 from cellgraph.functions.text import parse_vertex_tuple
 from cellgraph.operators.trajectories import lag_along, lagged_cells, trajectory_edges
 from cellgraph.sources import positions as P
+from cellgraph.sources.tables import gps_fixes
 
 # Made-up position lines for the test, including deliberately broken ones.
 GOOD = "2,2,7,2015-01-01 08:00:10,22.8200015,40.4900005,a,30.0,90.0,2015-01-01 08:00:11,b,1,c,2,t1,1"
@@ -165,3 +167,15 @@ def test_bucketed_lag_equals_plain_lag(spark):
     w = Window.partitionBy("snapshot", "taxi_id", "trip_id").orderBy("ts", "fix_id")
     want = {r.fix_id: r.prev for r in df.withColumn("prev", F.lag("cell").over(w)).collect()}
     assert got == want
+
+
+def test_cells_equal_exact_decimal_arithmetic(spark, tables):
+    fixes = gps_fixes(spark, tables).select("lon", "lat", CITY_FINE.snap().alias("cell"))
+    rows = fixes.where("cell IS NOT NULL").distinct().collect()
+    odd = [(22.967647999999997, 40.6), (22.82, 40.49), (22.999999999999996, 40.709999999999994)]
+    rows += spark.createDataFrame(odd, "lon double, lat double").select("lon", "lat", CITY_FINE.snap().alias("cell")).collect()
+
+    def offset(value: float, edge: str) -> int:
+        return int((Decimal(repr(value)) - Decimal(edge)) * 1_000_000)
+
+    assert [r.cell for r in rows] == [offset(r.lat, "40.49") * 180_000 + offset(r.lon, "22.82") + 1 for r in rows]

@@ -67,8 +67,9 @@ def test_summary_csv_round_trip(spark, history_folder, workdir):
     written = {r.vertex: tuple(r) for r in results.centrality_summary(spark, history_folder, out).collect()}
     direct = {r.vertex: tuple(r) for r in results.centrality_summary(spark, history_folder).collect()}
     assert written == direct
-    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
-    assert text.startswith("vertex,ei_mean,ei_sd,pr_mean,pr_sd,bt_mean,bt_sd,lon,lat")
+    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    header = "vertex,ei_mean,ei_sd,pr_mean,pr_sd,bt_mean,bt_sd,lon,lat\n"
+    assert text.startswith(header) and text.count("vertex") == 1
     assert ",," in text
 
 
