@@ -33,7 +33,7 @@ END = b"\r\n\r\n"
 # Records up to this far apart are fetched together, in reads of at most so many bytes.
 GAP, RANGE = 64 << 10, 8 << 20
 # Bytes of one archive that a reading task takes.
-SPAN = 64 << 20
+SPAN = 16 << 20
 
 
 def _files(folder: str) -> tuple[fs.FileSystem, str]:
@@ -177,5 +177,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                         yield frame.astype({"record_id": "Int64", "refers_to": "Int64"})
 
     places = index.select("archive", "offset", "length", F.floor(F.col("offset") / SPAN).alias("span"))
-    spread = places.repartition("archive", "span").sortWithinPartitions("archive", "offset")
+    # The index is small beside what it names, so the number of tasks follows the archives' bytes.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // SPAN
+    spread = places.repartition(tasks, "archive", "span").sortWithinPartitions("archive", "offset")
     return spread.select("archive", "offset", "length").mapInPandas(read, RECORD)
