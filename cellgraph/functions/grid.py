@@ -130,6 +130,16 @@ class Grid:
         row = F.ceil(v.cast("double") / F.lit(float(self.ncols)))
         return F.lit(self.south) + (row.cast("double") - F.lit(0.5)) * F.lit(self.step)
 
+    def center_lon_units(self, vertex: str = "vertex") -> Column:
+        """Longitude of the centre of a cell in whole degree units, for a step of an even number of units."""
+        step = literal_units(self.step)
+        return F.pmod(F.col(vertex) - F.lit(1), F.lit(self.ncols)) * F.lit(step) + F.lit(literal_units(self.west) + step // 2)
+
+    def center_lat_units(self, vertex: str = "vertex") -> Column:
+        """Latitude of the centre of a cell in whole degree units, for a step of an even number of units."""
+        step = literal_units(self.step)
+        return floor_div(F.col(vertex) - F.lit(1), F.lit(self.ncols)) * F.lit(step) + F.lit(literal_units(self.south) + step // 2)
+
     @staticmethod
     def from_row(row) -> "Grid":
         return Grid(row["west"], row["south"], row["east"], row["north"], row["step"])

@@ -30,8 +30,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellgraph.functions.splits import split_of
 from cellgraph.operators.graph import SNAPSHOT, both_directions, graph_vertices, simple_directed, simple_undirected
-from cellgraph.operators.iterate import is_empty, settle
+from cellgraph.operators.iterate import is_empty, settle, union_all
 
 
 def _arcs(edges: DataFrame, keys: list[str], directed: bool) -> DataFrame:
@@ -99,41 +100,56 @@ def _dependency(arcs: DataFrame, keys: list[str], sources: DataFrame, k: int | N
     return out.groupBy(*keys, "vertex").agg((F.sum("delta") * F.lit(scale)).alias("score"))
 
 
-def k_betweenness(
+def betweenness_by_batch(
     edges: DataFrame,
     k: int | None = 3,
     keys: Sequence[str] = SNAPSHOT,
     directed: bool = False,
     source_batches: int = 1,
 ) -> DataFrame:
-    """``(*keys, vertex, score)`` for every vertex of every graph, zeros included.
+    """``(*keys, batch, vertex, score)``: what the sources of each batch add to a vertex's score, where that is above 0.
 
-    ``k=None`` gives exact betweenness (no hop limit).  Every vertex of the
-    input graph gets a row, including vertices that are only on loops.
+    A vertex is a source in one batch, chosen by a seeded hash of its id.  Batches
+    run one after the other, so only the pairs of one batch are held at a time.
     """
     keys = list(keys)
     if k is not None and k < 1:
         raise ValueError("k must be at least 1")
     arcs = _arcs(edges, keys, directed)
-    vertices = graph_vertices(edges, keys)
     sources = arcs.select(*keys, "vertex").distinct()
+    if source_batches > 1:
+        sources = settle(sources.withColumn("batch", split_of("vertex", source_batches)))
     parts = []
     for b in range(source_batches):
-        batch = sources if source_batches == 1 else sources.where(
-            F.pmod(F.xxhash64("vertex"), F.lit(source_batches)) == b
-        )
+        batch = sources if source_batches == 1 else sources.where(F.col("batch") == b).drop("batch")
         part = _dependency(arcs, keys, batch, k, directed)
         if part is not None:
-            parts.append(part)
-    scores = None
-    if parts:
-        scores = parts[0]
-        for p in parts[1:]:
-            scores = scores.unionByName(p)
-        scores = settle(scores.groupBy(*keys, "vertex").agg(F.sum("score").alias("score")))
+            parts.append(settle(part.where("score > 0").select(*keys, F.lit(b).alias("batch"), "vertex", "score")))
     arcs.unpersist()
-    if scores is None:
-        return vertices.withColumn("score", F.lit(0.0))
+    if parts:
+        return union_all(parts)
+    return graph_vertices(edges, keys).where(F.lit(False)).select(*keys, F.lit(0).alias("batch"), "vertex", F.lit(0.0).alias("score"))
+
+
+def k_betweenness(
+    edges: DataFrame,
+    k: int | None = 3,
+    keys: Sequence[str] = SNAPSHOT,
+    directed: bool = False,
+    source_batches: int = 1,
+) -> DataFrame:
+    """``(*keys, vertex, score)`` for every vertex of every graph, zeros included.
+
+    ``k=None`` gives exact betweenness (no hop limit).  Every vertex of the
+    input graph gets a row, including vertices that are only on loops.
+    """
+    shares = betweenness_by_batch(edges, k, keys, directed, source_batches)
+    return whole_scores(shares, graph_vertices(edges, keys), keys)
+
+
+def whole_scores(shares: DataFrame, vertices: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame:
+    """Shares of all batches summed for each of ``vertices``, 0 for a vertex without any."""
+    scores = shares.groupBy(*keys, "vertex").agg(F.sum("score").alias("score"))
     return vertices.join(scores, [*keys, "vertex"], "left").select(
         *keys, "vertex", F.coalesce("score", F.lit(0.0)).alias("score")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellgraph.functions.grid import CITY_FINE
 from cellgraph.operators import graph as G
-from cellgraph.operators.betweenness import k_betweenness
+from cellgraph.operators.betweenness import betweenness_by_batch, k_betweenness, whole_scores
 from cellgraph.operators.components import component_sizes as _component_sizes
 from cellgraph.operators.components import connected_components as _components
 from cellgraph.operators.eigenvector import eigenvector_report
@@ -17,9 +17,15 @@ from cellgraph.operators.stats import top_per_group
 from cellgraph.operators.triangles import triangle_count as _triangles
 from cellgraph.operators.triangles import triangle_totals as _triangle_totals
 from cellgraph.plans.positions import snapshot_edges
+from cellgraph.session import scratch_folder
 from cellgraph.sources import positions as P
 from cellgraph.sources import tables
 
+# Scores closer than this count as equal.
+SAME_SCORE = 1e-9
+# Vertex pairs that one batch of an unlimited betweenness search may hold, over all executors.
+PAIRS_PER_BATCH = 5_000_000_000
+
 
 def _edges(spark: SparkSession, root: str, forward: bool = False) -> DataFrame:
     return snapshot_edges(spark, root, forward).persist(StorageLevel.MEMORY_AND_DISK)
@@ -75,7 +81,14 @@ def k_betweenness_directed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def betweenness_exact(spark: SparkSession, root: str) -> DataFrame:
-    return k_betweenness(_edges(spark, root), k=None, directed=False)
+    """Betweenness without a hop limit.
+
+    Every connected pair of vertices takes a row, so sources run in as many
+    batches as keep the pairs of one batch below ``PAIRS_PER_BATCH``.
+    """
+    edges = _edges(spark, root)
+    pairs = G.graph_sizes(edges).agg(F.sum(F.col("n_vertices").cast("double") ** 2)).first()[0] or 0
+    return k_betweenness(edges, k=None, directed=False, source_batches=int(pairs // PAIRS_PER_BATCH) + 1)
 
 
 def split_betweenness(spark: SparkSession, root: str) -> DataFrame:
@@ -86,6 +99,51 @@ def split_betweenness_directed(spark: SparkSession, root: str) -> DataFrame:
     return split_betweenness_scores(_edges(spark, root), k=3, directed=True)
 
 
+def score_comparison(whole: DataFrame, split: DataFrame) -> DataFrame:
+    """Per snapshot, how far the ``score`` of ``split`` departs from that of ``whole``.
+
+    ``n_missed`` counts vertices that only ``whole`` scores above 0.  The
+    correlation is null where either side scores all vertices the same.
+    """
+    both = whole.select("snapshot", "vertex", F.col("score").alias("whole")).join(
+        split.select("snapshot", "vertex", F.col("score").alias("split")), ["snapshot", "vertex"]
+    )
+    per = both.groupBy("snapshot").agg(
+        F.count(F.lit(1)).alias("n_vertices"),
+        F.sum("whole").alias("whole_total"),
+        F.sum("split").alias("split_total"),
+        F.count_if((F.col("whole") > 0) & (F.col("split") == 0)).alias("n_missed"),
+        F.least(F.max("whole") - F.min("whole"), F.max("split") - F.min("split")).alias("range"),
+        F.covar_pop("whole", "split").alias("covariance"),
+        (F.stddev_pop("whole") * F.stddev_pop("split")).alias("spread"),
+    )
+    correlation = F.when(F.col("range") >= SAME_SCORE, F.col("covariance") / F.col("spread"))
+    return per.select("snapshot", "n_vertices", "whole_total", "split_total", "n_missed", correlation.alias("correlation"))
+
+
+def split_betweenness_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How far betweenness averaged over edge splits departs from that of the whole graph, per snapshot."""
+    edges = _edges(spark, root)
+    return score_comparison(k_betweenness(edges, k=3), split_betweenness_scores(edges, k=3))
+
+
+def betweenness_source_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Three-hop betweenness in 20 batches of source places, checked against the scores computed at once.
+
+    Vertices whose two scores differ are written to ``out``, by default a new
+    folder under the checkpoint folder, with both scores.
+    """
+    edges = _edges(spark, root)
+    shares = betweenness_by_batch(edges, k=3, source_batches=20)
+    summed = whole_scores(shares, G.graph_vertices(edges)).withColumnRenamed("score", "batched")
+    at_once = k_betweenness(edges, k=3)
+    differ = F.abs(F.col("batched") - F.col("score")) > SAME_SCORE * F.greatest(F.lit(1.0), "score")
+    at_once.join(summed, ["snapshot", "vertex"]).where(differ).write.mode("overwrite").parquet(
+        out or f"{scratch_folder(spark, 'batch-check')}/differences"
+    )
+    return shares.select("snapshot", "batch", "vertex", "score")
+
+
 def sample_split_betweenness(spark: SparkSession, root: str) -> DataFrame:
     """Three-hop betweenness on split 0 of the first position file's edges."""
     lines = tables.position_lines(spark, root)
@@ -308,3 +366,22 @@ SPLIT_BETWEENNESS_DIRECTED_SQL = (
         """    SELECT DISTINCT snapshot, split, src AS a, dst AS b FROM split_edges WHERE src <> dst""",
     ).replace("FROM paths WHERE s < t GROUP BY", "FROM paths WHERE s <> t GROUP BY")
 )
+
+SPLIT_BETWEENNESS_QUALITY_SQL = f"""
+WITH on_whole AS ({K3_BETWEENNESS_UNDIRECTED_SQL}), on_splits AS ({SPLIT_BETWEENNESS_SQL}), both_scores AS (
+    SELECT snapshot, on_whole.score AS whole, on_splits.score AS split FROM on_whole JOIN on_splits USING (snapshot, vertex)
+)
+SELECT snapshot, count(*) AS n_vertices, sum(whole) AS whole_total, sum(split) AS split_total,
+    count(*) FILTER (whole > 0 AND split = 0) AS n_missed,
+    CASE WHEN max(whole) - min(whole) >= 1e-9 AND max(split) - min(split) >= 1e-9 THEN corr(whole, split) END AS correlation
+FROM both_scores GROUP BY snapshot
+"""
+
+BETWEENNESS_SOURCE_BATCHES_SQL = (
+    K3_BETWEENNESS_UNDIRECTED_SQL.split(", scores AS (")[0].replace("FROM paths WHERE s < t GROUP BY", "FROM paths WHERE s <> t GROUP BY")
+    + """
+SELECT th.snapshot, CAST(('0x' || substr(md5('12:' || CAST(s AS VARCHAR)), 1, 8))::BIGINT % 20 AS INTEGER) AS batch,
+    th.v AS vertex, sum(th.n / sg.n) / 2 AS score
+FROM through th JOIN sigma sg USING (snapshot, s, t) GROUP BY 1, 2, 3
+"""
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgraph.functions.grid import CITY_FINE, Grid, box_holds, cell_in_zone
 from cellgraph.operators import trajectories as TR
+from cellgraph.operators.iterate import settle
 from cellgraph.operators.pagerank import pagerank
 from cellgraph.operators.stats import score_stats
 from cellgraph.session import scratch_folder
@@ -200,6 +201,27 @@ def pagerank_summary_from_fixes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def hourly_edges(fixes: DataFrame, grid: Grid) -> DataFrame:
+    """``day, hour, src, dst``: trajectory edges by the wall-clock hour in which the later fix was driven."""
+    lagged = TR.lagged_cells(fixes, grid).where(F.col("lagged_cell").isNotNull() & F.col("ts").isNotNull())
+    return lagged.select(
+        F.to_date("ts").alias("day"), F.hour("ts").alias("hour"), F.col("cell").alias("src"), F.col("lagged_cell").alias("dst")
+    )
+
+
+def hourly_place_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of 10-metre cells for every hour of every day, with cell centres.
+
+    Fixes that arrived late count in the hour they were driven, so the edges of
+    one hour can come from several raw files.
+    """
+    grid = zone_grid(spark, root, 2)
+    scores = pagerank(settle(hourly_edges(tables.gps_fixes(spark, root), grid)), keys=["day", "hour"], tol=1e-4, reset=0.15)
+    return scores.select(
+        "day", "hour", "vertex", "score", grid.center_lon("vertex").alias("lon"), grid.center_lat("vertex").alias("lat")
+    )
+
+
 def parse_written_position_files(spark: SparkSession, out: str) -> DataFrame:
     """Typed records of written position files, for checking that they parse in full."""
     return P.parse_positions(read_position_files(spark, out))

@@ -7,14 +7,16 @@ attempt left under ``_temporary`` by a stopped write is never read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgraph.functions.grid import CITY_FINE
+from cellgraph.functions.grid import CITY_FINE, UNITS_PER_DEGREE, degree_units, floor_div
 from cellgraph.operators.graph import graph_vertices
-from cellgraph.operators.stats import SUMMARY_METRICS, score_stats as _score_stats, side_by_side, top_per_group
+from cellgraph.operators.stats import SUMMARY_METRICS, centred_ranks, score_stats as _score_stats, side_by_side, top_per_group
 from cellgraph.plans.positions import snapshot_edges
-from cellgraph.session import scratch_folder
+from cellgraph.session import Workspace, scratch_folder
 from cellgraph.sources import scores as S
 from cellgraph.sources import tables
 
@@ -136,6 +138,114 @@ def most_central_places(spark: SparkSession, root: str) -> DataFrame:
     return with_centres(top).select("metric", "rank", "vertex", "n", "mean", "sd", "lon", "lat")
 
 
+def eigenvector_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """How every stored eigenvector run ended for each of its snapshots, from its last progress report.
+
+    An eigenvalue near 0, or a run that has not converged, marks scores that
+    carry no meaning.
+    """
+    reports = tables.eigen_updates(spark, root)
+    last = reports.groupBy("run_id", "snapshot").agg(
+        F.max_by(F.struct("n_vertices", "update_no", "change", "tol", "norm", "written_at"), "update_no").alias("last")
+    )
+    settled = ~F.isnan("last.change") & (F.col("last.change") <= F.col("last.tol"))
+    return last.select(
+        "run_id",
+        "snapshot",
+        "last.n_vertices",
+        F.col("last.update_no").alias("iterations"),
+        F.coalesce(settled, F.lit(False)).alias("converged"),
+        F.col("last.norm").alias("eigenvalue"),
+        F.col("last.written_at").alias("finished_at"),
+    )
+
+
+def rank_agreement(history: DataFrame) -> DataFrame:
+    """Spearman's rank correlation of each two centralities, per snapshot, over the vertices that both score.
+
+    ``history`` holds ``metric, snapshot, vertex, score``.  The correlation is
+    null where either metric gives all those vertices the same score.
+    """
+    names = ["betweenness", "eigen", "pageRank"]
+    one = F.max(F.col("score") + F.lit(0.0))
+    scored = history.where(~F.isnan("score")).groupBy("snapshot", "vertex").pivot("metric", names).agg(one)
+    pairs = F.array(
+        *(
+            F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.col(a).alias("a"), F.col(b).alias("b"))
+            for a, b in combinations(names, 2)
+        )
+    )
+    key = ["snapshot", "metric_a", "metric_b"]
+    # Vertices with the same two scores, such as two zeros, are counted together from here on.
+    both = (
+        scored.select("snapshot", F.explode(pairs).alias("pair"))
+        .select("snapshot", "pair.*")
+        .where("a is not null and b is not null")
+    )
+    both = Workspace(history.sparkSession, "agreement").keep(both, "pairs")
+    counted = both.groupBy(*key, "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counted.join(centred_ranks(both, key, "a", "rank_a"), [*key, "a"]).join(centred_ranks(both, key, "b", "rank_b"), [*key, "b"])
+    a, b, n = (F.col(c).cast("double") for c in ("rank_a", "rank_b", "n"))
+    sums = ranked.groupBy(*key).agg(
+        F.sum("n").alias("n_vertices"), F.sum(n * a * b).alias("ab"), F.sum(n * a * a).alias("aa"), F.sum(n * b * b).alias("bb")
+    )
+    spread = F.sqrt("aa") * F.sqrt("bb")
+    return sums.select(*key, "n_vertices", F.when(spread > 0, F.col("ab") / spread).alias("agreement"))
+
+
+def metric_rank_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How well the stored centralities of each snapshot agree on which places are central."""
+    return rank_agreement(_history(spark, root, [m for m, _ in SUMMARY_METRICS]))
+
+
+MAP_TILE_UNITS = UNITS_PER_DEGREE // 100
+
+
+def place_map_layers(spark: SparkSession, root: str) -> DataFrame:
+    """The most central place in every map cell, for each grid in ``grid_zones`` as one zoom level.
+
+    Places are matched to grids by the tile of 0.01 degrees they lie in, and to
+    cells by whole 1e-12 degree units, so none is moved over a cell's edge.
+    """
+    places = merge_metric_stats(spark, root).select(
+        "ei_mean", "pr_mean", "bt_mean", CITY_FINE.center_lon_units("vertex").alias("lon_u"), CITY_FINE.center_lat_units("vertex").alias("lat_u")
+    )
+    zones = tables.grid_zones(spark, root).select(
+        "zone_id", "west", "south", "step", *(degree_units(c).alias(f"{c}_u") for c in ("west", "south", "east", "north", "step"))
+    )
+
+    def tile(units: str) -> Column:
+        return floor_div(F.col(units), F.lit(MAP_TILE_UNITS))
+
+    tiled = zones.withColumn("tile_x", F.explode(F.sequence(tile("west_u"), tile("east_u")))).withColumn(
+        "tile_y", F.explode(F.sequence(tile("south_u"), tile("north_u")))
+    )
+    held = places.withColumns({"tile_x": tile("lon_u"), "tile_y": tile("lat_u")}).join(tiled, ["tile_x", "tile_y"]).where(
+        "lon_u >= west_u and lon_u < east_u and lat_u >= south_u and lat_u < north_u"
+    )
+    step = F.col("step_u")
+    cells = held.withColumns(
+        {
+            "col0": floor_div(F.col("lon_u") - F.col("west_u"), step),
+            "row0": floor_div(F.col("lat_u") - F.col("south_u"), step),
+            "n_cols": floor_div(F.col("east_u") - F.col("west_u") + step - F.lit(1), step),
+        }
+    )
+    layers = cells.groupBy("zone_id", "west", "south", "step", "n_cols", "col0", "row0").agg(
+        F.count(F.lit(1)).alias("n_places"), *(F.max(f"{m}_mean").alias(f"{m}_max") for m in ("ei", "pr", "bt"))
+    )
+    return layers.select(
+        "zone_id",
+        (F.col("row0") * F.col("n_cols") + F.col("col0") + F.lit(1)).alias("cell"),
+        "n_places",
+        "ei_max",
+        "pr_max",
+        "bt_max",
+        (F.col("west") + (F.col("col0") + F.lit(0.5)) * F.col("step")).alias("lon"),
+        (F.col("south") + (F.col("row0") + F.lit(0.5)) * F.col("step")).alias("lat"),
+    )
+
+
 def merged_split_partials(lines: DataFrame, listing: DataFrame, n_splits: int = S.N_SPLITS) -> DataFrame:
     """``snapshot, vertex, score_sum, n_splits, score`` for snapshots whose splits are all stored."""
     complete = (
@@ -364,3 +474,53 @@ SELECT metric, snapshot, CAST(split_text AS INTEGER) AS split, vertex_complete,
     FROM entries GROUP BY metric, snapshot, split_text
 ) WHERE NOT (vertex_complete AND edge_complete)
 """
+
+EIGENVECTOR_REPORT_HISTORY_SQL = """
+SELECT run_id, snapshot, n_vertices, update_no AS iterations,
+    change IS NOT NULL AND NOT isnan(change) AND change <= tol AS converged, norm AS eigenvalue, written_at AS finished_at
+FROM (SELECT DISTINCT * FROM eigen_updates)
+QUALIFY row_number() OVER (PARTITION BY run_id, snapshot ORDER BY update_no DESC) = 1
+"""
+
+METRIC_RANK_AGREEMENT_SQL = PARSED_SCORES_SQL + """
+, pairs AS (
+    SELECT a.snapshot, a.metric AS metric_a, b.metric AS metric_b, a.score + 0.0 AS a, b.score + 0.0 AS b
+    FROM history a JOIN history b ON a.snapshot = b.snapshot AND a.vertex = b.vertex AND a.metric < b.metric
+    WHERE NOT isnan(a.score) AND NOT isnan(b.score)
+      AND a.metric IN ('betweenness', 'eigen', 'pageRank') AND b.metric IN ('betweenness', 'eigen', 'pageRank')
+), ranked AS (
+    SELECT snapshot, metric_a, metric_b,
+        rank() OVER (PARTITION BY snapshot, metric_a, metric_b ORDER BY a)
+            + (count(*) OVER (PARTITION BY snapshot, metric_a, metric_b, a) - 1) / 2.0 AS rank_a,
+        rank() OVER (PARTITION BY snapshot, metric_a, metric_b ORDER BY b)
+            + (count(*) OVER (PARTITION BY snapshot, metric_a, metric_b, b) - 1) / 2.0 AS rank_b
+    FROM pairs
+)
+SELECT snapshot, metric_a, metric_b, count(*) AS n_vertices,
+    CASE WHEN min(rank_a) < max(rank_a) AND min(rank_b) < max(rank_b) THEN corr(rank_a, rank_b) END AS agreement
+FROM ranked GROUP BY ALL
+"""
+
+PLACE_MAP_LAYERS_SQL = PARSED_SCORES_SQL + """
+, centres AS (
+    SELECT ei_mean, pr_mean, bt_mean,
+        22820000000000 + ((vertex - 1) % 180000) * 1000000 + 500000 AS lon_u,
+        40490000000000 + ((vertex - 1) // 180000) * 1000000 + 500000 AS lat_u
+    FROM side_by_side
+), zones AS (
+    SELECT zone_id, west, south, step,
+        CAST(CAST(west AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS west_u,
+        CAST(CAST(south AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS south_u,
+        CAST(CAST(east AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS east_u,
+        CAST(CAST(north AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS north_u,
+        CAST(CAST(step AS DECIMAL(38, 12)) * 1000000000000 AS BIGINT) AS step_u
+    FROM grid_zones
+), placed AS (
+    SELECT *, (lon_u - west_u) // step_u AS col0, (lat_u - south_u) // step_u AS row0
+    FROM centres JOIN zones ON lon_u >= west_u AND lon_u < east_u AND lat_u >= south_u AND lat_u < north_u
+)
+SELECT zone_id, row0 * ((east_u - west_u + step_u - 1) // step_u) + col0 + 1 AS cell, count(*) AS n_places,
+    max(ei_mean) AS ei_max, max(pr_mean) AS pr_max, max(bt_mean) AS bt_max,
+    any_value(west + (col0 + 0.5) * step) AS lon, any_value(south + (row0 + 0.5) * step) AS lat
+FROM placed GROUP BY zone_id, cell
+"""

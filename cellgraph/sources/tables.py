@@ -1,7 +1,7 @@
 """Access to the input tables of a workload folder.
 
 A workload folder holds one Parquet table per input: ``position_lines``,
-``score_lines``, ``result_files``, ``gps_fixes`` and ``grid_zones``.  Each
+``score_lines``, ``result_files``, ``eigen_updates``, ``gps_fixes`` and ``grid_zones``.  Each
 reader declares the columns it needs and selects only those, so the scan
 reads no other column.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 POSITION_LINES = "position_lines"
 SCORE_LINES = "score_lines"
 RESULT_FILES = "result_files"
+EIGEN_UPDATES = "eigen_updates"
 GPS_FIXES = "gps_fixes"
 GRID_ZONES = "grid_zones"
 
@@ -40,6 +41,11 @@ def result_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RESULT_FILES).select("path", "modified_at")
 
 
+def eigen_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Progress reports of stored eigenvector runs: one row per update of a snapshot's scores."""
+    return read_table(spark, root, EIGEN_UPDATES)
+
+
 def gps_fixes(spark: SparkSession, root: str) -> DataFrame:
     """Raw GPS fixes as received from the vehicles."""
     return read_table(spark, root, GPS_FIXES)

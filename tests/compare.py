@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["position_lines", "score_lines", "result_files", "gps_fixes", "grid_zones"]
+TABLES = ["position_lines", "score_lines", "result_files", "eigen_updates", "gps_fixes", "grid_zones"]
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

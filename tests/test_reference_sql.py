@@ -37,12 +37,17 @@ CASES = {
     "pending_snapshots": (results.pending_snapshots, results.PENDING_SNAPSHOTS_SQL),
     "pending_splits": (results.pending_splits, results.PENDING_SPLITS_SQL),
     "incomplete_outputs": (results.incomplete_outputs, results.INCOMPLETE_OUTPUTS_SQL),
+    "eigenvector_report_history": (results.eigenvector_report_history, results.EIGENVECTOR_REPORT_HISTORY_SQL),
+    "metric_rank_agreement": (results.metric_rank_agreement, results.METRIC_RANK_AGREEMENT_SQL),
+    "place_map_layers": (results.place_map_layers, results.PLACE_MAP_LAYERS_SQL),
     "triangle_count": (centrality.triangle_count, centrality.TRIANGLE_COUNT_SQL),
     "triangle_totals": (centrality.triangle_totals, centrality.TRIANGLE_TOTALS_SQL),
     "connected_components": (centrality.connected_components, centrality.CONNECTED_COMPONENTS_SQL),
     "pagerank": (centrality.pagerank, centrality.PAGERANK_SQL),
     "k_betweenness_undirected": (centrality.k_betweenness_undirected, centrality.K3_BETWEENNESS_UNDIRECTED_SQL),
     "split_betweenness": (centrality.split_betweenness, centrality.SPLIT_BETWEENNESS_SQL),
+    "split_betweenness_quality": (centrality.split_betweenness_quality, centrality.SPLIT_BETWEENNESS_QUALITY_SQL),
+    "betweenness_source_batches": (centrality.betweenness_source_batches, centrality.BETWEENNESS_SOURCE_BATCHES_SQL),
     "k_betweenness_directed": (centrality.k_betweenness_directed, centrality.K3_BETWEENNESS_DIRECTED_SQL),
     "split_betweenness_directed": (centrality.split_betweenness_directed, centrality.SPLIT_BETWEENNESS_DIRECTED_SQL),
 }
