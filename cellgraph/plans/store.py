@@ -120,7 +120,9 @@ class ResultStore:
     # writers
     @staticmethod
     def _replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str) -> None:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        # Rows of a partition meet in tasks of an even size, so the number of files follows the data, not the tasks.
+        together = df.hint("rebalance", *(F.col(c) for c in partition_by))
+        writer = together.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.format(fmt).save(path)
 
     def write_vertex_text(self, metric: str, params: str, scores: DataFrame, value: str = "score") -> None:

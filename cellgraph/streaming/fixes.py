@@ -65,8 +65,10 @@ def edges_batch(out: str, grid: Grid):
         edges = lagged.where(F.col("lagged_cell").isNotNull()).select(
             F.col("cell").alias("src"), F.col("lagged_cell").alias("dst"), F.col("fix_id").alias("edge_id"), "snapshot"
         )
-        # Touched snapshots whose edges all vanished still need their old partition replaced.
-        _replace(edges, f"{out}/edges", ["snapshot"])
+        # A row without an edge per touched snapshot, so that one whose edges all vanished is replaced too.
+        nothing = F.lit(None).cast("bigint")
+        emptied = touched.select(nothing.alias("src"), nothing.alias("dst"), nothing.alias("edge_id"), F.col("source_file").alias("snapshot"))
+        _replace(edges.unionByName(emptied), f"{out}/edges", ["snapshot"])
         rows.unpersist()
 
     return handle
@@ -82,4 +84,5 @@ def start_fix_edges(spark: SparkSession, landing: str, out: str, checkpoint: str
 
 
 def current_edges(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(EDGE_SCHEMA).parquet(f"{out}/edges").select("snapshot", "src", "dst", "edge_id")
+    stored = spark.read.schema(EDGE_SCHEMA).parquet(f"{out}/edges")
+    return stored.where(F.col("edge_id").isNotNull()).select("snapshot", "src", "dst", "edge_id")
