@@ -14,6 +14,7 @@ def plain_measures(text: str | None) -> tuple[int, ...]:
     word = r"[^\x20\x09-\x0D]+"
     text = text or ""
     words, seen, lines = re.findall(word, text), set(), 0
+    filled = sum(bool(re.search(word, line)) for line in text.split("\n"))
     for line in text.split("\n"):
         lines += bool(re.search(word, line)) and line in seen
         seen.add(line)
@@ -22,7 +23,7 @@ def plain_measures(text: str | None) -> tuple[int, ...]:
     for w in windows:
         count[w] = count.get(w, 0) + 1
     repeated = {i + k for i, w in enumerate(windows) if count[w] > 1 for k in range(8)}
-    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), lines, len(repeated)
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), lines, len(repeated), filled
 
 
 def test_measures():
@@ -43,6 +44,26 @@ def test_a_host_that_mostly_fails_is_rejected(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == kept
 
 
+def test_symbols_and_host_count_together(spark):
+    # Junk made up for the test: a third of the characters are symbols, or a twentieth.
+    full, some = re.sub(r"(\w+)", r"\1##", PROSE), PROSE + " #####"
+    usual = documents(spark, [(i, f"{PROSE} {i}") for i in range(95)] + [(95, full), (96, some)], source="usual")
+    poor = [(100 + i, f"{PROSE} {i}" if i % 5 > 1 else "too short") for i in range(95)]
+    poor = documents(spark, poor + [(195, full), (196, some)], source="poor")
+    docs = usual.unionByName(poor).unionByName(documents(spark, [(200, full), (201, some)], source=None))
+    kept = {r.doc_id for r in quality.quality_verdicts(docs).where("kept").collect()}
+    assert kept == {*range(95), 96, *(100 + i for i in range(95) if i % 5 > 1), 201}
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == kept
+
+
+def test_a_host_that_mostly_repeats_lines_is_rejected(spark):
+    lines = PROSE.replace(" the ", "\nthe ")
+    menu = documents(spark, [(i, f"{lines}\nhome page {i}\nhome page {i}\nhome page {i}\nhome page {i}") for i in range(50)] + [(50, PROSE)], source="menu")
+    good = documents(spark, [(100 + i, f"{PROSE} {i}") for i in range(50)] + [(150, f"{PROSE}\nhome\nhome\nhome")], source="good")
+    kept = {r.doc_id for r in quality.quality_verdicts(menu.unionByName(good)).where("kept").collect()}
+    assert kept == {*range(100, 151)}
+
+
 def test_odd_rows(spark):
     rows = quality.quality_verdicts(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD)
