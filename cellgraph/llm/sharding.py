@@ -1,7 +1,8 @@
 """Shards of equal size in one exchange, by histogram sort.
 
 Rows are laid out along a key in which equal texts are neighbours, and cut into
-ranges of equal bytes.  The cuts are found before any row moves: each round
+shards of equal bytes, and these into ranges of a bounded number of rows, which
+one task each can number.  The cuts are found before any row moves: each round
 counts the exact bytes below candidate boundaries and looks closer only where a
 cut falls, until every cut is within tolerance.  A text that makes up a large
 share of the rows is cut as finely as any other, since the key ends in a hash of
@@ -66,6 +67,23 @@ def find_splitters(sized: DataFrame, cuts: int, total: int, tolerance: float) ->
     return sorted(found.values())
 
 
+def key_ranges(
+    sized: DataFrame, shards: int, tolerance: float = 0.001, rows_per_range: int = ROWS_PER_RANGE
+) -> tuple[np.ndarray, np.ndarray]:
+    """The keys at which ranges of the rows ``(key, size)`` begin, but for the first, and the shard of every range.
+
+    Shards hold nearly equal sizes.  No range holds more than ``rows_per_range``
+    rows, however small they are, unless more than a few share one key.
+    """
+    rows, total = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    by_size = np.array(find_splitters(sized, shards - 1, total, tolerance) if rows else [], np.int64)
+    # Aims at four fifths of the bound, since each end of a range may be off by a tenth.
+    parts = -(-5 * rows // (4 * rows_per_range)) if rows > rows_per_range else 1
+    by_rows = find_splitters(sized.select("key", F.lit(1).cast("bigint").alias("size")), parts - 1, rows, 0.1)
+    splitters = np.union1d(by_size, np.array(by_rows, np.int64))
+    return splitters, np.concatenate([[0], np.searchsorted(by_size, splitters, "right")])
+
+
 def shard_rows(
     docs: DataFrame,
     size: Column,
@@ -77,30 +95,29 @@ def shard_rows(
 ) -> DataFrame:
     """``docs`` as column ``row`` with ``shard`` from 0 and ``slot``, the row's place in its shard from 0.
 
-    Shards hold nearly the same total of ``size``.  Each is made of several
-    ranges when there are many rows, so no task numbers a whole shard.  Null
+    Shards hold nearly the same total of ``size``.  A shard of many rows is made
+    of several ranges, so that no task numbers more than ``rows_per_range``.  Null
     texts and ids are values like any other.  Rows equal in both text and id
     cannot be told apart and stay in one range.  An empty table gives an empty
     result.  The input's columns are kept inside ``row``, so names cannot clash.
     """
     key = layout_key(F.col(text_col), F.col(id_col))
     sized = Workspace(docs.sparkSession, "sharding").keep(docs.select(key.alias("key"), size.cast("bigint").alias("size")), "sizes")
-    rows, total = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    per_shard = max(1, -(-rows // (shards * rows_per_range)))
-    splitters = np.array(find_splitters(sized, shards * per_shard - 1, total, tolerance) if rows else [], np.int64)
+    splitters, shard_of = key_ranges(sized, shards, tolerance, rows_per_range)
 
     @F.pandas_udf("int")
     def range_of(keys: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(splitters, keys.to_numpy(), "right").astype("int32"))
 
-    held = np.zeros(shards * per_shard, np.int64)
+    held = np.zeros(len(shard_of), np.int64)
     for at, n in sized.groupBy(range_of("key").alias("at")).count().collect():
         held[at] = n
-    held = held.reshape(shards, per_shard)
-    before = F.lit((np.cumsum(held, axis=1) - held).ravel().tolist()).cast("array<bigint>")
+    before = np.cumsum(held) - held
+    before -= before[np.searchsorted(shard_of, shard_of)]
+    before, shard = F.lit(before.tolist()).cast("array<bigint>"), F.lit(shard_of.tolist()).cast("array<int>")
     return (
         docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
         .withColumn("at", range_of("key"))
         .selectExpr("row", "at", f"row_number() OVER (PARTITION BY at ORDER BY key, row.`{id_col}`) AS place")
-        .select("row", F.floor(F.col("at") / per_shard).cast("int").alias("shard"), (F.element_at(before, F.col("at") + 1) + F.col("place") - 1).alias("slot"))
+        .select("row", F.element_at(shard, F.col("at") + 1).alias("shard"), (F.element_at(before, F.col("at") + 1) + F.col("place") - 1).alias("slot"))
     )
