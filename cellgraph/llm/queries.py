@@ -1,16 +1,19 @@
 """The operators applied to a folder of tables, one function per result.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
-``conversations`` (conv_id, turn, role, text), one Parquet table each.
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html),
+``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id,
+embedding), one Parquet table each.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgraph.llm import bpe, chat, decontaminate, language, quality, sharding, simhash, token_counts, toxicity, warc
+from cellgraph.llm import bpe, chat, clustering, decontaminate, language, quality, sharding, simhash, token_counts, toxicity, vector_search, warc
 from cellgraph.sources.tables import read_table
 
 
@@ -111,3 +114,20 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's cluster out of 40, its squared distance to the centroid, and the sums of these distances."""
+    members, centroids = clustering.cluster_vectors(read_table(spark, root, "embeddings"), clusters=40, rounds=5, width=64)
+    sums = dict(members.groupBy("cluster").agg(F.sum("distance")).collect())
+    rows = [(c, sums[c], sum(sums.values()), hashlib.sha256(",".join(map(str, centroids[c].tolist())).encode()).hexdigest()) for c in sums]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(about), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def vector_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 embeddings with the highest inner product for every embedding whose id is divisible by 50."""
+    found = vector_search.best_matches(read_table(spark, root, "embeddings"), F.col("id") % 50 == 0, k=5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
