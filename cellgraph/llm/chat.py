@@ -144,11 +144,12 @@ def format_conversations(
     empty result.
     """
     work = Workspace(conversations.sparkSession, "chat")
+    # Ids and turn numbers are text inside the tasks, as pandas would round large numbers beside a null.
     turns = conversations.select(
-        F.col(id_col).cast("bigint").alias("conv"), F.col(turn_col).cast("bigint").alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text")
+        F.coalesce(F.col(id_col).cast("bigint").cast("string"), F.lit("")).alias("conv"), F.col(turn_col).cast("bigint").alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text")
     ).withColumn("tie", F.monotonically_increasing_id())
     order = ["conv", "turn", "role", "text", "tie"]
-    ordered = turns.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie")
+    ordered = turns.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie").withColumn("turn", F.col("turn").cast("string"))
     # Row numbers rise within and across the sorted partitions, so they keep the order.
     placed = work.keep(ordered.withColumn("position", F.monotonically_increasing_id()), "turns")
     placed = placed.withColumn("block", F.floor(F.col("position") / block_rows))
@@ -156,31 +157,29 @@ def format_conversations(
     def tables(batch: pd.DataFrame) -> pd.DataFrame:
         rows = [
             (conv, batch["block"].iloc[0], transfer_costs([_role(r) for r in part["role"]]).ravel())
-            for conv, part in batch.sort_values("position").groupby("conv", dropna=False, sort=False)
+            for conv, part in batch.sort_values("position").groupby("conv", sort=False)
         ]
-        return pd.DataFrame(rows, columns=["conv", "block", "costs"]).astype({"conv": "Int64"})
+        return pd.DataFrame(rows, columns=["conv", "block", "costs"])
 
     pieces = placed.groupBy("conv", "block").agg(F.count(F.lit(1)).alias("n"))
     several = pieces.groupBy("conv").agg(F.count(F.lit(1)).alias("blocks")).where("blocks > 1")
-    split = work.keep(several.select(F.coalesce("conv", F.lit(-1)).alias("key"), F.col("conv").isNull().alias("none")), "split")
-    within = placed.select("conv", "block", "position", "role").withColumns({"key": F.coalesce("conv", F.lit(-1)), "none": F.col("conv").isNull()})
-    costs = within.join(split, ["key", "none"], "left_semi").groupBy("block").applyInPandas(
-        lambda batch: tables(batch), "conv long, block long, costs array<double>"
-    )
-    borders = work.keep(costs.groupBy("conv").applyInPandas(_border_states, "conv long, block long, first int, last int, ends boolean"), "borders")
+    split = work.keep(several.select("conv"), "split")
+    within = placed.select("conv", "block", "position", "role").join(split, "conv", "left_semi")
+    costs = within.groupBy("block").applyInPandas(lambda batch: tables(batch), "conv string, block long, costs array<double>")
+    borders = work.keep(costs.groupBy("conv").applyInPandas(_border_states, "conv string, block long, first int, last int, ends boolean"), "borders")
 
     def repaired(batch: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        fixed = {None if pd.isna(b.conv) else b.conv: b for b in known.itertuples()}
+        fixed = {b.conv: b for b in known.itertuples()}
         out = []
-        for conv, part in batch.sort_values("position").groupby("conv", dropna=False, sort=False):
-            border = fixed.get(None if pd.isna(conv) else conv)
+        for conv, part in batch.sort_values("position").groupby("conv", sort=False):
+            border = fixed.get(conv)
             first, last, ends = (border.first, border.last, border.ends) if border else (0, None, True)
             steps = repair([_role(r) for r in part["role"]], first, last)
             new = pd.DataFrame(steps, columns=["new_role", "action", "inserted"], index=part.index)
             out.append(part.assign(new_role=new["new_role"], action=new["action"], rendered=render(steps, part["text"].tolist(), first != 0, ends)))
         return pd.concat(out) if out else batch.assign(new_role="", action="", rendered="")
 
-    schema = "conv long, position long, turn long, role string, new_role string, action string, rendered string"
+    schema = "conv string, position long, turn string, role string, new_role string, action string, rendered string"
     columns = [c.split()[0] for c in schema.split(", ")]
     done = placed.groupBy("block").cogroup(borders.groupBy("block")).applyInPandas(lambda a, b: repaired(a, b)[columns], schema)
-    return done.withColumnRenamed("conv", id_col)
+    return done.withColumns({"conv": F.expr("nullif(conv, '')").cast("bigint"), "turn": F.col("turn").cast("bigint")}).withColumnRenamed("conv", id_col)

@@ -18,8 +18,9 @@ import uuid
 import zlib
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
+from itertools import groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,15 @@ def _files(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", folder)))
 
 
-def _urn(record_id) -> str:
-    return f"<urn:page:{'' if pd.isna(record_id) else int(record_id)}>"
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows as an Arrow batch, which keeps large ids exact beside nulls."""
+    names, types = zip(*(column.split() for column in schema.split(", ")))
+    columns = zip(*rows) if rows else [()] * len(names)
+    return pa.record_batch([pa.array(c, {"long": pa.int64(), "string": pa.string()}[t]) for c, t in zip(columns, types)], names=names)
+
+
+def _urn(record_id: int | None) -> str:
+    return f"<urn:page:{'' if record_id is None else record_id}>"
 
 
 def _id(urn: str) -> int | None:
@@ -51,7 +59,7 @@ def _id(urn: str) -> int | None:
 
 def record_bytes(record_id, url, payload: bytes, size: int, digest: str, refers_to, date: str) -> bytes:
     """One WARC record.  A revisit, which ``refers_to`` another, holds the response's headers only."""
-    revisit = not pd.isna(refers_to)
+    revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http if revisit else http + payload
     headers = {
@@ -118,7 +126,7 @@ def write_archives(
     records = rows.join(find_revisits(rows, work, least_bytes), ["id", "digest"], "left")
     folder = f"{work.folder}/archives"
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _files(folder)
         files.create_dir(root, recursive=True)
         name, at, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
@@ -126,29 +134,26 @@ def write_archives(
             for batch in batches:
                 out = out or files.open_output_stream(f"{root}/{name}", compression=None)
                 index = []
-                for row in batch.itertuples(index=False):
-                    record = record_bytes(row.id, row.url, row.payload.encode(), row.size, row.digest, row.refers_to, date)
-                    member = gzip.compress(record, 3, mtime=0)
+                for record_id, url, payload, size, digest, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
+                    member = gzip.compress(record_bytes(record_id, url, payload.encode(), size, digest, refers_to, date), 3, mtime=0)
                     out.write(member)
-                    kind = "response" if pd.isna(row.refers_to) else "revisit"
-                    index.append((row.id, row.url, row.digest, kind, name, at, len(member)))
+                    index.append((record_id, url, digest, "response" if refers_to is None else "revisit", name, at, len(member)))
                     at += len(member)
-                frame = pd.DataFrame(index, columns=[f.split()[0] for f in INDEX.split(", ")])
-                yield frame.astype({"record_id": "Int64"})
+                yield _batch(index, INDEX)
         finally:
             if out:
                 out.close()
 
     sized = records.withColumn("size", F.octet_length("payload"))
     lean = sized.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(""))
-    index = work.keep(lean.mapInPandas(write, INDEX), "index")
+    index = work.keep(lean.select("id", "url", "payload", "size", "digest", "refers_to").mapInArrow(write, INDEX), "index")
     return index.withColumn("archive", F.concat(F.lit(f"{folder}/"), "archive"))
 
 
-def _ranges(rows: pd.DataFrame) -> Iterator[list[tuple[int, int]]]:
-    """Places of records, sorted by offset, in runs that are worth one read."""
+def _ranges(places: Iterator[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Offset and length of records, sorted, in runs that are worth one read."""
     run: list[tuple[int, int]] = []
-    for place in zip(rows["offset"].tolist(), rows["length"].tolist()):
+    for place in places:
         if run and (place[0] - sum(run[-1]) > GAP or sum(place) - run[0][0] > RANGE):
             yield run
             run = []
@@ -164,20 +169,19 @@ def read_archives(index: DataFrame) -> DataFrame:
     selection of its rows will do.  Revisits have a null payload.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive, rows in batch.groupby("archive", sort=False):
+            rows = zip(*(column.to_pylist() for column in batch.columns))
+            for archive, places in groupby(rows, key=lambda row: row[0]):
                 files, path = _files(archive)
                 with files.open_input_file(path) as file:
-                    for run in _ranges(rows):
+                    for run in _ranges(place[1:] for place in places):
                         start = run[0][0]
                         data = file.read_at(sum(run[-1]) - start, start)
-                        found = [parse_record(zlib.decompress(data[at - start : at - start + n], 31)) for at, n in run]
-                        frame = pd.DataFrame(found, columns=[f.split()[0] for f in RECORD.split(", ")])
-                        yield frame.astype({"record_id": "Int64", "refers_to": "Int64"})
+                        yield _batch([parse_record(zlib.decompress(data[at - start : at - start + n], 31)) for at, n in run], RECORD)
 
     places = index.select("archive", "offset", "length", F.floor(F.col("offset") / SPAN).alias("span"))
     # The index is small beside what it names, so the number of tasks follows the archives' bytes.
     tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // SPAN
     spread = places.repartition(tasks, "archive", "span").sortWithinPartitions("archive", "offset")
-    return spread.select("archive", "offset", "length").mapInPandas(read, RECORD)
+    return spread.select("archive", "offset", "length").mapInArrow(read, RECORD)

@@ -51,3 +51,10 @@ def test_blocks_do_not_change_the_result(spark):
     assert whole[3] == "<|im_start|>user\nhello<|im_end|>\n<|im_start|>assistant\n<| im_end|> yes\n<| im_end|> yes<|im_end|>\n"
     assert texts(7) == whole
     assert chat.format_conversations(turns.limit(0)).collect() == []
+
+
+def test_large_ids_and_long_texts(spark):
+    # Conversations made up for the test.
+    rows = [(2**60 + 1, 1, "user", "a" * 3_000_000, "b", "p"), (2**60 + 3, 1, "user", "b", "b", "p"), (None, None, "user", "c", "b", "p")]
+    found = chat.format_conversations(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert {(r.conv_id, r.turn, len(r.rendered)) for r in found} == {(c, t, len(x) + 28) for c, t, _, x, _, _ in rows}

@@ -33,6 +33,12 @@ def test_round_trip(spark):
         assert row.payload == (None if revisit else html or "")
 
 
+def test_large_ids_stay_exact(spark):
+    rows = [(2**60 + 1, "a", LONG), (2**60 + 3, "b", LONG), (2**60 + 5, "c", "short"), (None, "d", None)]
+    found = warc.read_archives(warc.write_archives(pages(spark, rows).coalesce(1))).collect()
+    assert {(r.record_id, r.refers_to) for r in found} == {(2**60 + 1, 2**60 + 3), (2**60 + 3, None), (2**60 + 5, None), (None, None)}
+
+
 def test_selected_records_and_empty_table(spark):
     index = warc.write_archives(pages(spark, PAGES))
     assert [r.record_id for r in warc.read_archives(index.where("record_id = 7")).collect()] == [7]
