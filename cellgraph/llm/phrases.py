@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ RANKED = 1 << 19
 SIDE = 11
 SLOTS = 67_108_859
 # Bytes of text, distinct words and phrases that a task holds at a time.
-PART, DISTINCT, HELD = 4 << 20, 1 << 20, 1 << 22
+PART, DISTINCT, HELD = 4 << 20, 1 << 19, 1 << 21
 
 
 def _word_runs(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[str, list[bytes]]]:
@@ -44,17 +44,19 @@ def _word_runs(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tupl
     """
     for batch in batches:
         texts = defaultdict(list)
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-            texts[lang].append(text)
-        for lang, some in texts.items():
-            data = BREAK.join(some).translate(FOLD).replace(BREAK, b" " + BREAK + b" ")
-            at, words = 0, []
-            while at < len(data):
-                end = data.find(b" ", at + PART)
-                end = len(data) if end < 0 else end
-                words = words[max(0, len(words) - overlap) :] + data[at:end].split()
-                at = end
-                yield lang, words
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            texts[lang].append(text.as_buffer())
+        for lang, own in texts.items():
+            parts = np.cumsum([text.size for text in own]) // PART
+            for _, some in groupby(zip(parts.tolist(), own), key=lambda text: text[0]):
+                data = BREAK.join(text for _, text in some).translate(FOLD).replace(BREAK, b" " + BREAK + b" ")
+                at, words = 0, []
+                while at < len(data):
+                    end = data.find(b" ", at + PART)
+                    end = len(data) if end < 0 else end
+                    words = words[max(0, len(words) - overlap) :] + data[at:end].split()
+                    at = end
+                    yield lang, words
 
 
 def _texts(found: Counter) -> pa.RecordBatch:
@@ -124,7 +126,7 @@ def tally(left: np.ndarray, right: np.ndarray, ranked: int = RANKED) -> tuple[np
         row, column = divmod(int(number), across)
         found.append((((row << SIDE) + (cell >> SIDE)), ((column << SIDE) + (cell & ((1 << SIDE) - 1))), cells[cell]))
         sparse &= ~inside
-    pairs, counts = np.unique(left[sparse] * ranked + right[sparse], return_counts=True)
+    pairs, counts = np.unique(left[sparse].astype(np.int64) * ranked + right[sparse], return_counts=True)
     found.append((pairs // ranked, pairs % ranked, counts))
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
@@ -145,6 +147,10 @@ class Known:
         self.any_other = bool(self.other_words.any())
         self.pairs = self.top_pairs = None
 
+    def __getstate__(self) -> dict:
+        # Tasks that count have no use for the words in their order.
+        return self.__dict__ | {"words": None}
+
     def add_pairs(self, pairs: DataFrame) -> None:
         """``pairs`` are the frequent pairs of ranked words, by their number ``pair``."""
         self.pairs = _bit_map(pairs.select(_slots(F.col("pair")).alias("slot")))
@@ -155,7 +161,7 @@ class Known:
 
     def codes(self, lang: str, words: list[bytes]) -> np.ndarray:
         """The rank of every word, -1 for a rare word or a break, and -2 for one that may be frequent without a rank."""
-        found = np.fromiter(map(self.ranks.get(lang, {}).get, words, repeat(-1)), np.int64, len(words))
+        found = np.fromiter(map(self.ranks.get(lang, {}).get, words, repeat(-1)), np.int32, len(words))
         if self.any_other:
             start = lang.encode() + b"\n"
             unknown = [i for i in np.flatnonzero(found == -1) if words[i] != BREAK]
@@ -196,17 +202,17 @@ def _count_phrases(docs: DataFrame, known: Known, size: int) -> DataFrame:
         left, right, single, spelled, held = [], [], [], Counter(), 0
         for lang, words in _word_runs(batches, size - 1):
             codes = known.codes(lang, words)
-            parts = np.stack([codes[i : len(codes) - size + 1 + i] for i in range(size)]) if len(codes) >= size else np.empty((size, 0), np.int64)
+            parts = np.stack([codes[i : len(codes) - size + 1 + i] for i in range(size)]) if len(codes) >= size else np.empty((size, 0), np.int32)
             for at in np.flatnonzero((parts != -1).all(axis=0) & (parts == -2).any(axis=0)):
                 spelled[lang, b" ".join(words[at : at + size])] += 1
             parts = parts[:, (parts >= 0).all(axis=0)]
             if size == 3:
-                first, second = parts[0] * ranked + parts[1], parts[1] * ranked + parts[2]
+                first, second = (parts[i].astype(np.int64) * ranked + parts[i + 1] for i in range(2))
                 frequent = _marked(known.pairs, first) & _marked(known.pairs, second)
                 first, last = first[frequent], parts[2][frequent]
                 rank = known.pair_ranks(first)
                 single.append((first * ranked + last)[rank < 0])
-                parts = np.stack((rank, last))[:, rank >= 0]
+                parts = np.stack((rank.astype(np.int32), last))[:, rank >= 0]
             left.append(parts[0])
             right.append(parts[1])
             held += parts.shape[1] + (len(single[-1]) if single else 0)
