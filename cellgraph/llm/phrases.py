@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellgraph.session import Workspace
@@ -33,8 +33,8 @@ RANKED = 1 << 19
 # Words on each side of a tile, as a power of two.  A tile is dense if a sixteenth of its cells could be filled.
 SIDE = 11
 SLOTS = 67_108_859
-# Bytes of text, distinct words and phrases that a task holds at a time.
-PART, DISTINCT, HELD = 4 << 20, 1 << 19, 1 << 21
+# Bytes of text, distinct words and phrases that a task holds at a time, and rows that it sends at a time.
+PART, DISTINCT, HELD, SENT = 4 << 20, 1 << 19, 1 << 21, 1 << 16
 
 
 def _word_runs(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[str, list[bytes]]]:
@@ -59,16 +59,22 @@ def _word_runs(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tupl
                     yield lang, words
 
 
-def _texts(found: Counter) -> pa.RecordBatch:
-    langs, texts = zip(*found) if found else ((), ())
-    return pa.record_batch([pa.array(langs, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())], names=["lang", "phrase", "f"])
+def _texts(lang: str, found: Counter) -> list[pa.Array]:
+    """Columns with the language, the text and the count of phrases."""
+    return [pa.array([lang]).take(pa.array(np.zeros(len(found), np.int8))), pa.array(found, pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())]
+
+
+def _slices(columns: list[pa.Array], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are small for the receiver."""
+    whole = pa.record_batch(columns, names=names)
+    yield from (whole.slice(at, SENT) for at in range(0, whole.num_rows, SENT))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``(lang, phrase, f)``: how often every word occurs in each language."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Counter] = defaultdict(Counter)
+        found = defaultdict(Counter)
         for lang, words in _word_runs(batches, 0):
             found[lang].update(words)
             if sum(map(len, found.values())) > DISTINCT:
@@ -78,13 +84,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def given(found: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for lang, words in found.items():
             del words[BREAK]
-            yield _texts(Counter({(lang, word): n for word, n in words.items()}))
+            yield from _slices(_texts(lang, words), ["lang", "phrase", "f"])
         found.clear()
 
     return docs.mapInArrow(rows, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
-def _most_frequent(counted: DataFrame, most: int) -> tuple[Column, int]:
+def _most_frequent(counted: DataFrame, most: int) -> Column:
     """A condition that holds for up to ``most`` rows, all of them more frequent than the others."""
     size = F.floor(F.log2("f") * 64)
     rows, least = 0, 1 << 12
@@ -186,25 +192,17 @@ def _count_phrases(docs: DataFrame, known: Known, size: int) -> DataFrame:
     shared, ranked = docs.sparkSession.sparkContext.broadcast(known), known.ranked
     names = ["number", "lang", "phrase", "f"]
 
-    def numbered(left: list[np.ndarray], right: list[np.ndarray], pairs: np.ndarray | None) -> pa.RecordBatch:
-        first, last, counts = tally(np.concatenate(left), np.concatenate(right), ranked)
-        return numbers((first if pairs is None else pairs[first]) * ranked + last, counts)
-
-    def numbers(found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(found), pa.nulls(len(found), pa.string()), pa.nulls(len(found), pa.string()), pa.array(counts)], names=names)
-
-    def texts(found: Counter) -> pa.RecordBatch:
-        batch = _texts(found)
-        return pa.record_batch([pa.nulls(len(found), pa.int64()), *batch.columns], names=names)
+    def numbers(found: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return _slices([pa.array(found), pa.nulls(len(found), pa.string()), pa.nulls(len(found), pa.string()), pa.array(counts)], names)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        left, right, single, spelled, held = [], [], [], Counter(), 0
+        left, right, single, spelled, held = [], [], [], defaultdict(Counter), 0
         for lang, words in _word_runs(batches, size - 1):
             codes = known.codes(lang, words)
             parts = np.stack([codes[i : len(codes) - size + 1 + i] for i in range(size)]) if len(codes) >= size else np.empty((size, 0), np.int32)
             for at in np.flatnonzero((parts != -1).all(axis=0) & (parts == -2).any(axis=0)):
-                spelled[lang, b" ".join(words[at : at + size])] += 1
+                spelled[lang][b" ".join(words[at : at + size])] += 1
             parts = parts[:, (parts >= 0).all(axis=0)]
             if size == 3:
                 first, second = (parts[i].astype(np.int64) * ranked + parts[i + 1] for i in range(2))
@@ -216,17 +214,19 @@ def _count_phrases(docs: DataFrame, known: Known, size: int) -> DataFrame:
             left.append(parts[0])
             right.append(parts[1])
             held += parts.shape[1] + (len(single[-1]) if single else 0)
-            if held > HELD or len(spelled) > DISTINCT:
+            if held > HELD or sum(map(len, spelled.values())) > DISTINCT:
                 yield from given(left, right, single, spelled, known)
-                left, right, single, spelled, held = [], [], [], Counter(), 0
+                left, right, single, spelled, held = [], [], [], defaultdict(Counter), 0
         if left:
             yield from given(left, right, single, spelled, known)
 
     def given(left, right, single, spelled, known) -> Iterator[pa.RecordBatch]:
-        yield numbered(left, right, known.top_pairs if size == 3 else None)
+        first, last, counts = tally(np.concatenate(left), np.concatenate(right), ranked)
+        yield from numbers((known.top_pairs[first] if size == 3 else first) * ranked + last, counts)
         if single:
-            yield numbers(*np.unique(np.concatenate(single), return_counts=True))
-        yield texts(spelled)
+            yield from numbers(*np.unique(np.concatenate(single), return_counts=True))
+        for lang, found in spelled.items():
+            yield from _slices([pa.nulls(len(found), pa.int64()), *_texts(lang, found)], names)
 
     found = docs.mapInArrow(rows, "number long, lang string, phrase string, f long")
     return found.groupBy("number", "lang", "phrase").agg(F.sum("f").alias("f"))
@@ -244,8 +244,8 @@ def _spelled(found: DataFrame, known: Known, size: int) -> DataFrame:
             phrase = pc.binary_join_element_wise(*(words.take(r) for r in ranks), " ")
             yield pa.record_batch([langs.take(ranks[0]), phrase, batch.column("f")], names=["lang", "phrase", "f"])
 
-    ranked = found.where("number is not null").select("number", "f").mapInArrow(rows, "lang string, phrase string, f long")
-    return ranked.unionByName(found.where("number is null").drop("number"))
+    numbered = found.where("number is not null").select("number", "f").mapInArrow(rows, "lang string, phrase string, f long")
+    return numbered.unionByName(found.where("number is null").drop("number"))
 
 
 def association(a: Column, left: Column, right: Column) -> Column:
@@ -263,9 +263,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     holds it and occurs at least ``covered`` percent as often.
 
     Words are lower-cased for A to Z and end at spaces and tabs; phrases don't pass
-    ``.,;:!?`` or a line end.  ``ranked`` changes the work, not the result.  Null texts are empty, a null language is ``und``, repeated
+    ``.,;:!?`` or a line end.  Null texts are empty, a null language is ``und``, repeated
     rows count as often as they occur, and very long texts are read in parts.  Other
-    columns are ignored.  An empty table gives an empty result.
+    columns are ignored.  An empty table gives an empty result.  ``ranked`` changes the
+    work, not the result.
     """
     work = Workspace(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -292,4 +293,18 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         .agg(F.min(F.struct("score", "cut", "l", "r")).alias("weakest"))
     )
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    return scored.join(totals, "lang").select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
+    return work.keep(scored.join(totals, "lang").select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"), "scored")
+
+
+def best_phrases(found: DataFrame, most: int) -> DataFrame:
+    """The ``most`` phrases of each language with the highest scores, with their ``rank`` from 1.
+
+    Equal scores are ordered by falling ``a``, then by phrase.  Phrases are first counted by
+    ranges of scores, so that only those near the top are sorted.
+    """
+    found = found.withColumn("range", F.floor(F.log2(F.col("score") + 1) * 64))
+    higher = Window.partitionBy("lang").orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = found.groupBy("lang", "range").count().withColumn("higher", F.coalesce(F.sum("count").over(higher), F.lit(0)))
+    near = found.join(ranges.where(F.col("higher") < most).select("lang", "range"), ["lang", "range"])
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return near.drop("range").withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= most)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgraph.llm import bpe, chat, clustering, decontaminate, language, phrases, quality, sharding, simhash, token_counts, toxicity, vector_search, warc
@@ -135,6 +135,5 @@ def vector_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def top_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language whose words occur together most exclusively."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     found = phrases.collocations(read_table(spark, root, "documents"), least=10, covered=50)
-    return found.withColumn("rank", F.row_number().over(order).cast("bigint")).where("rank <= 2000").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return phrases.best_phrases(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -66,3 +66,12 @@ def test_long_runs_are_read_in_parts(spark, workdir):
     got = {r.phrase: (r.a, r.l, r.r, r.n, r.score) for r in queries.top_phrases(spark, workdir).collect()}
     assert got == plain_collocations([text], 10, 50)
     assert phrases.collocations(documents(spark, [])).collect() == []
+
+
+def test_best_phrases(spark):
+    random.seed(7)
+    rows = [(lang, f"p{i}", random.randint(10, 15), random.choice([0, 5, 999_990, 10**6])) for lang in ("en", "de") for i in range(300)]
+    found = phrases.best_phrases(spark.createDataFrame(rows, "lang string, phrase string, a long, score long"), 40).collect()
+    for lang in ("en", "de"):
+        want = sorted((-score, -a, phrase) for own, phrase, a, score in rows if own == lang)[:40]
+        assert [(-r.score, -r.a, r.phrase) for r in sorted(found, key=lambda r: r["rank"]) if r.lang == lang] == want
