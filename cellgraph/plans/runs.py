@@ -1,21 +1,21 @@
-"""Resumable metric runs over a folder of position files.
-
-A run lists the position files in name order (optionally only the first
-``n``), skips the snapshots its manifest records as done for the same metric
-and parameters, parses and validates the rest once (invalid lines go to the
-quarantine), computes the metric for all pending snapshots together, writes
-vertex and edge outputs, and only then records completion.  A run stopped at
-any point leaves no snapshot marked done without both outputs, and rerunning
-it computes only what is missing.  Betweenness is resumable per split: split
-results are stored and recorded as they finish, and merged once all splits
-of a snapshot are recorded.
+"""Resumable metric runs over position files.
+
+A run lists the position files in name order (optionally only the first ``n``)
+and leaves out the results that its store has as done with the same parameters.  The lines of
+all other files are validated once, for all metrics: invalid ones go to the
+quarantine, the rest become edges.
+
+Snapshots are then scored in groups of bounded size, and every group is stored and
+recorded before the next one begins.  Betweenness is computed for each split of
+a snapshot's edges on its own, in such groups too, and averaged once all splits are stored.
+So a run that was stopped at any point loses one group at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +24,15 @@ from cellgraph.operators import graph as G
 from cellgraph.operators.betweenness import k_betweenness
 from cellgraph.operators.components import connected_components
 from cellgraph.operators.eigenvector import eigenvector_report
-from cellgraph.operators.iterate import is_empty, settle
+from cellgraph.operators.iterate import union_all
 from cellgraph.operators.pagerank import pagerank
+from cellgraph.operators.stats import score_stats
 from cellgraph.operators.triangles import triangle_count
-from cellgraph.plans.store import ResultStore, params_text
-from cellgraph.session import scratch_folder
+from cellgraph.plans.results import place_summary, read_summary_csv, write_summary_csv
+from cellgraph.plans.store import BEGUN, ResultStore, Unit, params_text
+from cellgraph.session import Workspace, scratch_folder
+from cellgraph.sources import folders, tables
 from cellgraph.sources import positions as P
-from cellgraph.sources import tables
 
 PAGERANK = "pageRank"
 EIGEN = "eigen"
@@ -38,8 +40,10 @@ BETWEENNESS = "betweenness"
 TRIANGLES = "triangleCounting"
 COMPONENTS = "connectedComponents"
 ALL_METRICS = [PAGERANK, EIGEN, BETWEENNESS, TRIANGLES, COMPONENTS]
+CENTRALITIES = [EIGEN, PAGERANK, BETWEENNESS]
 
-REPORT_SCHEMA = "n_vertices bigint, iterations int, converged boolean, eigenvalue double, snapshot string"
+# Edges that are scored together before their results are stored.
+GROUP_EDGES = 2_000_000_000
 
 
 @dataclass
@@ -50,6 +54,7 @@ class RunSettings:
     seed: int = DEFAULT_SEED
     eigen_tol: float = 1e-6
     eigen_max_iter: int = 100
+    group_edges: int = GROUP_EDGES
 
     def params(self, metric: str) -> str:
         if metric == PAGERANK:
@@ -61,82 +66,52 @@ class RunSettings:
         return params_text()
 
 
-def pending(store: ResultStore, lines: DataFrame, metric: str, params: str, limit: int | None) -> DataFrame:
-    """Snapshots of the first ``limit`` files (all when None) not yet recorded done."""
-    listed = P.first_snapshots(lines.select("file_name"), limit).select("snapshot")
-    return settle(listed.join(store.done_snapshots(metric, params), "snapshot", "left_anti"))
-
-
-def _positions_of(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
-    return lines.join(snapshots.withColumnRenamed("snapshot", "file_name"), "file_name", "left_semi")
-
+def _groups(units: list[Unit], size: Callable[[Unit], float], most: float) -> Iterator[list[Unit]]:
+    """The units in their order, in groups of up to ``most`` in size; a larger unit is a group of its own."""
+    group, held = [], 0.0
+    for unit in units:
+        if group and held + size(unit) > most:
+            yield group
+            group, held = [], 0.0
+        group.append(unit)
+        held += size(unit)
+    if group:
+        yield group
 
-def ingest(store: ResultStore, lines: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Quarantines the invalid lines of ``snapshots`` and returns their edges (cached)."""
-    chosen = _positions_of(lines, snapshots)
-    store.write_quarantine(P.position_errors(chosen))
-    edges = G.position_edges(P.parse_positions(chosen).select("snapshot", "id", "vertex", "lagged_vertex"))
-    return edges.persist(StorageLevel.MEMORY_AND_DISK)
 
+def _edges_of(edges: DataFrame, units: list[Unit]) -> DataFrame:
+    return edges.where(F.col("snapshot").isin([snapshot for snapshot, _ in units]))
 
-def _finish(store: ResultStore, metric: str, params: str, snapshots: DataFrame, scores: DataFrame,
-            edges_out: DataFrame, attr: str, value: str = "score") -> None:
-    scores = settle(scores)
-    store.write_vertex_text(metric, params, scores, value)
-    store.write_edge_text(metric, params, edges_out, attr)
-    store.record(metric, params, snapshots)
 
-
-def _run_single(store: ResultStore, lines: DataFrame, metric: str, settings: RunSettings,
-                limit: int | None, edges: DataFrame | None = None, again: bool = False) -> None:
-    params = settings.params(metric)
-    if again:
-        todo = settle(P.first_snapshots(lines.select("file_name"), limit).select("snapshot"))
-    else:
-        todo = pending(store, lines, metric, params, limit)
-    if is_empty(todo):
-        return
-    if edges is None:
-        edges = ingest(store, lines, todo)
-    else:
-        edges = edges.join(todo, "snapshot", "left_semi")
+def _score(store: ResultStore, metric: str, settings: RunSettings, units: list[Unit], edges: DataFrame) -> None:
+    """Computes and stores one metric for a group of snapshots."""
+    edges, attr, value = _edges_of(edges, units), "edge_id", "score"
+    out = edges
     if metric == PAGERANK:
-        scores = pagerank(edges, tol=settings.tol)
-        _finish(store, metric, params, todo, scores, G.transition_weights(edges), "weight")
+        scores, out, attr = pagerank(edges, tol=settings.tol), G.transition_weights(edges), "weight"
     elif metric == EIGEN:
         scores, report = eigenvector_report(edges, tol=settings.eigen_tol, max_iter=settings.eigen_max_iter)
-        store.write_report(metric, params, report)
-        _finish(store, metric, params, todo, scores, edges, "edge_id")
+        store.add_report(report)
+    elif metric == BETWEENNESS:
+        splits = store.split_scores(metric, [(snapshot, j) for snapshot, _ in units for j in range(settings.n_splits)])
+        merged = splits.groupBy("snapshot", "vertex").agg((F.sum("score") / F.count(F.lit(1))).alias("score"))
+        every = G.graph_vertices(edges).join(merged, ["snapshot", "vertex"], "full")
+        scores = every.select("snapshot", "vertex", F.coalesce("score", F.lit(0.0)).alias("score"))
     elif metric == TRIANGLES:
-        _finish(store, metric, params, todo, triangle_count(edges), edges, "edge_id", "triangles")
+        scores, value = triangle_count(edges), "triangles"
     elif metric == COMPONENTS:
-        _finish(store, metric, params, todo, connected_components(edges), edges, "edge_id", "component")
-    elif metric == BETWEENNESS:
-        _run_betweenness(store, todo, edges, settings)
+        scores, value = connected_components(edges), "component"
     else:
         raise ValueError(f"unknown metric {metric}")
+    store.write(metric, settings.params(metric), units, scores, value, out, attr)
 
 
-def _run_betweenness(store: ResultStore, todo: DataFrame, edges: DataFrame, settings: RunSettings) -> None:
-    params = settings.params(BETWEENNESS)
-    split_edges = G.with_splits(edges, settings.n_splits, settings.seed)
-    every_split = todo.select("snapshot", F.explode(F.sequence(F.lit(0), F.lit(settings.n_splits - 1))).alias("split"))
-    open_splits = settle(every_split.join(store.done_splits(BETWEENNESS, params), ["snapshot", "split"], "left_anti"))
-    if not is_empty(open_splits):
-        work = split_edges.join(open_splits, ["snapshot", "split"], "left_semi")
-        scores = settle(k_betweenness(work, k=settings.k, keys=G.SNAPSHOT_SPLIT, directed=False))
-        store.write_split_parts(BETWEENNESS, params, scores, work)
-        store.record(BETWEENNESS, params, open_splits)
-    parts = store.read_split_parts(
-        BETWEENNESS, params, "vertex bigint, score double, snapshot string, split int"
-    ).join(todo, "snapshot", "left_semi")
-    merged = parts.groupBy("snapshot", "vertex").agg(
-        F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("n_splits")
-    ).withColumn("score", F.col("score_sum") / F.col("n_splits"))
-    full = G.graph_vertices(edges).join(merged, ["snapshot", "vertex"], "full").select(
-        "snapshot", "vertex", F.coalesce("score", F.lit(0.0)).alias("score")
-    )
-    _finish(store, BETWEENNESS, params, todo, full, edges, "edge_id")
+def _score_splits(store: ResultStore, settings: RunSettings, units: list[Unit], edges: DataFrame) -> None:
+    """Computes and stores betweenness for a group of splits."""
+    chosen = F.broadcast(edges.sparkSession.createDataFrame(units, "snapshot string, split int"))
+    own = G.with_splits(_edges_of(edges, units), settings.n_splits, settings.seed).join(chosen, ["snapshot", "split"], "left_semi")
+    scores = k_betweenness(own, k=settings.k, keys=G.SNAPSHOT_SPLIT, directed=False)
+    store.write(BETWEENNESS, settings.params(BETWEENNESS), units, scores, "score", own, "edge_id")
 
 
 def run_metrics(
@@ -147,74 +122,104 @@ def run_metrics(
     settings: RunSettings | None = None,
     limit: int | None = None,
 ) -> ResultStore:
-    """Computes and stores ``metrics`` for every unfinished position file.
+    """Computes and stores ``metrics`` for every position file that is not done yet.
 
-    Lines of all snapshots pending for any metric are parsed once and shared.
+    ``lines`` has ``file_name, line_no, line``; ``limit`` takes only the first files in name order.
     """
-    settings = settings or RunSettings()
-    store = ResultStore(spark, store_root).ensure()
-    if len(metrics) == 1:
-        _run_single(store, lines, metrics[0], settings, limit)
+    settings, store = settings or RunSettings(), ResultStore(spark, store_root)
+    names = sorted(row.file_name for row in lines.select("file_name").distinct().collect())[:limit]
+    done = {metric: store.done(metric, settings.params(metric)) for metric in metrics}
+    todo = {metric: [(name, None) for name in names if (name, None) not in done[metric]] for metric in metrics}
+    unfinished = sorted({name for units in todo.values() for name, _ in units})
+    if not unfinished:
         return store
-    todo_any = None
-    for m in metrics:
-        t = pending(store, lines, m, settings.params(m), limit)
-        todo_any = t if todo_any is None else todo_any.unionByName(t)
-    todo_any = settle(todo_any.distinct())
-    if not is_empty(todo_any):
-        shared = ingest(store, lines, todo_any)
-        for m in metrics:
-            _run_single(store, lines, m, settings, limit, edges=shared)
-        shared.unpersist()
+
+    work = Workspace(spark, "run")
+    checked = work.keep(P.checked_lines(lines.where(F.col("file_name").isin(unfinished))), "checked")
+    store.add_quarantine(unfinished, checked.where("reason IS NOT NULL").select("snapshot", "line_no", "reason", "field", "line"))
+    edges = G.position_edges(checked.where("reason IS NULL"))
+    held = dict(edges.groupBy("snapshot").count().collect())
+    for metric in metrics:
+        if metric == BETWEENNESS:
+            splits = [(name, j) for name, _ in todo[metric] for j in range(settings.n_splits) if (name, j) not in done[metric]]
+            for group in _groups(splits, lambda unit: held.get(unit[0], 0) / settings.n_splits, settings.group_edges):
+                _score_splits(store, settings, group, edges)
+        for group in _groups(todo[metric], lambda unit: held.get(unit[0], 0), settings.group_edges):
+            _score(store, metric, settings, group, edges)
+    work.drop("checked")
     return store
 
 
 def rescore(spark: SparkSession, lines: DataFrame, store_root: str, metric: str, settings: RunSettings) -> None:
     """Computes a metric for every position file in ``lines`` and replaces what the store has of it."""
-    _run_single(ResultStore(spark, store_root).ensure(), lines, metric, settings, None, again=True)
+    names = [(row.file_name, None) for row in lines.select("file_name").distinct().collect()]
+    if names:
+        ResultStore(spark, store_root).record(metric, settings.params(metric), names, BEGUN)
+        run_metrics(spark, lines, store_root, [metric], settings)
 
 
 def stored_scores(store: ResultStore, metric: str, settings: RunSettings | None = None) -> DataFrame:
-    settings = settings or RunSettings()
-    return store.read_vertex_text(metric, settings.params(metric))
+    """``snapshot, vertex, score`` of every result that is done with these settings."""
+    return store.scores(metric, (settings or RunSettings()).params(metric)).drop("computed")
+
+
+def _long_table(store: ResultStore, metrics: list[str], settings: RunSettings) -> DataFrame:
+    """``metric, snapshot, vertex, score, computed`` of all results."""
+    return union_all([store.scores(m, settings.params(m)).select(F.lit(m).alias("metric"), "*") for m in metrics])
+
+
+def _single(spark: SparkSession, root: str, store_root: str | None, limit: int | None, metric: str, **settings) -> DataFrame:
+    store_root, chosen = store_root or scratch_folder(spark, f"{metric}-run"), RunSettings(**settings)
+    store = run_metrics(spark, tables.position_lines(spark, root), store_root, [metric], chosen, limit)
+    return stored_scores(store, metric, chosen)
 
 
-def _fresh_store(spark: SparkSession, purpose: str) -> str:
-    return scratch_folder(spark, purpose)
+def pagerank_run(spark: SparkSession, root: str, store_root: str | None = None, limit: int | None = None, tol: float = 1e-4) -> DataFrame:
+    """Stores PageRank for every position file not yet done; returns all stored scores."""
+    return _single(spark, root, store_root, limit, PAGERANK, tol=tol)
 
 
-def _single_run_job(metric: str, value: str = "score", cast: str | None = None):
-    def job(spark: SparkSession, root: str, store_root: str | None = None, limit: int | None = None) -> DataFrame:
-        store_root = store_root or _fresh_store(spark, f"{metric}-run")
-        store = run_metrics(spark, tables.position_lines(spark, root), store_root, [metric], limit=limit)
-        out = stored_scores(store, metric)
-        col = F.col("score") if cast is None else F.col("score").cast(cast)
-        return out.select("snapshot", "vertex", col.alias(value))
+def eigenvector_run(spark: SparkSession, root: str, store_root: str | None = None, limit: int | None = None) -> DataFrame:
+    """Stores eigenvector centrality and its convergence report for every position file not yet done."""
+    return _single(spark, root, store_root, limit, EIGEN)
 
-    return job
 
+def betweenness_run(spark: SparkSession, root: str, store_root: str | None = None, limit: int | None = None, k: int = 3) -> DataFrame:
+    """Stores betweenness within ``k`` hops, averaged over edge splits, for every position file not yet done."""
+    return _single(spark, root, store_root, limit, BETWEENNESS, k=k)
 
-pagerank_run = _single_run_job(PAGERANK)
-pagerank_run.__doc__ = "Stores PageRank for every pending position file; returns all stored scores."
-eigenvector_run = _single_run_job(EIGEN)
-eigenvector_run.__doc__ = "Stores eigenvector centrality and its convergence report per pending file."
-betweenness_run = _single_run_job(BETWEENNESS)
-betweenness_run.__doc__ = "Stores split-averaged three-hop betweenness, resumable per split."
-triangle_count_run = _single_run_job(TRIANGLES, "triangles", "bigint")
-triangle_count_run.__doc__ = "Stores triangle counts per place for every pending position file."
-connected_components_run = _single_run_job(COMPONENTS, "component", "bigint")
-connected_components_run.__doc__ = "Stores component labels for every pending position file."
 
+def triangle_count_run(spark: SparkSession, root: str, store_root: str | None = None, limit: int | None = None) -> DataFrame:
+    """Stores triangle counts per place for every position file not yet done."""
+    return _single(spark, root, store_root, limit, TRIANGLES).select("snapshot", "vertex", F.col("score").cast("bigint").alias("triangles"))
 
-def metrics_run(spark: SparkSession, root: str, store_root: str | None = None, limit: int | None = None) -> DataFrame:
+
+def connected_components_run(spark: SparkSession, root: str, store_root: str | None = None, limit: int | None = None) -> DataFrame:
+    """Stores component labels for every position file not yet done."""
+    return _single(spark, root, store_root, limit, COMPONENTS).select("snapshot", "vertex", F.col("score").cast("bigint").alias("component"))
+
+
+def metrics_run(
+    spark: SparkSession, root: str, store_root: str | None = None, limit: int | None = None, k: int = 3, tol: float = 1e-4
+) -> DataFrame:
     """Runs all five metrics in one job; returns ``metric, snapshot, vertex, score``."""
-    store_root = store_root or _fresh_store(spark, "metrics-run")
-    store = run_metrics(spark, tables.position_lines(spark, root), store_root, ALL_METRICS, limit=limit)
-    frames = [stored_scores(store, m).select(F.lit(m).alias("metric"), "snapshot", "vertex", "score") for m in ALL_METRICS]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    store_root, settings = store_root or scratch_folder(spark, "metrics-run"), RunSettings(k=k, tol=tol)
+    store = run_metrics(spark, tables.position_lines(spark, root), store_root, ALL_METRICS, settings, limit)
+    return _long_table(store, ALL_METRICS, settings).drop("computed")
+
+
+def resume_store(spark: SparkSession, lines: DataFrame, store_root: str, settings: RunSettings | None = None) -> DataFrame:
+    """Completes a store that earlier runs left half done, also one without a manifest.
+
+    Results and betweenness splits with both folders complete are kept as they are.
+    All others are computed for the position files in ``lines``; broken folders are moved aside.
+    Returns ``metric, snapshot, vertex, score, computed``, where ``computed`` is false for results that were kept.
+    """
+    settings, store = settings or RunSettings(), ResultStore(spark, store_root)
+    for metric in ALL_METRICS:
+        store.take_over(metric, settings.params(metric))
+    run_metrics(spark, lines, store_root, ALL_METRICS, settings)
+    return _long_table(store, ALL_METRICS, settings)
 
 
 def ingest_position_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -222,7 +227,7 @@ def ingest_position_files(spark: SparkSession, root: str, out: str | None = None
 
     Each rerun replaces both tables.  Returns the written table's keys and ids.
     """
-    out = out or _fresh_store(spark, "positions")
+    out = out or scratch_folder(spark, "positions")
     lines = tables.position_lines(spark, root)
     P.parse_positions(lines).write.mode("overwrite").partitionBy("snapshot").parquet(f"{out}/positions")
     P.position_errors(lines).write.mode("overwrite").partitionBy("snapshot").parquet(f"{out}/quarantine")
@@ -230,18 +235,26 @@ def ingest_position_files(spark: SparkSession, root: str, out: str | None = None
     return written.select("snapshot", "line_no", "id", "taxi_id", "vertex", "lagged_vertex")
 
 
-def centrality_summary_from_positions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Scores every snapshot by three centralities, stores them, and writes the place summary CSV."""
-    from cellgraph.operators.stats import score_stats
-    from cellgraph.plans.results import place_summary, read_summary_csv, write_summary_csv
-
-    out = out or _fresh_store(spark, "summary")
-    metrics = [EIGEN, PAGERANK, BETWEENNESS]
-    store = run_metrics(spark, tables.position_lines(spark, root), f"{out}/store", metrics)
-    history = None
-    for m in metrics:
-        part = stored_scores(store, m).select(F.lit(m).alias("metric"), "snapshot", "vertex", "score")
-        history = part if history is None else history.unionByName(part)
-    summary = place_summary(score_stats(history))
-    write_summary_csv(summary, f"{out}/summary.csv")
+def summarise_run(spark: SparkSession, lines: DataFrame, out: str, settings: RunSettings | None = None, limit: int | None = None) -> DataFrame:
+    """Scores every snapshot by three centralities and summarises each place over time.
+
+    Results are stored under ``<out>/store``, and the places as CSV under ``<out>/summary.csv``.
+    The summary is built from the stored files alone.
+    """
+    settings = settings or RunSettings()
+    store = run_metrics(spark, lines, f"{out}/store", CENTRALITIES, settings, limit)
+    write_summary_csv(place_summary(score_stats(_long_table(store, CENTRALITIES, settings))), f"{out}/summary.csv")
     return read_summary_csv(spark, f"{out}/summary.csv")
+
+
+def centrality_summary_from_positions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The place summary of all position lines of a folder of tables."""
+    return summarise_run(spark, tables.position_lines(spark, root), out or scratch_folder(spark, "summary"))
+
+
+def folder_run(spark: SparkSession, positions: str, out: str, k: int = 3, tol: float = 1e-4, limit: int | None = None) -> DataFrame:
+    """The place summary of a folder of position files, or of its first ``limit`` files in name order.
+
+    A rerun with the same ``out`` computes only what is missing, or all anew for another ``k`` or ``tol``.
+    """
+    return summarise_run(spark, folders.numbered_lines(spark, positions), out, RunSettings(k=k, tol=tol), limit)

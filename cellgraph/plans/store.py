@@ -2,49 +2,45 @@
 
 Layout under the store folder::
 
-    results/<metric>/<params>/vertices/snapshot=<s>/      (vertex,score) text
-    results/<metric>/<params>/edges/snapshot=<s>/         Edge(src,dst,attr) text
-    results/<metric>/<params>/report/snapshot=<s>/        per-graph report (Parquet), where a metric has one
-    tmp/<metric>/<params>/vertices/snapshot=<s>/split=<j>/ split partials (Parquet)
-    tmp/<metric>/<params>/edges/snapshot=<s>/split=<j>/    split edges (Parquet)
-    quarantine/snapshot=<s>/                               invalid position lines (Parquet)
-    manifest/                                              completion records (Parquet, append only)
-
-Every write of a run replaces only the snapshot (or split) partitions it
-holds (dynamic partition overwrite), so a rerun of a stopped run rewrites a
-half-written snapshot instead of duplicating it.  A snapshot or split counts
-as done only once its manifest row exists, and that row is appended after
-all of its outputs are written; the parameters are part of both the paths
-and the manifest key, so a run with other parameters never reuses stale
-results.  All snapshots of a run are written by one job per output, not one
-job per snapshot.
+    results/<metric>/<snapshot>_v/part-00000   (vertex,score) text
+    results/<metric>/<snapshot>_e/part-00000   Edge(src,dst,attr) text
+    tmp/<snapshot>_v_<j>/, tmp/<snapshot>_e_<j>/  the same for split j of a snapshot
+    reports/, quarantine/                      reports of graphs and invalid position lines (Parquet)
+    manifest/                                  what happened to each result (Parquet)
+    replaced/                                  results that a later run has replaced
+
+Large results have several part files.  A result counts as done only if the last
+thing that its manifest says is that both of its folders were written, with the same
+parameters.  So a run with another ``k`` or ``tol`` never takes over results, and a
+run that stopped between the two folders is repaired by the next one.  All tables
+here are only added to; the last entry counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellgraph.functions.text import edge_tuple, parse_vertex_tuple, vertex_tuple
+from cellgraph.sources import folders
+from cellgraph.sources.scores import directory_entries
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("metric", T.StringType()),
-        T.StructField("params", T.StringType()),
-        T.StructField("snapshot", T.StringType()),
-        T.StructField("split", T.IntegerType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-    ]
-)
+MANIFEST_SCHEMA = "metric string, params string, snapshot string, split int, state string, at bigint"
+REPORT_SCHEMA = "snapshot string, n_vertices bigint, iterations int, converged boolean, eigenvalue double"
+QUARANTINE_SCHEMA = "snapshot string, line_no bigint, reason string, field string, line string"
+# States of a result: being written, written by a run, or found complete in the store.
+BEGUN, DONE, FOUND = "begun", "done", "found"
+LINES_CHECKED = "position lines"
+
+Unit = tuple[str, int | None]
 
 
 def params_text(**params) -> str:
-    """A stable, path-safe text of run parameters, such as ``k=3,n=20,seed=12``."""
+    """A stable text of run parameters, such as ``k=3,n=20,seed=12``."""
     return ",".join(f"{k}={params[k]}" for k in sorted(params)) or "default"
 
 
@@ -58,112 +54,107 @@ def _read_or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: s
         return spark.createDataFrame([], schema)
 
 
+def folder_of(metric: str, snapshot: str, split: int | None, side: str) -> str:
+    """The folder of a result's vertices (side ``v``) or edges (``e``)."""
+    return f"results/{metric}/{snapshot}_{side}" if split is None else f"tmp/{snapshot}_{side}_{split}"
+
+
 class ResultStore:
-    """Paths, writers and readers of one result store folder."""
+    """Results of metric runs in one folder.  A unit is a snapshot, or a split of one."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # paths
-    def final_dir(self, metric: str, params: str, kind: str) -> str:
-        return f"{self.root}/results/{metric}/{params}/{kind}"
-
-    def split_dir(self, metric: str, params: str, kind: str) -> str:
-        return f"{self.root}/tmp/{metric}/{params}/{kind}"
-
-    @property
-    def manifest_dir(self) -> str:
-        return f"{self.root}/manifest"
-
-    @property
-    def quarantine_dir(self) -> str:
-        return f"{self.root}/quarantine"
-
-    # manifest
-    def ensure(self) -> "ResultStore":
-        """Creates the manifest if the store is new (an empty append)."""
-        self.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_dir)
-        return self
+    def _table(self, name: str, schema: str) -> DataFrame:
+        return _read_or_empty(self.spark, lambda: self.spark.read.schema(schema).parquet(f"{self.root}/{name}"), schema)
 
+    # What is done
     def manifest(self) -> DataFrame:
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_dir)
-
-    def done_snapshots(self, metric: str, params: str) -> DataFrame:
-        m = self.manifest()
-        return (
-            m.where((F.col("metric") == metric) & (F.col("params") == params) & F.col("split").isNull())
-            .select("snapshot")
-            .distinct()
+        return self._table("manifest", MANIFEST_SCHEMA)
+
+    def states(self) -> DataFrame:
+        """``metric, snapshot, split, params, state``: the last entry of the manifest for each result."""
+        last = F.max_by(F.struct("params", "state"), "at").alias("last")
+        return self.manifest().groupBy("metric", "snapshot", "split").agg(last).select("metric", "snapshot", "split", "last.*")
+
+    def done(self, metric: str, params: str) -> set[Unit]:
+        """Snapshots and splits that are done with these parameters."""
+        last = self.states().where((F.col("metric") == metric) & (F.col("params") == params) & F.col("state").isin(DONE, FOUND))
+        return {(row.snapshot, row.split) for row in last.select("snapshot", "split").collect()}
+
+    def record(self, metric: str, params: str, units: Sequence[Unit], state: str) -> None:
+        at = time.time_ns()
+        rows = [(metric, params, snapshot, split, state, at) for snapshot, split in units]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+
+    def take_over(self, metric: str, params: str) -> None:
+        """Records as found what the manifest does not know and both of whose folders are complete.
+
+        For stores of runs without a manifest.  The caller vouches for the parameters.
+        """
+        entries = directory_entries(folders.store_paths(self.spark, self.root)).where(F.col("metric") == metric)
+        marks = entries.where(F.col("rest").isin("part-00000", "_SUCCESS")).groupBy("snapshot", F.col("split_text").cast("int").alias("split"))
+        complete = {(row.snapshot, row.split) for row in marks.count().where("count = 4").collect()}
+        known = {(row.snapshot, row.split) for row in self.states().where(F.col("metric") == metric).collect()}
+        if complete - known:
+            self.record(metric, params, sorted(complete - known, key=str), FOUND)
+
+    # Writing
+    def write(self, metric: str, params: str, units: Sequence[Unit], scores: DataFrame, value: str, edges: DataFrame, attr: str) -> None:
+        """Stores the scores and edges of ``units`` and records them as done."""
+        self.record(metric, params, units, BEGUN)
+
+        def rows(df: DataFrame, side: str, text) -> DataFrame:
+            if "split" in df.columns:
+                folder = F.concat(F.lit("tmp/"), "snapshot", F.lit(f"_{side}_"), F.col("split").cast("string"))
+            else:
+                folder = F.concat(F.lit(f"results/{metric}/"), "snapshot", F.lit(f"_{side}"))
+            return df.select(folder.alias("folder"), text.alias("value"))
+
+        lines = rows(scores, "v", vertex_tuple(F.col("vertex"), F.col(value))).unionByName(
+            rows(edges, "e", edge_tuple(F.col("src"), F.col("dst"), F.col(attr)))
         )
-
-    def done_splits(self, metric: str, params: str) -> DataFrame:
-        m = self.manifest()
-        return (
-            m.where((F.col("metric") == metric) & (F.col("params") == params) & F.col("split").isNotNull())
-            .select("snapshot", "split")
-            .distinct()
-        )
-
-    def record(self, metric: str, params: str, done: DataFrame) -> None:
-        """Appends completion rows for ``done`` (``snapshot`` and optional ``split``)."""
-        split = F.col("split").cast("int") if "split" in done.columns else F.lit(None).cast("int")
-        rows = done.select(
-            F.lit(metric).alias("metric"),
-            F.lit(params).alias("params"),
-            "snapshot",
-            split.alias("split"),
-            F.lit(datetime.now()).cast("timestamp_ntz").alias("committed_at"),
-        )
-        rows.write.mode("append").parquet(self.manifest_dir)
-
-    # writers
-    @staticmethod
-    def _replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str) -> None:
-        # Rows of a partition meet in tasks of an even size, so the number of files follows the data, not the tasks.
-        together = df.hint("rebalance", *(F.col(c) for c in partition_by))
-        writer = together.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-        writer.format(fmt).save(path)
-
-    def write_vertex_text(self, metric: str, params: str, scores: DataFrame, value: str = "score") -> None:
-        lines = scores.select("snapshot", vertex_tuple(F.col("vertex"), F.col(value)).alias("value"))
-        self._replace_partitions(lines, self.final_dir(metric, params, "vertices"), ["snapshot"], "text")
-
-    def write_edge_text(self, metric: str, params: str, edges: DataFrame, attr: str) -> None:
-        lines = edges.select("snapshot", edge_tuple(F.col("src"), F.col("dst"), F.col(attr)).alias("value"))
-        self._replace_partitions(lines, self.final_dir(metric, params, "edges"), ["snapshot"], "text")
-
-    def write_report(self, metric: str, params: str, report: DataFrame) -> None:
-        self._replace_partitions(report, self.final_dir(metric, params, "report"), ["snapshot"], "parquet")
-
-    def write_split_parts(self, metric: str, params: str, scores: DataFrame, edges: DataFrame) -> None:
-        self._replace_partitions(scores, self.split_dir(metric, params, "vertices"), ["snapshot", "split"], "parquet")
-        self._replace_partitions(edges, self.split_dir(metric, params, "edges"), ["snapshot", "split"], "parquet")
-
-    def write_quarantine(self, errors: DataFrame) -> None:
-        self._replace_partitions(errors, self.quarantine_dir, ["snapshot"], "parquet")
-
-    # readers
-    def read_vertex_text(self, metric: str, params: str) -> DataFrame:
-        """Committed ``snapshot, vertex, score`` of a metric run."""
-        path = self.final_dir(metric, params, "vertices")
-        schema = "value string, snapshot string"
-        text = _read_or_empty(self.spark, lambda: self.spark.read.schema(schema).text(path), schema)
-        parsed = text.select("snapshot", parse_vertex_tuple(F.col("value")).alias("t")).select(
-            "snapshot", "t.vertex", "t.score"
-        )
-        return parsed.join(self.done_snapshots(metric, params), "snapshot", "left_semi")
-
-    def read_split_parts(self, metric: str, params: str, schema: str) -> DataFrame:
-        path = self.split_dir(metric, params, "vertices")
-        parts = _read_or_empty(self.spark, lambda: self.spark.read.schema(schema).parquet(path), schema)
-        return parts.join(self.done_splits(metric, params), ["snapshot", "split"], "left_semi")
-
-    def read_report(self, metric: str, params: str, schema: str) -> DataFrame:
-        path = self.final_dir(metric, params, "report")
-        report = _read_or_empty(self.spark, lambda: self.spark.read.schema(schema).parquet(path), schema)
-        return report.join(self.done_snapshots(metric, params), "snapshot", "left_semi")
-
-    def read_quarantine(self) -> DataFrame:
-        schema = "line_no bigint, reason string, field string, line string, snapshot string"
-        return _read_or_empty(self.spark, lambda: self.spark.read.schema(schema).parquet(self.quarantine_dir), schema)
+        folders.write_folders(self.spark, self.root, lines, [folder_of(metric, *unit, side) for unit in units for side in "ve"])
+        self.record(metric, params, units, DONE)
+
+    def add_report(self, report: DataFrame) -> None:
+        added = report.select(*REPORT_SCHEMA.replace(",", "").split()[::2], F.lit(time.time_ns()).alias("at"))
+        added.write.mode("append").parquet(f"{self.root}/reports")
+
+    def add_quarantine(self, snapshots: Sequence[str], errors: DataFrame) -> None:
+        """Keeps the invalid lines of ``snapshots``, in place of those that earlier runs found in them."""
+        at = str(time.time_ns())
+        errors.withColumn("run", F.lit(at)).write.mode("append").parquet(f"{self.root}/quarantine")
+        self.record(LINES_CHECKED, at, [(snapshot, None) for snapshot in snapshots], DONE)
+
+    # Reading
+    def scores(self, metric: str, params: str) -> DataFrame:
+        """``snapshot, vertex, score, computed`` of all results of a metric that are done."""
+        done = self.states().where((F.col("metric") == metric) & F.col("split").isNull() & (F.col("params") == params) & F.col("state").isin(DONE, FOUND))
+        found = self._vertices([f"{self.root}/results/{metric}/*_v"], "/([^/]+)_v/[^/]+$")
+        computed = done.select("snapshot", (F.col("state") == DONE).alias("computed"))
+        return found.join(computed, "snapshot").select("snapshot", "vertex", "score", "computed")
+
+    def split_scores(self, metric: str, units: Sequence[Unit]) -> DataFrame:
+        """``snapshot, vertex, score`` of the given splits, one row for each split that holds the vertex."""
+        return self._vertices([f"{self.root}/{folders.literal(folder_of(metric, *unit, 'v'))}" for unit in units], "/([^/]+)_v_[0-9]+/[^/]+$")
+
+    def _vertices(self, paths: list[str], snapshot: str) -> DataFrame:
+        def read() -> DataFrame:
+            return self.spark.read.text(paths).select(folders.decoded(F.col("_metadata.file_path")).alias("path"), "value")
+
+        text = _read_or_empty(self.spark, read, "path string, value string")
+        parsed = text.select(F.regexp_extract("path", snapshot, 1).alias("snapshot"), parse_vertex_tuple(F.col("value")).alias("t"))
+        return parsed.where("t IS NOT NULL").select("snapshot", "t.vertex", "t.score")
+
+    def reports(self) -> DataFrame:
+        """The last report on each snapshot, with the columns of ``REPORT_SCHEMA``."""
+        rows = self._table("reports", f"{REPORT_SCHEMA}, at bigint")
+        return rows.groupBy("snapshot").agg(F.max_by(F.struct(*rows.columns[1:-1]), "at").alias("r")).select("snapshot", "r.*")
+
+    def quarantine(self) -> DataFrame:
+        """Invalid position lines of every snapshot, as its last run found them."""
+        rows = self._table("quarantine", f"{QUARANTINE_SCHEMA}, run string")
+        last = self.states().where(F.col("metric") == LINES_CHECKED).select("snapshot", F.col("params").alias("run"))
+        return rows.join(last, ["snapshot", "run"], "left_semi").drop("run")

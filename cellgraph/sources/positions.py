@@ -93,6 +93,17 @@ def parse_positions(lines: DataFrame) -> DataFrame:
     return df.select(F.col("file_name").alias("snapshot"), "line_no", *typed)
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every line validated once: ``snapshot, line_no, reason, field, line, id, vertex, lagged_vertex``.
+
+    An invalid line has its ``reason`` and its text, a valid one the values that make an edge.
+    """
+    df, at = with_validity(lines), [col for _, col, _ in POSITION_FIELDS]
+    values = [F.get("_fields", F.lit(at.index(name))).try_cast("bigint").alias(name) for name in ("id", "vertex", "lagged_vertex")]
+    text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return df.select(F.col("file_name").alias("snapshot"), "line_no", "reason", "field", text, *values)
+
+
 def position_errors(lines: DataFrame) -> DataFrame:
     """Quarantine rows: ``snapshot, line_no, reason, field, line`` of every invalid line."""
     return (

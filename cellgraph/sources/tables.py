@@ -4,11 +4,20 @@ A workload folder holds one Parquet table per input: ``position_lines``,
 ``score_lines``, ``result_files``, ``eigen_updates``, ``gps_fixes`` and ``grid_zones``.  Each
 reader declares the columns it needs and selects only those, so the scan
 reads no other column.
+
+The folder of a result store can stand in for ``score_lines`` and ``result_files``,
+and a folder ``positions`` of text files for ``position_lines``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellgraph.sources import folders
 
 POSITION_LINES = "position_lines"
 SCORE_LINES = "score_lines"
@@ -26,19 +35,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _table_or(spark: SparkSession, root: str, name: str, other: Callable[[], DataFrame]) -> DataFrame:
+    """A table, or what ``other`` reads if there is none."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return other()
+
+
 def position_lines(spark: SparkSession, root: str) -> DataFrame:
     """``file_name, line_no, line``: one row per line of a position file."""
-    return read_table(spark, root, POSITION_LINES).select("file_name", "line_no", "line")
+    lines = _table_or(spark, root, POSITION_LINES, lambda: folders.numbered_lines(spark, f"{root}/positions"))
+    return lines.select("file_name", "line_no", "line")
 
 
 def score_lines(spark: SparkSession, root: str) -> DataFrame:
     """``path, line_no, line``: one row per line of a stored result file."""
-    return read_table(spark, root, SCORE_LINES).select("path", "line_no", "line")
+    return _table_or(spark, root, SCORE_LINES, lambda: folders.store_lines(spark, root)).select("path", "line_no", "line")
 
 
 def result_files(spark: SparkSession, root: str) -> DataFrame:
-    """``path, modified_at``: the listing of a result store."""
-    return read_table(spark, root, RESULT_FILES).select("path", "modified_at")
+    """``path``: the listing of a result store."""
+    return _table_or(spark, root, RESULT_FILES, lambda: folders.store_paths(spark, root)).select("path")
 
 
 def eigen_updates(spark: SparkSession, root: str) -> DataFrame:

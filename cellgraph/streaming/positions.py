@@ -90,7 +90,6 @@ def start_snapshot_pagerank(spark: SparkSession, landing: str, store_root: str,
     batch replaces the lines and scores it wrote before.
     """
     settings = settings or RunSettings()
-    ResultStore(spark, store_root).ensure()
     writer = line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(
         pagerank_batch(store_root, settings)
     ).option("checkpointLocation", checkpoint)

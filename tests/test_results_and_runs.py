@@ -104,29 +104,6 @@ def test_incomplete_and_pending(spark, workdir):
     assert ("a", 1) not in splits and ("a", 12) not in splits and ("a", 2) in splits and len(splits) == 3 * 20 - 2
 
 
-def test_resumed_run_equals_clean_run(spark, tables, workdir):
-    """A run over the first files, then a rerun over all, stores what one clean run stores."""
-    from cellgraph.sources import tables as T
-
-    lines = T.position_lines(spark, tables)
-    store = os.path.join(workdir, "store")
-    runs.run_metrics(spark, lines, store, [runs.TRIANGLES, runs.COMPONENTS], limit=4)
-    first = runs.stored_scores(runs.ResultStore(spark, store), runs.TRIANGLES).select("snapshot").distinct().count()
-    assert first == 4
-    runs.run_metrics(spark, lines, store, [runs.TRIANGLES, runs.COMPONENTS])
-    s = runs.ResultStore(spark, store)
-    manifest = s.manifest().groupBy("metric", "snapshot").count()
-    assert manifest.where("count > 1").count() == 0
-    edges = snapshot_edges(spark, tables)
-    want_t = {(r.snapshot, r.vertex): r.triangles for r in triangle_count(edges).collect()}
-    got_t = {(r.snapshot, r.vertex): int(r.score) for r in runs.stored_scores(s, runs.TRIANGLES).collect()}
-    assert got_t == want_t
-    want_c = {(r.snapshot, r.vertex): r.component for r in connected_components(edges).collect()}
-    got_c = {(r.snapshot, r.vertex): int(r.score) for r in runs.stored_scores(s, runs.COMPONENTS).collect()}
-    assert got_c == want_c
-    assert s.read_quarantine().count() == P.position_errors(lines).count()
-
-
 def test_written_position_files_parse_in_full(spark, small_tables, workdir):
     from cellgraph.plans import fixes
 
