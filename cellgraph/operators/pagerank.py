@@ -12,8 +12,10 @@ sending with the edge table (cached, hash partitioned on the graph key and
 ``src``, so the edges never reshuffle) and sums messages per destination
 with map-side partial aggregation.  Each round's frontier is checkpointed,
 so every round's plan has the same small size.  The rank of a vertex is the
-sum of its deltas over all rounds, one aggregation at the end.  Graphs never interact,
-so a graph's ranks do not depend on the other graphs in the table.
+sum of its deltas over all rounds.  Deltas of eight rounds are summed into one table,
+eight such tables into the next one and so on, so the last step reads few tables
+however many rounds there were.  Graphs never interact, so a graph's ranks do not
+depend on the other graphs in the table.
 """
 
 from __future__ import annotations
@@ -28,6 +30,33 @@ from cellgraph.operators.graph import SNAPSHOT, graph_vertices, transition_weigh
 from cellgraph.operators.iterate import is_empty, settle, union_all
 
 
+# Tables of deltas that are summed into one.
+MERGED = 8
+
+
+class Deltas:
+    """Deltas of all rounds, held in a number of tables that grows with the logarithm of the rounds."""
+
+    def __init__(self, by: list[str]):
+        self.by = by
+        self.levels: list[list[DataFrame]] = []
+
+    def total(self, tables: list[DataFrame]) -> DataFrame:
+        return union_all(tables).groupBy(*self.by).agg(F.sum("delta").alias("delta"))
+
+    def add(self, table: DataFrame) -> None:
+        for level in self.levels:
+            level.append(table)
+            if len(level) < MERGED:
+                return
+            table = settle(self.total(level))
+            level.clear()
+        self.levels.append([table])
+
+    def sum(self) -> DataFrame:
+        return self.total([table for level in self.levels for table in level])
+
+
 def pagerank(
     edges: DataFrame,
     keys: Sequence[str] = SNAPSHOT,
@@ -51,7 +80,8 @@ def pagerank(
     )
     sending = F.col("delta") > F.lit(tol)
     current = settle(graph_vertices(edges, keys).withColumn("delta", F.lit(float(reset))))
-    parts = [current]
+    deltas = Deltas([*keys, "vertex"])
+    deltas.add(current)
     while not is_empty(current.where(sending)):
         received = (
             current.where(sending)
@@ -60,9 +90,9 @@ def pagerank(
             .agg((F.sum(F.col("delta") * F.col("w")) * F.lit(1.0 - reset)).alias("delta"))
         )
         current = settle(received)
-        parts.append(current)
+        deltas.add(current)
 
-    ranks = union_all(parts).groupBy(*keys, "vertex").agg(F.sum("delta").alias("rank"))
+    ranks = settle(deltas.sum().withColumnRenamed("delta", "rank"))
     totals = ranks.groupBy(*keys).agg(F.sum("rank").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     scores = ranks.join(totals, keys, "inner").select(
         *keys, "vertex", (F.col("rank") * F.col("_n").cast("double") / F.col("_sum")).alias("score")
