@@ -20,7 +20,7 @@ from cellgraph.session import Workspace
 RENAMES = 16
 
 
-def _path(spark: SparkSession, name: str):
+def file_system(spark: SparkSession, name: str):
     """The file system that holds a path, and the path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -38,7 +38,7 @@ def decoded(path: Column) -> Column:
 
 def list_paths(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """Paths below ``root``, relative to it, that match a pattern with one ``/`` for each level."""
-    files, path = _path(spark, f"{literal(root)}/{pattern}")
+    files, path = file_system(spark, f"{literal(root)}/{pattern}")
     return ["/".join(str(found.getPath()).split("/")[-1 - pattern.count("/") :]) for found in files.globStatus(path) or []]
 
 
@@ -95,14 +95,14 @@ def write_folders(spark: SparkSession, root: str, rows: DataFrame, folders: list
     placed = rows.join(F.broadcast(numbers), "folder").select("slot", "value")
     # Rows of a folder meet in tasks of an even size, so the number of files follows the data, not the tasks.
     placed.hint("rebalance", F.col("slot")).write.partitionBy("slot").text(staging)
-    files, _ = _path(spark, staging)
+    files, _ = file_system(spark, staging)
     new = spark._jvm.org.apache.hadoop.fs.Path
 
     def prepare(slot: int) -> None:
         source = f"{staging}/slot={slot}"
         parts = sorted(str(part.getPath().getName()) for part in files.listStatus(new(source))) if files.exists(new(source)) else []
         for at, part in enumerate(parts):
-            _rename(files, new(f"{source}/{part}"), new(f"{source}/part-{at:05d}"))
+            rename(files, new(f"{source}/{part}"), new(f"{source}/part-{at:05d}"))
         for empty in ["_SUCCESS"] if parts else ["part-00000", "_SUCCESS"]:
             files.create(new(f"{source}/{empty}")).close()
 
@@ -113,11 +113,11 @@ def write_folders(spark: SparkSession, root: str, rows: DataFrame, folders: list
         if files.exists(place):
             aside = new(f"{root}/replaced/{run}/{folder}")
             files.mkdirs(aside.getParent())
-            _rename(files, place, aside)
+            rename(files, place, aside)
         files.mkdirs(place.getParent())
-        _rename(files, new(f"{staging}/slot={slot}"), place)
+        rename(files, new(f"{staging}/slot={slot}"), place)
 
 
-def _rename(files, source, target) -> None:
+def rename(files, source, target) -> None:
     if not files.rename(source, target):
         raise OSError(f"cannot rename {source} to {target}")

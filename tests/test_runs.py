@@ -83,19 +83,19 @@ def test_stopped_run_loses_one_group(spark, lines, workdir, monkeypatch):
 
 
 def test_stop_between_the_two_folders_is_mended(spark, lines, workdir, monkeypatch):
-    rename = folders._rename
+    rename = folders.rename
 
     def failing(files, source, target):
         if str(target).endswith("day 2+.csv_e"):
             raise OSError("made up for the test")
         rename(files, source, target)
 
-    monkeypatch.setattr(folders, "_rename", failing)
+    monkeypatch.setattr(folders, "rename", failing)
     with pytest.raises(OSError):
         runs.run_metrics(spark, lines, workdir, [runs.COMPONENTS])
     broken = {(r.snapshot, r.vertex_complete, r.edge_complete) for r in results.incomplete_outputs(spark, workdir).collect()}
     assert broken == {("day 2+.csv", True, False)}
-    monkeypatch.setattr(folders, "_rename", rename)
+    monkeypatch.setattr(folders, "rename", rename)
     store = runs.run_metrics(spark, lines, workdir, [runs.COMPONENTS])
     assert results.incomplete_outputs(spark, workdir).collect() == []
     assert scores(runs.stored_scores(store, runs.COMPONENTS)) == scores(connected_components(edges_of(lines)), "component")
