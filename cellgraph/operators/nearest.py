@@ -8,9 +8,12 @@ such a place go on to the next round, with tiles four times as wide.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellgraph.functions.grid import floor_div
 from cellgraph.operators.iterate import union_all
 from cellgraph.session import Workspace
 
@@ -22,13 +25,13 @@ def _square(c: Column) -> Column:
 
 
 def _tile(c: str, side: int, shift: Column | int = 0) -> Column:
-    return F.floor(F.col(c).cast("decimal(19,0)") / side).cast("bigint") + shift
+    return floor_div(F.col(c), F.lit(side)) + shift
 
 
 def nearest_places(points: DataFrame, places: DataFrame, side: int) -> DataFrame:
     """``(x, y, vertex, squared)``: for each distinct point the nearest place and its squared distance.
 
-    ``points`` has ``x, y``, ``places`` has ``vertex, x, y``, all whole numbers.  Equal distances go
+    ``points`` has ``x, y``, ``places`` has ``vertex, x, y``, all whole numbers under 2^53 in size.  Equal distances go
     to the smaller ``vertex``.  ``side`` is the width of the first tiles, at best near the usual
     distance.  Without places there are no rows.
     """
@@ -42,7 +45,7 @@ def nearest_places(points: DataFrame, places: DataFrame, side: int) -> DataFrame
         pairs = near.join(spots.withColumns({"tx": _tile("px", side), "ty": _tile("py", side)}), ["tx", "ty"])
         squared = _square(F.col("px") - F.col("x")) + _square(F.col("py") - F.col("y"))
         best = pairs.groupBy("x", "y").agg(F.min(F.struct(squared.alias("squared"), "vertex")).alias("best")).select("x", "y", "best.vertex", "best.squared")
-        sure = work.keep(best.where(F.col("squared") <= F.lit(side**2).cast("decimal(38,0)")), f"found-{len(found)}")
+        sure = work.keep(best.where(F.col("squared") <= F.lit(Decimal(side**2))), f"found-{len(found)}")
         found.append(sure)
         left = work.keep(left.join(sure, ["x", "y"], "left_anti"), f"points-{len(found)}")
         side *= WIDER

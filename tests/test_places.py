@@ -25,6 +25,8 @@ def test_nearest_equals_comparison_of_all_pairs(spark):
     want = {(x, y, *min(((px - x) ** 2 + (py - y) ** 2, v) for v, px, py in spots)) for x, y in points}
     found = nearest_places(spark.createDataFrame(points, "x long, y long"), spark.createDataFrame(spots, "vertex long, x long, y long"), 50)
     assert {(r.x, r.y, int(r.squared), r.vertex) for r in found.collect()} == want
+    far = nearest_places(spark.createDataFrame([(0, 0)], "x long, y long"), spark.createDataFrame([(1, 4 * 10**14, 3 * 10**14)], "vertex long, x long, y long"), 250_000_000)
+    assert [tuple(map(int, r)) for r in far.collect()] == [(0, 0, 1, 25 * 10**28)]
     none = nearest_places(spark.createDataFrame(points, "x long, y long"), spark.createDataFrame([], "vertex long, x long, y long"), 50)
     assert none.collect() == []
 
