@@ -16,8 +16,8 @@ rows ``(*keys, source, vertex, sigma)`` per level:
   for undirected graphs).
 
 Every level is one shuffle on ``(*keys, source, vertex)``, which spreads a hub
-vertex over as many tasks as it has sources; adaptive execution splits the
-join with a hub's arcs if it is skewed.  The state holds one row per pair
+vertex over as many tasks as it has sources; the arcs of a hub are cut into chunks (see
+``Arcs``).  The state holds one row per pair
 within ``k`` hops, so ``source_batches`` processes the sources in hash batches
 when that state would not fit at once.
 """
@@ -26,28 +26,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgraph.functions.splits import split_of
+from cellgraph.operators.arcs import Arcs
 from cellgraph.operators.graph import SNAPSHOT, both_directions, graph_vertices, simple_directed, simple_undirected
 from cellgraph.operators.iterate import is_empty, settle, union_all
 
 
-def _arcs(edges: DataFrame, keys: list[str], directed: bool) -> DataFrame:
+def _arcs(edges: DataFrame, keys: list[str], directed: bool) -> Arcs:
     if directed:
         arcs = simple_directed(edges, keys)
     else:
         arcs = both_directions(simple_undirected(edges, keys), keys)
-    return (
-        arcs.select(*keys, F.col("src").alias("vertex"), F.col("dst").alias("next"))
-        .repartition(*keys, "vertex")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    return Arcs(arcs.select(*keys, F.col("src").alias("vertex"), F.col("dst").alias("next")), keys)
 
 
-def _dependency(arcs: DataFrame, keys: list[str], sources: DataFrame, k: int | None, directed: bool) -> DataFrame:
+def _dependency(arcs: Arcs, keys: list[str], sources: DataFrame, k: int | None, directed: bool) -> DataFrame:
     """``(*keys, vertex, score)`` summed over the given sources, for vertices with a dependency."""
     pair = [*keys, "source", "vertex"]
     level = settle(sources.select(*keys, F.col("vertex").alias("source"), "vertex", F.lit(1.0).alias("sigma")))
@@ -55,7 +51,7 @@ def _dependency(arcs: DataFrame, keys: list[str], sources: DataFrame, k: int | N
     depth = 0
     while (k is None or depth < k) and not is_empty(level):
         reached = (
-            level.join(arcs, [*keys, "vertex"])
+            arcs.join(level)
             .groupBy(*keys, "source", F.col("next").alias("vertex"))
             .agg(F.sum("sigma").alias("sigma"))
         )
@@ -77,9 +73,13 @@ def _dependency(arcs: DataFrame, keys: list[str], sources: DataFrame, k: int | N
         if below is None:
             delta = current.select(*pair, "sigma", F.lit(0.0).alias("delta"))
         else:
+            if directed:
+                back = arcs.table.select(*keys, F.col("next").alias("w"), "vertex")
+                reached = below.join(back, [*keys, "w"])
+            else:
+                reached = arcs.join(below.withColumnRenamed("w", "vertex")).drop("vertex").withColumnRenamed("next", "vertex")
             pulled = (
-                below.join(arcs.select(*keys, F.col("next").alias("w"), "vertex"), [*keys, "w"])
-                .groupBy(*keys, "source", "vertex")
+                reached.groupBy(*keys, "source", "vertex")
                 .agg(F.sum("coef").alias("coef_sum"))
             )
             delta = current.join(pulled, pair, "left").select(
@@ -116,7 +116,7 @@ def betweenness_by_batch(
     if k is not None and k < 1:
         raise ValueError("k must be at least 1")
     arcs = _arcs(edges, keys, directed)
-    sources = arcs.select(*keys, "vertex").distinct()
+    sources = arcs.table.select(*keys, "vertex").distinct()
     if source_batches > 1:
         sources = settle(sources.withColumn("batch", split_of("vertex", source_batches)))
     parts = []
@@ -125,7 +125,7 @@ def betweenness_by_batch(
         part = _dependency(arcs, keys, batch, k, directed)
         if part is not None:
             parts.append(settle(part.where("score > 0").select(*keys, F.lit(b).alias("batch"), "vertex", "score")))
-    arcs.unpersist()
+    arcs.release()
     if parts:
         return union_all(parts)
     return graph_vertices(edges, keys).where(F.lit(False)).select(*keys, F.lit(0).alias("batch"), "vertex", F.lit(0.0).alias("score"))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellgraph.operators.arcs import Arcs
 from cellgraph.operators.graph import SNAPSHOT, graph_vertices, symmetric_adjacency, weighted_adjacency
 from cellgraph.operators.iterate import local_table, settle, small_side, union_all
 
@@ -149,12 +150,7 @@ def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: fl
     key_fields = [f for f in sizes.schema.fields if f.name in keys]
 
     selfs = vertices.select(*keys, "vertex", F.col("vertex").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
-    adj = (
-        adjacency.select(*keys, F.col("src").alias("vertex"), "dst", "w", F.lit(False).alias("own"))
-        .unionByName(selfs)
-        .repartition(*keys, "vertex")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    adj = Arcs(adjacency.select(*keys, F.col("src").alias("vertex"), "dst", "w", F.lit(False).alias("own")).unionByName(selfs), keys)
     state = vertices.join(F.broadcast(sizes), keys).select(
         *keys,
         "vertex",
@@ -175,7 +171,7 @@ def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: fl
     )
     updates = 0
     while True:
-        rows = state.join(adj, [*keys, "vertex"]).where(F.col("own") | F.col("active"))
+        rows = adj.join(state).where(F.col("own") | F.col("active"))
         joined = rows.groupBy(*keys, F.col("dst").alias("vertex")).agg(
             F.coalesce(F.sum(F.when(~F.col("own"), F.col("x") * F.col("w"))), F.lit(0.0)).alias("y"),
             F.max(F.when(F.col("own"), F.col("x"))).alias("x"),
@@ -229,7 +225,7 @@ def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: fl
     scores = settle(state.select(*keys, "vertex", F.col("x").alias("score")))
     for df in held:
         df.unpersist()
-    adj.unpersist()
+    adj.release()
     report_schema = T.StructType(
         key_fields
         + [

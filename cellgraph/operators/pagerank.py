@@ -22,12 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellgraph.operators.arcs import Arcs
 from cellgraph.operators.graph import SNAPSHOT, graph_vertices, transition_weights
-from cellgraph.operators.iterate import is_empty, settle, union_all
+from cellgraph.operators.iterate import is_empty, settle, small_side, union_all
 
 
 # Tables of deltas that are summed into one.
@@ -70,13 +70,12 @@ def pagerank(
         raise ValueError("reset must be above 0 and at most 1, or ranks never settle")
     keys = list(keys)
 
-    weights = (
+    weights = Arcs(
         transition_weights(edges.select(*keys, "src", "dst"), keys)
         .groupBy(*keys, "src", "dst")
         .agg(F.sum("weight").alias("w"))
-        .withColumnRenamed("src", "vertex")
-        .repartition(*keys, "vertex")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .withColumnRenamed("src", "vertex"),
+        keys,
     )
     sending = F.col("delta") > F.lit(tol)
     current = settle(graph_vertices(edges, keys).withColumn("delta", F.lit(float(reset))))
@@ -84,8 +83,7 @@ def pagerank(
     deltas.add(current)
     while not is_empty(current.where(sending)):
         received = (
-            current.where(sending)
-            .join(weights, [*keys, "vertex"])
+            weights.join(current.where(sending))
             .groupBy(*keys, F.col("dst").alias("vertex"))
             .agg((F.sum(F.col("delta") * F.col("w")) * F.lit(1.0 - reset)).alias("delta"))
         )
@@ -94,9 +92,9 @@ def pagerank(
 
     ranks = settle(deltas.sum().withColumnRenamed("delta", "rank"))
     totals = ranks.groupBy(*keys).agg(F.sum("rank").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    scores = ranks.join(totals, keys, "inner").select(
+    scores = ranks.join(small_side(totals)(totals), keys).select(
         *keys, "vertex", (F.col("rank") * F.col("_n").cast("double") / F.col("_sum")).alias("score")
     )
     scores = settle(scores)
-    weights.unpersist()
+    weights.release()
     return scores

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cellgraph.operators import arcs
 from cellgraph.operators import graph as G
 from cellgraph.operators.betweenness import k_betweenness
 from cellgraph.operators.components import connected_components
@@ -178,3 +180,21 @@ def test_source_batches_leave_betweenness_unchanged(small):
     whole = by_vertex(k_betweenness(small, k=3, directed=False))
     batched = by_vertex(k_betweenness(small, k=3, directed=False, source_batches=3))
     assert batched == pytest.approx(whole)
+
+
+def test_hubs_are_cut_without_changing_scores(spark, monkeypatch):
+    """One vertex holds half of all edges."""
+    pairs = [(1, i) for i in range(2, 42)] + [(i, i + 1) for i in range(2, 41)] + [(41, 1)]
+    edges = edges_df(spark, pairs)
+
+    def scores():
+        found = [pagerank(edges, tol=0.05), eigenvector_report(edges, max_iter=3)[0], k_betweenness(edges, k=2), k_betweenness(edges, k=2, directed=True)]
+        return [by_vertex(df, digits=9) for df in found]
+
+    whole = scores()
+    monkeypatch.setattr(arcs, "MOST_ARCS", 5)
+    assert scores() == [pytest.approx(w, abs=1e-8) for w in whole]
+    own = arcs.Arcs(edges.select("snapshot", F.col("src").alias("vertex"), "dst"), ["snapshot"])
+    sizes = own.table.groupBy("vertex", "chunk").count().where("vertex = 1").collect()
+    assert len(sizes) > 4 and max(r["count"] for r in sizes) < 15
+    own.release()
