@@ -100,11 +100,14 @@ class Matcher:
         return found
 
 
-def item_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", error_rate: float = 0.05) -> list[Broadcast]:
+def item_blocks(
+    benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", error_rate: float = 0.05, least_chars: int = 20
+) -> list[Broadcast]:
     """The benchmark's items in blocks of bounded size, each to be searched in one pass.
 
     An item of ``n`` characters may have ``error_rate * n`` errors, rounded
-    down.  Null and blank items are left out, as every text contains them.
+    down.  Items of fewer than ``least_chars`` characters are left out, null and blank ones
+    among them, as any text may contain them by chance.
     """
     spark = benchmark.sparkSession
     items = benchmark.select(F.col(id_col).cast("bigint").alias("item_id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
@@ -113,7 +116,7 @@ def item_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         texts = sorted({(r.item_id if r.item_id is not None else -1, normalized(r.text)) for r in rows})
-        out.append(spark.sparkContext.broadcast([Item(i, t, int(error_rate * len(t))) for i, t in texts if t]))
+        out.append(spark.sparkContext.broadcast([Item(i, t, int(error_rate * len(t))) for i, t in texts if len(t) >= least_chars]))
     return out
 
 
