@@ -45,7 +45,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, lang, source, token_ids, decoded`` of every document, the last being the ids turned back into text."""
+    """``doc_id, lang, source, token_ids, decoded`` of every document.
+
+    ``decoded`` joins the vocabulary's strings for the ids, with its marks at the ends of words.
+    """
     vocabulary = bpe.load_vocabulary(spark)
     encoded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), vocabulary).alias("token_ids"))
     return encoded.withColumn("decoded", bpe.decode(F.col("token_ids"), vocabulary))
