@@ -34,7 +34,7 @@ RANKED = 1 << 19
 SIDE = 11
 SLOTS = 67_108_859
 # Bytes of text, distinct words and phrases that a task holds at a time, and rows that it sends at a time.
-PART, DISTINCT, HELD, SENT = 4 << 20, 1 << 19, 1 << 21, 1 << 16
+PART, DISTINCT, HELD, SENT = 2 << 20, 1 << 18, 1 << 20, 1 << 16
 
 
 def _word_runs(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[str, list[bytes]]]:
