@@ -19,115 +19,19 @@ and leaves the adjacency join, so its result does not depend on the others.
 
 from __future__ import annotations
 
-import math
-
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellgraph.operators.arcs import Arcs
 from cellgraph.operators.graph import SNAPSHOT, graph_vertices, symmetric_adjacency, weighted_adjacency
-from cellgraph.operators.iterate import local_table, settle, small_side, union_all
-
+from cellgraph.operators.iterate import settle, union_all
+from cellgraph.operators.per_graph import PerGraph
 
-def _iterate_distributed(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: float, max_iter: int):
-    """Runs the iteration with per-graph scalars kept in Spark; returns ``(scores, report)``.
 
-    Used when there are too many graphs to bring their scalars to the driver.
-
-    The state holds every vertex of every graph with ``active`` false once
-    its graph has stopped; stopped graphs keep their scores and are left out
-    of the adjacency join.
-    """
-    adj = (
-        adjacency.withColumnRenamed("src", "vertex")
-        .repartition(*keys, "vertex")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    sizes = settle(vertices.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_vertices")))
-    per_graph = small_side(sizes)
-    state = vertices.join(per_graph(sizes), keys).select(
-        *keys,
-        "vertex",
-        (F.lit(1.0) / F.sqrt(F.col("n_vertices").cast("double"))).alias("x"),
-        F.lit(None).cast("double").alias("prev"),
-        F.lit(True).alias("active"),
-    ).repartition(*keys, "vertex")
-    kept: list[DataFrame] = []
-    reports: list[DataFrame] = []
-    previous_join = None
-    updates = 0
-    while True:
-        y = (
-            state.where("active")
-            .join(adj, [*keys, "vertex"])
-            .groupBy(*keys, F.col("dst").alias("vertex"))
-            .agg(F.sum(F.col("x") * F.col("w")).alias("y"))
-        )
-        joined = state.join(y, [*keys, "vertex"], "left").withColumn("y", F.coalesce("y", F.lit(0.0)))
-        joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = (
-            joined.where("active")
-            .groupBy(*keys)
-            .agg(
-                F.sum(F.col("y") * F.col("y")).alias("yy"),
-                F.sum(F.col("x") * F.col("y")).alias("xy"),
-                F.sum(F.col("x") * F.col("x")).alias("xx"),
-                F.max(F.abs(F.col("x") - F.col("prev"))).alias("change"),
-            )
-            .withColumns(
-                {
-                    "eigenvalue": F.sqrt("yy"),
-                    "converged": F.coalesce(F.col("change") <= F.lit(tol), F.lit(False)),
-                }
-            )
-            .withColumn("stop", F.col("converged") | F.lit(updates >= max_iter))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        # One job computes y, fills the cache of ``joined`` and counts the graphs going on.
-        n_going = stats.where(~F.col("stop")).count()
-        kept.append(stats)
-        if previous_join is not None:
-            previous_join.unpersist()
-        previous_join = joined
-        reports.append(
-            stats.where("stop").select(*keys, F.lit(updates).cast("int").alias("iterations"), "converged", "eigenvalue")
-        )
-        decision = stats.select(*keys, "stop", "eigenvalue", "xy", "xx")
-        n1 = F.col("eigenvalue")
-        n2 = F.when(n1 > 0, F.sqrt(F.col("xx") + F.lit(2.0) * F.col("xy") / n1 + F.lit(1.0))).otherwise(F.sqrt("xx"))
-        z = F.when(n1 > 0, F.col("x") + F.col("y") / n1).otherwise(F.col("x"))
-        moving = F.col("active") & ~F.coalesce(F.col("stop"), F.lit(True))
-        state = joined.join(per_graph(decision), keys, "left").select(
-            *keys,
-            "vertex",
-            F.when(moving, F.when(n2 > 0, z / n2).otherwise(F.lit(0.0))).otherwise(F.col("x")).alias("x"),
-            F.when(moving, F.col("x")).otherwise(F.col("prev")).alias("prev"),
-            moving.alias("active"),
-        )
-        if n_going == 0:
-            break
-        updates += 1
-        # The state is read twice per round, so its lineage is cut every round
-        # (from the cache of ``joined``) to keep the plan from doubling.
-        state = settle(state)
-    scores = settle(state.select(*keys, "vertex", F.col("x").alias("score")))
-    report = settle(
-        union_all(reports).join(sizes, keys).select(*keys, "n_vertices", "iterations", "converged", "eigenvalue")
-    )
-    previous_join.unpersist()
-    for df in kept:
-        df.unpersist()
-    adj.unpersist()
-    return scores, report
-
-
-# Graph counts up to which the per-round scalars (one row per graph) are
-# brought to the driver and joined back as a small local table.
-LOCAL_SCALARS_MAX_GRAPHS = 200_000
+# Rounds between two checkpoints of the state.
 CUT_EVERY = 8
 
 
@@ -136,22 +40,13 @@ def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: fl
 
     Every vertex also joins the adjacency through a self row, so one grouped
     aggregation per round yields both ``y = A^T x`` and the vertex's own
-    state, and each round's plan reads the previous state once.  The
-    per-graph sums of a round (one row per graph, checked against
-    ``LOCAL_SCALARS_MAX_GRAPHS``) come back to the driver, which decides the
-    stops and joins them back as a small local table; the round is one job.
-    The state is checkpointed every ``CUT_EVERY`` rounds.
+    state, and each round's plan reads the previous state once.  The norms
+    of a round and the graphs that go on are a table with one row per graph.
     """
-    spark = vertices.sparkSession
-    sizes = settle(vertices.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_vertices")))
-    n_graphs = sizes.count()
-    if n_graphs > LOCAL_SCALARS_MAX_GRAPHS:
-        return _iterate_distributed(adjacency, vertices, keys, tol, max_iter)
-    key_fields = [f for f in sizes.schema.fields if f.name in keys]
-
+    graphs = PerGraph(vertices, keys)
     selfs = vertices.select(*keys, "vertex", F.col("vertex").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
     adj = Arcs(adjacency.select(*keys, F.col("src").alias("vertex"), "dst", "w", F.lit(False).alias("own")).unionByName(selfs), keys)
-    state = vertices.join(F.broadcast(sizes), keys).select(
+    state = graphs.join(vertices, graphs.sizes).select(
         *keys,
         "vertex",
         (F.lit(1.0) / F.sqrt(F.col("n_vertices").cast("double"))).alias("x"),
@@ -160,15 +55,8 @@ def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: fl
     )
     state = settle(state.repartition(*keys, "vertex"))
     held: list[DataFrame] = []
-    report_rows = []
-    decision_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("stop", T.BooleanType()),
-            T.StructField("n1", T.DoubleType()),
-            T.StructField("n2", T.DoubleType()),
-        ]
-    )
+    stopped: list[DataFrame] = []
+    eigenvalue, xx = F.col("eigenvalue"), F.col("xx")
     updates = 0
     while True:
         rows = adj.join(state).where(F.col("own") | F.col("active"))
@@ -179,65 +67,40 @@ def _iterate(adjacency: DataFrame, vertices: DataFrame, keys: list[str], tol: fl
             F.max(F.when(F.col("own"), F.col("active"))).alias("active"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         held.append(joined)
-        sums = (
-            joined.where("active")
-            .groupBy(*keys)
-            .agg(
-                F.sum(F.col("y") * F.col("y")).alias("yy"),
-                F.sum(F.col("x") * F.col("y")).alias("xy"),
-                F.sum(F.col("x") * F.col("x")).alias("xx"),
-                F.max(F.abs(F.col("x") - F.col("prev"))).alias("change"),
-            )
-            .collect()
+        sums = joined.where("active").groupBy(*keys).agg(
+            F.sqrt(F.sum(F.col("y") * F.col("y"))).alias("eigenvalue"),
+            F.sum(F.col("x") * F.col("y")).alias("xy"),
+            F.sum(F.col("x") * F.col("x")).alias("xx"),
+            F.coalesce(F.max(F.abs(F.col("x") - F.col("prev"))) <= tol, F.lit(False)).alias("converged"),
         )
-        decisions = []
-        for r in sums:
-            key = tuple(r[k] for k in keys)
-            converged = r["change"] is not None and r["change"] <= tol
-            n1 = math.sqrt(r["yy"])
-            if converged or updates >= max_iter:
-                report_rows.append((*key, updates, converged, n1))
-                decisions.append((*key, True, n1, None))
-                continue
-            n2 = math.sqrt(max(r["xx"] + 2.0 * r["xy"] / n1 + 1.0, 0.0)) if n1 > 0 else math.sqrt(r["xx"])
-            decisions.append((*key, False, n1, n2))
-        if not decisions:
+        norm = F.when(eigenvalue > 0, F.sqrt(F.greatest(xx + 2.0 * F.col("xy") / eigenvalue + 1.0, F.lit(0.0)))).otherwise(F.sqrt(xx))
+        found = graphs.keep(sums.select(*keys, "eigenvalue", "converged", norm.alias("norm")))
+        stop = F.col("converged") | F.lit(updates >= max_iter)
+        stopped.append(found.where(stop).select(*keys, F.lit(updates).alias("iterations"), "converged", "eigenvalue"))
+        going = found.where(~stop).drop("converged")
+        if going.isEmpty():
             break
-        table = F.broadcast(local_table(spark, decisions, decision_schema))
-        n1, n2 = F.col("n1"), F.col("n2")
-        z = F.when(n1 > 0, F.col("x") + F.col("y") / n1).otherwise(F.col("x"))
-        moving = F.col("active") & ~F.coalesce(F.col("stop"), F.lit(True))
-        state = joined.join(table, keys, "left").select(
+        moving = F.col("norm").isNotNull()
+        z = F.when(eigenvalue > 0, F.col("x") + F.col("y") / eigenvalue).otherwise(F.col("x"))
+        state = graphs.join(joined, going, "left").select(
             *keys,
             "vertex",
-            F.when(moving, F.when(n2 > 0, z / n2).otherwise(F.lit(0.0))).otherwise(F.col("x")).alias("x"),
+            F.when(moving, F.when(F.col("norm") > 0, z / F.col("norm")).otherwise(F.lit(0.0))).otherwise(F.col("x")).alias("x"),
             F.when(moving, F.col("x")).otherwise(F.col("prev")).alias("prev"),
             moving.alias("active"),
         )
-        if all(d[len(keys)] for d in decisions):
-            break
         updates += 1
         if updates % CUT_EVERY == 0:
             state = settle(state)
             for df in held:
                 df.unpersist()
             held = []
-    scores = settle(state.select(*keys, "vertex", F.col("x").alias("score")))
+    scores = settle(joined.select(*keys, "vertex", F.col("x").alias("score")))
     for df in held:
         df.unpersist()
     adj.release()
-    report_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("iterations", T.IntegerType()),
-            T.StructField("converged", T.BooleanType()),
-            T.StructField("eigenvalue", T.DoubleType()),
-        ]
-    )
-    report = local_table(spark, report_rows, report_schema).join(sizes, keys).select(
-        *keys, "n_vertices", "iterations", "converged", "eigenvalue"
-    )
-    return scores, report
+    report = graphs.keep(union_all(stopped)).join(graphs.sizes, keys)
+    return scores, report.select(*keys, "n_vertices", "iterations", "converged", "eigenvalue")
 
 
 def _adjacency(edges: DataFrame, keys: list[str], weight: str | None, directed: bool) -> DataFrame:

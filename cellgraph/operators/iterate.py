@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from cellgraph.session import checkpoint_root
 
 
-
 def settle(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and returns it with its lineage cut.
 
@@ -40,46 +39,3 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-
-# Per-graph tables (one row per graph) up to this many rows are broadcast.
-BROADCAST_GRAPH_ROWS = 2_000_000
-
-
-def small_side(per_graph: DataFrame, limit: int = BROADCAST_GRAPH_ROWS):
-    """A wrapper that broadcasts tables with one row per graph when there are few graphs.
-
-    Joining a per-graph table on the graph key alone would otherwise
-    reshuffle the vertex table by graph, putting each graph in one task.  The
-    row count of ``per_graph`` (checked once, here) bounds every table the
-    wrapper is later applied to, which are subsets of its graphs.
-    """
-    from pyspark.sql import functions as F
-
-    if per_graph.count() <= limit:
-        return F.broadcast
-    return lambda df: df
-
-
-def local_table(spark, rows: list[tuple], schema):
-    """A small table the driver already holds, as a local relation in the JVM.
-
-    Built through Arrow, so reading it runs no Python task.  Meant for
-    per-graph values such as the stop decisions of one round; callers bound
-    the row count.
-    """
-    import pyarrow as pa
-    from pyspark.sql import types as T
-
-    arrow_types = {
-        T.StringType: pa.string(),
-        T.BooleanType: pa.bool_(),
-        T.DoubleType: pa.float64(),
-        T.IntegerType: pa.int32(),
-        T.LongType: pa.int64(),
-    }
-    fields = [pa.field(f.name, arrow_types[type(f.dataType)]) for f in schema.fields]
-    columns = list(zip(*rows)) if rows else [[] for _ in fields]
-    table = pa.table([pa.array(list(c), type=f.type) for c, f in zip(columns, fields)], schema=pa.schema(fields))
-    return spark.createDataFrame(table)

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from cellgraph.operators.arcs import Arcs
 from cellgraph.operators.graph import SNAPSHOT, graph_vertices, transition_weights
-from cellgraph.operators.iterate import is_empty, settle, small_side, union_all
+from cellgraph.operators.iterate import is_empty, settle, union_all
+from cellgraph.operators.per_graph import PerGraph
 
 
 # Tables of deltas that are summed into one.
@@ -91,8 +92,9 @@ def pagerank(
         deltas.add(current)
 
     ranks = settle(deltas.sum().withColumnRenamed("delta", "rank"))
-    totals = ranks.groupBy(*keys).agg(F.sum("rank").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    scores = ranks.join(small_side(totals)(totals), keys).select(
+    graphs = PerGraph(ranks, keys)
+    totals = graphs.keep(ranks.groupBy(*keys).agg(F.sum("rank").alias("_sum"), F.count(F.lit(1)).alias("_n")))
+    scores = graphs.join(ranks, totals).select(
         *keys, "vertex", (F.col("rank") * F.col("_n").cast("double") / F.col("_sum")).alias("score")
     )
     scores = settle(scores)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellgraph.operators import arcs
+from cellgraph.operators import arcs, per_graph
 from cellgraph.operators import graph as G
 from cellgraph.operators.betweenness import k_betweenness
 from cellgraph.operators.components import connected_components
@@ -198,3 +198,23 @@ def test_hubs_are_cut_without_changing_scores(spark, monkeypatch):
     sizes = own.table.groupBy("vertex", "chunk").count().where("vertex = 1").collect()
     assert len(sizes) > 4 and max(r["count"] for r in sizes) < 15
     own.release()
+
+
+def test_scores_do_not_depend_on_the_number_and_size_of_graphs(spark, monkeypatch):
+    """Values of whole graphs stay in Spark, and large graphs are spread over buckets."""
+    graphs = many_graphs_df(spark, {"small": SMALL_GRAPH, "loop": [(1, 1)], "chain": [(1, 2), (2, 3)]})
+
+    def results():
+        scores, report = eigenvector_report(graphs, max_iter=9)
+        found = {(name, r.snapshot, r.vertex): r.score for name, df in (("eigenvector", scores), ("pagerank", pagerank(graphs, tol=0.05))) for r in df.collect()}
+        ends = {r.snapshot: (r.n_vertices, r.iterations, r.converged, round(r.eigenvalue, 9)) for r in report.collect()}
+        return found, ends
+
+    found, ends = results()
+    assert ends["loop"] == (1, 1, True, 1.0) and ends["small"][:3] == (9, 9, False)
+    monkeypatch.setattr(per_graph, "FEW_GRAPHS", 0)
+    monkeypatch.setattr(per_graph, "MOST_VERTICES", 2)
+    assert results() == (pytest.approx(found, abs=1e-9), ends)
+    vertices = G.graph_vertices(graphs, ["snapshot"])
+    buckets = {r.snapshot: r.buckets for r in per_graph.PerGraph(vertices, ["snapshot"]).large.collect()}
+    assert buckets == {"small": 5, "chain": 2}
