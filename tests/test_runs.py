@@ -139,3 +139,24 @@ def test_results_of_real_tables(spark, tables, workdir):
     store = runs.run_metrics(spark, given, workdir, [runs.TRIANGLES])
     assert scores(runs.stored_scores(store, runs.TRIANGLES)) == scores(triangle_count(snapshot_edges(spark, tables)), "triangles")
     assert store.quarantine().count() == P.position_errors(given).count()
+
+
+def test_half_done_store_is_completed(spark, lines, workdir, monkeypatch):
+    """Of the first file all of a made-up result is there, of the second only the vertices."""
+    monkeypatch.setattr(runs, "ALL_METRICS", [runs.PAGERANK, runs.TRIANGLES])
+    folder = f"{workdir}/results/pageRank"
+    for name, line in (("day 1+.csv_v", "(7,0.25)\n"), ("day 1+.csv_e", "Edge(7,7,0.5)\n"), ("day 2+.csv_v", "(7,0.25)\n")):
+        os.makedirs(f"{folder}/{name}")
+        for file, text in (("part-00000", line), ("_SUCCESS", "")):
+            with open(f"{folder}/{name}/{file}", "w") as out:
+                out.write(text)
+
+    found = runs.resume_store(spark, lines, workdir, runs.RunSettings(tol=0.05)).collect()
+    got = {(r.metric, r.snapshot, r.vertex): (round(r.score, 9), r.computed) for r in found}
+    want = {("pageRank", "day 1+.csv", 7): (0.25, False)}
+    ranks, triangles = scores(pagerank(edges_of(lines), tol=0.05)), scores(triangle_count(edges_of(lines)), "triangles")
+    want |= {("pageRank", *key): (score, True) for key, score in ranks.items() if key[0] == "day 2+.csv"}
+    want |= {("triangleCounting", *key): (score, True) for key, score in triangles.items()}
+    assert got == want
+    assert open(f"{folder}/day 1+.csv_v/part-00000").read() == "(7,0.25)\n"
+    assert results.incomplete_outputs(spark, workdir).collect() == []
