@@ -20,6 +20,9 @@ vertex over as many tasks as it has sources; the arcs of a hub are cut into chun
 ``Arcs``).  The state holds one row per pair
 within ``k`` hops, so ``source_batches`` processes the sources in hash batches
 when that state would not fit at once.
+
+A vertex can stand for several (``weights``): a pair then counts once for each two
+vertices that its ends stand for.
 """
 
 from __future__ import annotations
@@ -35,25 +38,42 @@ from cellgraph.operators.graph import SNAPSHOT, both_directions, graph_vertices,
 from cellgraph.operators.iterate import is_empty, settle, union_all
 
 
-def _arcs(edges: DataFrame, keys: list[str], directed: bool) -> Arcs:
+def _weighted(rows: DataFrame, weights: DataFrame | None, keys: list[str], vertex: str, out: str) -> DataFrame:
+    """``rows`` with the weight of their ``vertex`` as ``out``, 1 for one without any; unchanged without ``weights``."""
+    if weights is None:
+        return rows
+    known = weights.select(*keys, F.col("vertex").alias(vertex), F.col("weight").cast("double").alias(out))
+    return rows.join(known, [*keys, vertex], "left").fillna(1.0, [out])
+
+
+def _arcs(edges: DataFrame, keys: list[str], directed: bool, weights: DataFrame | None = None) -> Arcs:
     if directed:
         arcs = simple_directed(edges, keys)
     else:
         arcs = both_directions(simple_undirected(edges, keys), keys)
-    return Arcs(arcs.select(*keys, F.col("src").alias("vertex"), F.col("dst").alias("next")), keys)
+    arcs = arcs.select(*keys, F.col("src").alias("vertex"), F.col("dst").alias("next"))
+    return Arcs(_weighted(arcs, weights, keys, "next", "next_weight"), keys)
 
 
 def _dependency(arcs: Arcs, keys: list[str], sources: DataFrame, k: int | None, directed: bool) -> DataFrame:
-    """``(*keys, vertex, score)`` summed over the given sources, for vertices with a dependency."""
+    """``(*keys, vertex, score)`` summed over the given sources, for vertices with a dependency.
+
+    ``sources`` with a ``weight`` go with arcs that have a ``next_weight``.
+    """
     pair = [*keys, "source", "vertex"]
-    level = settle(sources.select(*keys, F.col("vertex").alias("source"), "vertex", F.lit(1.0).alias("sigma")))
+    weighted = "weight" in sources.columns
+    held = ["source_weight", "weight"] if weighted else []
+    pairs = F.col("source_weight") * F.col("weight") if weighted else F.lit(1.0)
+    own = [F.col("weight").alias(name) for name in held]
+    level = settle(sources.select(*keys, F.col("vertex").alias("source"), "vertex", F.lit(1.0).alias("sigma"), *own))
+    carried = [F.max("source_weight").alias("source_weight"), F.max("next_weight").alias("weight")] if weighted else []
     levels = [level]
     depth = 0
     while (k is None or depth < k) and not is_empty(level):
         reached = (
             arcs.join(level)
             .groupBy(*keys, "source", F.col("next").alias("vertex"))
-            .agg(F.sum("sigma").alias("sigma"))
+            .agg(F.sum("sigma").alias("sigma"), *carried)
         )
         # Undirected: a neighbour of level d lies on level d - 1, d or d + 1,
         # so only the last two levels can hold it.  Directed: any earlier level.
@@ -71,7 +91,7 @@ def _dependency(arcs: Arcs, keys: list[str], sources: DataFrame, k: int | None,
     for d in range(len(levels) - 1, 0, -1):
         current = levels[d]
         if below is None:
-            delta = current.select(*pair, "sigma", F.lit(0.0).alias("delta"))
+            delta = current.select(*pair, "sigma", *held, F.lit(0.0).alias("delta"))
         else:
             if directed:
                 back = arcs.table.select(*keys, F.col("next").alias("w"), "vertex")
@@ -83,13 +103,13 @@ def _dependency(arcs: Arcs, keys: list[str], sources: DataFrame, k: int | None,
                 .agg(F.sum("coef").alias("coef_sum"))
             )
             delta = current.join(pulled, pair, "left").select(
-                *pair, "sigma", (F.col("sigma") * F.coalesce("coef_sum", F.lit(0.0))).alias("delta")
+                *pair, "sigma", *held, (F.col("sigma") * F.coalesce("coef_sum", F.lit(0.0))).alias("delta")
             )
         delta = settle(delta)
         if d < len(levels) - 1:
             contributions.append(delta.select(*keys, "vertex", "delta"))
         below = delta.select(
-            *keys, "source", F.col("vertex").alias("w"), ((F.lit(1.0) + F.col("delta")) / F.col("sigma")).alias("coef")
+            *keys, "source", F.col("vertex").alias("w"), ((pairs + F.col("delta")) / F.col("sigma")).alias("coef")
         )
     if not contributions:
         return None
@@ -106,17 +126,19 @@ def betweenness_by_batch(
     keys: Sequence[str] = SNAPSHOT,
     directed: bool = False,
     source_batches: int = 1,
+    weights: DataFrame | None = None,
 ) -> DataFrame:
     """``(*keys, batch, vertex, score)``: what the sources of each batch add to a vertex's score, where that is above 0.
 
     A vertex is a source in one batch, chosen by a seeded hash of its id.  Batches
     run one after the other, so only the pairs of one batch are held at a time.
+    ``weights`` (``*keys, vertex, weight``) says how many vertices a vertex stands for, 1 if it isn't listed.
     """
     keys = list(keys)
     if k is not None and k < 1:
         raise ValueError("k must be at least 1")
-    arcs = _arcs(edges, keys, directed)
-    sources = arcs.table.select(*keys, "vertex").distinct()
+    arcs = _arcs(edges, keys, directed, weights)
+    sources = _weighted(arcs.table.select(*keys, "vertex").distinct(), weights, keys, "vertex", "weight")
     if source_batches > 1:
         sources = settle(sources.withColumn("batch", split_of("vertex", source_batches)))
     parts = []

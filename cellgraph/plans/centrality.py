@@ -14,6 +14,7 @@ from cellgraph.operators.components import connected_components as _components
 from cellgraph.operators.eigenvector import eigenvector_report
 from cellgraph.operators.pagerank import pagerank as _pagerank
 from cellgraph.operators.stats import top_per_group
+from cellgraph.operators.tree_folding import exact_betweenness
 from cellgraph.operators.triangles import triangle_count as _triangles
 from cellgraph.operators.triangles import triangle_totals as _triangle_totals
 from cellgraph.plans.positions import snapshot_edges
@@ -23,8 +24,6 @@ from cellgraph.sources import tables
 
 # Scores closer than this count as equal.
 SAME_SCORE = 1e-9
-# Vertex pairs that one batch of an unlimited betweenness search may hold, over all executors.
-PAIRS_PER_BATCH = 5_000_000_000
 
 
 def _edges(spark: SparkSession, root: str, forward: bool = False) -> DataFrame:
@@ -81,14 +80,8 @@ def k_betweenness_directed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def betweenness_exact(spark: SparkSession, root: str) -> DataFrame:
-    """Betweenness without a hop limit.
-
-    Every connected pair of vertices takes a row, so sources run in as many
-    batches as keep the pairs of one batch below ``PAIRS_PER_BATCH``.
-    """
-    edges = _edges(spark, root)
-    pairs = G.graph_sizes(edges).agg(F.sum(F.col("n_vertices").cast("double") ** 2)).first()[0] or 0
-    return k_betweenness(edges, k=None, directed=False, source_batches=int(pairs // PAIRS_PER_BATCH) + 1)
+    """Betweenness without a hop limit."""
+    return exact_betweenness(_edges(spark, root))
 
 
 def split_betweenness(spark: SparkSession, root: str) -> DataFrame:
