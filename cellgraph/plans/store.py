@@ -44,7 +44,7 @@ def params_text(**params) -> str:
     return ",".join(f"{k}={params[k]}" for k in sorted(params)) or "default"
 
 
-def _read_or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: str) -> DataFrame:
     """What ``read`` finds, or an empty table if nothing has been written yet."""
     try:
         return read()
@@ -67,7 +67,7 @@ class ResultStore:
         self.root = root.rstrip("/")
 
     def _table(self, name: str, schema: str) -> DataFrame:
-        return _read_or_empty(self.spark, lambda: self.spark.read.schema(schema).parquet(f"{self.root}/{name}"), schema)
+        return read_or_empty(self.spark, lambda: self.spark.read.schema(schema).parquet(f"{self.root}/{name}"), schema)
 
     # What is done
     def manifest(self) -> DataFrame:
@@ -144,7 +144,7 @@ class ResultStore:
         def read() -> DataFrame:
             return self.spark.read.text(paths).select(folders.decoded(F.col("_metadata.file_path")).alias("path"), "value")
 
-        text = _read_or_empty(self.spark, read, "path string, value string")
+        text = read_or_empty(self.spark, read, "path string, value string")
         parsed = text.select(F.regexp_extract("path", snapshot, 1).alias("snapshot"), parse_vertex_tuple(F.col("value")).alias("t"))
         return parsed.where("t IS NOT NULL").select("snapshot", "t.vertex", "t.score")
 

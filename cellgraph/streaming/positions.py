@@ -1,7 +1,8 @@
 """Continuous ingest of position files and per-file PageRank, with Structured Streaming.
 
 Position lines arrive as files of ``file_name, line_no, line`` rows in a
-landing folder.  Each micro-batch is handled by ``foreachBatch`` with writes
+landing folder.  A position file may come in several pieces, in any order; one
+more row with its number of lines in ``n_lines`` marks its end.  Each micro-batch is handled by ``foreachBatch`` with writes
 that are idempotent per batch: a batch replayed after a restart replaces the
 partitions it wrote before, so no row is lost or doubled.  The checkpoint
 folder of the stream records which files were consumed.
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellgraph.plans.runs import PAGERANK, RunSettings, rescore, stored_scores
-from cellgraph.plans.store import ResultStore
+from cellgraph.plans.store import ResultStore, read_or_empty
 from cellgraph.sources import positions as P
 
-LINE_SCHEMA = "file_name string, line_no bigint, line string"
+LINE_SCHEMA = "file_name string, line_no bigint, line string, n_lines bigint"
+SCORED_SCHEMA = "file_name string, n_lines bigint"
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,7 +35,7 @@ def ingest_batch(out: str):
     """The ``foreachBatch`` function of the ingest stream writing under ``out``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.where("n_lines IS NULL").drop("n_lines").persist()
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         _replace(P.parse_positions(batch).select("*", tag), f"{out}/positions", ["snapshot", "batch_id"])
         _replace(P.position_errors(batch).select("*", tag), f"{out}/quarantine", ["snapshot", "batch_id"])
@@ -63,20 +65,27 @@ def ingested_errors(spark: SparkSession, out: str) -> DataFrame:
 
 
 def pagerank_batch(store_root: str, settings: RunSettings):
-    """The ``foreachBatch`` function scoring every position file that a batch adds lines to.
+    """The ``foreachBatch`` function scoring every position file that a batch completes.
 
-    All lines landed so far are kept in the store, so a file that arrives in
-    several pieces is scored from all of them.
+    A file is complete once all the lines that its end row counts have landed; until then its lines
+    wait in the store.  It is scored once, and anew only if a later end row and more lines extend it.
     """
-    landed = f"{store_root.rstrip('/')}/landed"
+    landed, scored = (f"{store_root.rstrip('/')}/{name}" for name in ("landed", "scored"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _replace(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), landed, ["file_name", "batch_id"])
-        lines = spark.read.schema(f"{LINE_SCHEMA}, batch_id bigint").parquet(landed)
-        touched = lines.where(F.col("batch_id") == batch_id).select("file_name").distinct()
-        whole = lines.select("file_name", "line_no", "line").join(touched, "file_name", "left_semi")
-        rescore(spark, whole, store_root, PAGERANK, settings)
+        rows = spark.read.schema(f"{LINE_SCHEMA}, batch_id bigint").parquet(landed)
+        touched = [row.file_name for row in rows.where(F.col("batch_id") == batch_id).select("file_name").distinct().collect()]
+        sizes = rows.where(F.col("file_name").isin(touched)).groupBy("file_name").agg(
+            F.count_if(F.col("n_lines").isNull()).alias("held"), F.max("n_lines").alias("n_lines")
+        )
+        before = read_or_empty(spark, lambda: spark.read.schema(SCORED_SCHEMA).parquet(scored), SCORED_SCHEMA)
+        due = sizes.where("held >= n_lines").select("file_name", "n_lines").join(before, ["file_name", "n_lines"], "left_anti").collect()
+        if due:
+            whole = rows.where(F.col("n_lines").isNull() & F.col("file_name").isin([row.file_name for row in due]))
+            rescore(spark, whole.select("file_name", "line_no", "line"), store_root, PAGERANK, settings)
+            spark.createDataFrame(due, SCORED_SCHEMA).coalesce(1).write.mode("append").parquet(scored)
 
     return handle
 
