@@ -25,6 +25,7 @@ def test_scores_do_not_depend_on_the_blocks(spark, monkeypatch):
     found, ends = results()
     monkeypatch.setattr(blocks, "SPREAD", 2)
     monkeypatch.setattr(blocks, "LEAST_ROWS", 20)
+    monkeypatch.setattr(blocks, "MOST_ROWS", 50)
     assert results() == (pytest.approx(found, abs=1e-9), ends)
 
 
@@ -39,3 +40,17 @@ def test_many_updates_take_few_jobs(spark):
         assert len(context.statusTracker().getJobIdsForGroup("updates")) < 100
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_updates_of_graphs_that_fit_into_a_block_need_no_jobs(spark):
+    edges = edges_df(spark, [(i, i + 1) for i in range(150)]).persist()
+    context, jobs = spark.sparkContext, {}
+    for most in (5, 100):
+        context.setJobGroup(f"at most {most}", "eigenvector centrality of a chain")
+        try:
+            _, report = eigenvector_report(edges, max_iter=most)
+            assert report.first().iterations == most
+            jobs[most] = len(context.statusTracker().getJobIdsForGroup(f"at most {most}"))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[100] <= jobs[5]
