@@ -7,13 +7,15 @@ strongest response of each filter anywhere in the text is kept, and a logistic
 layer turns these into a score.  A single insult in a long document therefore
 counts as much as in a short one.
 
-The classifier is trained with numpy on a bounded sample of labelled documents.
+The classifier is trained on all labelled documents.  In each round, tasks learn from their
+documents, all starting from the same parameters, and their changes are averaged.
 Since filters are linear, their responses to every hashed embedding are worked
 out once after training, and scoring a text only adds up table rows.
 """
 
 from __future__ import annotations
 
+import copy
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -21,7 +23,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ WIDTHS = (1, 2, 3)
 # Words whose responses a task keeps at hand, and words scored at once.
 KNOWN_WORDS = 150_000
 WORDS_AT_ONCE = 50_000
+# Documents that a task learns from in a round, as long as there are no more tasks than the most.
+TASK_ROWS, MOST_TASKS = 4000, 8
 
 
 def _buckets(word: str) -> tuple[int, ...]:
@@ -129,6 +133,14 @@ def is_toxic(score: Column, lang: Column, model: ToxicityModel) -> Column:
     return score >= limit
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """``id, label, weight, text, lang`` of every labelled document, each with weight 1.  A repeated id gives one text."""
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(F.col("label").isin(0, 1)).distinct()
+    one = F.min_by(F.struct("text", "lang"), F.xxhash64("text", "lang"))
+    found = docs.select(F.col(id_col).alias("id"), "text", "lang").join(known, "id").groupBy("id", "label").agg(one.alias("doc"))
+    return found.select("id", "label", F.lit(1.0).alias("weight"), "doc.*")
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, id_col: str, label_col: str, rows_per_class: int, chars_per_class: int
 ) -> DataFrame:
@@ -164,21 +176,62 @@ class _Batch:
     weights: np.ndarray
 
 
-def _batches(texts: list[str], labels: np.ndarray, weights: np.ndarray, size: int) -> list[_Batch]:
-    tail, out = [""] * (max(WIDTHS) - 1), []
-    for at in range(0, len(texts), size):
-        numbers: dict[str, int] = {"": 0}
-        place, starts = [], [0]
-        for text in texts[at : at + size]:
-            place += [numbers.setdefault(w, len(numbers)) for w in (WORD.findall(text.lower()) or [""]) + tail]
-            starts.append(len(place))
-        parts = np.array([_buckets(w) if w else (0,) * (1 + len(PREFIXES)) for w in numbers], np.int32)
-        out.append(_Batch(parts, np.array(place, np.int32), np.array(starts), labels[at : at + size], weights[at : at + size]))
-    return out
+PACKED = "half int, lang array<string>, parts binary, place binary, starts binary, labels binary, weights binary"
+
+
+def _packed(frames: Iterator[pd.DataFrame], batch_rows: int) -> Iterator[pd.DataFrame]:
+    """Batches of documents from the same half, their words as rows of the embedding table."""
+    tail, known = [""] * (max(WIDTHS) - 1), {"": np.zeros(1 + len(PREFIXES), np.uint16).tobytes()}
+    for frame in frames:
+        for half, rows in frame.groupby("half"):
+            for at in range(0, len(rows), batch_rows):
+                some = rows.iloc[at : at + batch_rows]
+                numbers, place, starts = {"": 0}, [], [0]
+                for text in some["text"]:
+                    place += [numbers.setdefault(w, len(numbers)) for w in (WORD.findall((text or "").lower()) or [""]) + tail]
+                    starts.append(len(place))
+                if len(known) > KNOWN_WORDS:
+                    known = {"": known[""]}
+                for word in numbers.keys() - known.keys():
+                    known[word] = np.array(_buckets(word), np.uint16).tobytes()
+                arrays = {
+                    "parts": b"".join(map(known.__getitem__, numbers)),
+                    "place": np.array(place, np.int32).tobytes(),
+                    "starts": np.array(starts, np.int64).tobytes(),
+                    "labels": some["label"].to_numpy(np.float32).tobytes(),
+                    "weights": some["weight"].to_numpy(np.float32).tobytes(),
+                }
+                yield pd.DataFrame([{"half": half, "lang": some["lang"].tolist(), **arrays}])
+
+
+def _unpacked(row) -> _Batch:
+    parts = np.frombuffer(row.parts, np.uint16).reshape(-1, 1 + len(PREFIXES)).astype(np.int32)
+    types = {"place": np.int32, "starts": np.int64, "labels": np.float32, "weights": np.float32}
+    return _Batch(parts, *(np.frombuffer(getattr(row, name), kind) for name, kind in types.items()))
+
+
+def _judged(batches: DataFrame, model: Broadcast) -> DataFrame:
+    """``lang, label, weight, score`` of the documents in packed batches."""
+
+    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = model.value
+        for frame in frames:
+            for row in frame.itertuples():
+                batch = _unpacked(row)
+                responses = _convolved(found.responses[batch.parts].sum(axis=1)[batch.place])
+                spans = list(zip(batch.starts, batch.starts[1:] - max(WIDTHS) + 1))
+                top = np.concatenate([np.stack([r[s:e].max(axis=0) for s, e in spans]) for r in responses], axis=1)
+                logits = np.maximum(top + found.shift, 0) @ found.weights + found.bias
+                scores = 1 / (1 + np.exp(-np.clip(logits.astype(np.float64), -30, 30)))
+                yield pd.DataFrame({"lang": row.lang, "label": batch.labels, "weight": batch.weights, "score": scores})
+
+    return batches.mapInPandas(judge, "lang string, label double, weight double, score double")
 
 
 class _Trainer:
-    """The network while it learns, with one adaptive step size for each parameter."""
+    """The network while it learns, with one adaptive step size for each parameter, or each row of embeddings."""
+
+    NAMES = ("embeddings", "filters", "shift", "weights", "bias")
 
     def __init__(self, seed: int, rate: float = 0.1):
         random = np.random.default_rng(seed)
@@ -190,10 +243,22 @@ class _Trainer:
         self.shift = np.zeros(FILTERS * len(WIDTHS), np.float32)
         self.weights = random.normal(0, 0.3, len(self.shift)).astype(np.float32)
         self.bias = np.zeros(1, np.float32)
-        self.seen = {k: np.full_like(getattr(self, k), 1e-2) for k in ("embeddings", "filters", "shift", "weights", "bias")}
+        self.seen = {k: np.full_like(getattr(self, k), 1e-2) for k in self.NAMES}
+        self.seen["embeddings"] = self.seen["embeddings"][:, :1].copy()
+
+    def parameters(self) -> np.ndarray:
+        """All that the network has learnt, as one array."""
+        return np.concatenate([a.ravel() for k in self.NAMES for a in (getattr(self, k), self.seen[k])])
+
+    def change(self, by: np.ndarray) -> None:
+        at = 0
+        for array in (a for k in self.NAMES for a in (getattr(self, k), self.seen[k])):
+            array += by[at : at + array.size].reshape(array.shape)
+            at += array.size
 
     def _step(self, name: str, gradient: np.ndarray, rows=slice(None)) -> None:
-        self.seen[name][rows] += gradient**2
+        square = gradient**2
+        self.seen[name][rows] += square.mean(axis=1, keepdims=True) if name == "embeddings" else square
         getattr(self, name)[rows] -= self.rate * gradient / np.sqrt(self.seen[name][rows])
 
     def learn(self, batch: _Batch, place: np.ndarray) -> None:
@@ -241,18 +306,40 @@ def _best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return float(middle[best][np.argmin(np.abs(middle[best] - 0.5))])
 
 
-def _trained(texts: list[str], labels: np.ndarray, weights: np.ndarray, rounds: int, batch_rows: int, blanked: float, seed: int) -> ToxicityModel:
-    trainer, random = _Trainer(seed), np.random.default_rng(seed)
-    batches = _batches(texts, labels, weights, batch_rows)
-    for _ in range(rounds):
-        for i in random.permutation(len(batches)):
-            place = batches[i].place
-            trainer.learn(batches[i], np.where(random.random(len(place)) < blanked, 0, place))
+def _trained(batches: DataFrame, rounds: int, turns: int, blanked: float, seed: int) -> ToxicityModel:
+    """A classifier that has learnt from all packed ``batches``.
+
+    A round takes one batch in ``turns``, and the next rounds take the others.
+    """
+    trainer, context = _Trainer(seed), batches.sparkSession.sparkContext
+    for number in range(rounds):
+        sent = context.broadcast(trainer)
+
+        def learn(frames: Iterator[pd.DataFrame], sent=sent, number=number) -> Iterator[pd.DataFrame]:
+            before, own = sent.value.parameters(), copy.deepcopy(sent.value)
+            random, at = np.random.default_rng([seed, number, TaskContext.get().partitionId()]), number
+            for frame in frames:
+                for row in frame.itertuples():
+                    at += 1
+                    if at % turns == 0:
+                        batch = _unpacked(row)
+                        own.learn(batch, np.where(random.random(len(batch.place)) < blanked, 0, batch.place))
+            yield pd.DataFrame({"change": [(own.parameters() - before).astype(np.float16).tobytes()]})
+
+        total = np.zeros_like(trainer.parameters())
+        tasks = np.zeros_like(total)
+        for row in batches.mapInPandas(learn, "change binary").collect():
+            change = np.frombuffer(row.change, np.float16)
+            total += change
+            tasks += change != 0
+        # A word that only some tasks have met changes as much as these say.
+        trainer.change(total / np.maximum(tasks, 1))
+        sent.destroy()
     return ToxicityModel(trainer.embeddings @ trainer.filters, trainer.shift, trainer.weights, float(trainer.bias[0]))
 
 
 def train_toxicity(
-    sample: pd.DataFrame, rounds: int = 10, batch_rows: int = 16, least: int = 30, blanked: float = 0.5, seed: int = 7
+    sample: DataFrame, rounds: int = 10, batch_rows: int = 16, least: int = 30, blanked: float = 0.5, seed: int = 7
 ) -> ToxicityModel:
     """Trains on ``id, text, label, lang, weight`` rows and calibrates a threshold for each language.
 
@@ -265,20 +352,30 @@ def train_toxicity(
     language with fewer than ``least`` toxic or clean documents keeps the common
     threshold of 0.5.
     """
-    sample = sample.sort_values(["id", "label"], kind="stable").sample(frac=1, random_state=seed)
-    texts, labels = sample["text"].fillna("").tolist(), sample["label"].to_numpy(np.float32)
-    weights = (sample["weight"] / sample["weight"].mean()).to_numpy(np.float32)
-    half, scores = np.arange(len(texts)) % 2, np.zeros(len(texts))
-    for other in (0, 1):
-        learnt, judged = np.flatnonzero(half != other), np.flatnonzero(half == other)
-        known = _WordRows(_trained([texts[i] for i in learnt], labels[learnt], weights[learnt], (rounds + 1) // 2, batch_rows, blanked, seed))
-        scores[judged] = [_score(texts[i], known) for i in judged]
-    model = _trained(texts, labels, weights, rounds, batch_rows, blanked, seed)
-    languages = sample["lang"].to_numpy()
-    for name in sorted({x for x in languages if x is not None}):
-        of = languages == name
-        if min(labels[of].sum(), (1 - labels[of]).sum()) >= least:
-            model.thresholds[name] = _best_threshold(scores[of], labels[of], weights[of])
+    held = sample.persist(StorageLevel.MEMORY_AND_DISK)
+    n, mean = held.agg(F.count(F.lit(1)), F.avg("weight")).first()
+    order = F.xxhash64(F.lit(seed), "id")
+    rows = held.withColumns({"weight": F.col("weight") / F.lit(mean or 1.0), "half": F.pmod(order, F.lit(2)).cast("int")})
+    rows = rows.sortWithinPartitions(order, "id", "label").select("half", "lang", "text", "label", "weight")
+    packed = rows.mapInPandas(lambda frames: _packed(frames, batch_rows), PACKED).persist(StorageLevel.MEMORY_AND_DISK)
+    packed.count()
+    held.unpersist()
+
+    def trained(batches: DataFrame, n: int, rounds: int) -> ToxicityModel:
+        # The more documents there are, the fewer times each is learnt from, but no document is left out.
+        turns = min(rounds, max(1, -(-n // TASK_ROWS)))
+        return _trained(batches.coalesce(min(MOST_TASKS, max(1, -(-n // TASK_ROWS)))), rounds, turns, blanked, seed)
+
+    model, judged = trained(packed, n, rounds), []
+    for half in (0, 1):
+        other = packed.sparkSession.sparkContext.broadcast(trained(packed.where(F.col("half") != half), n // 2, (rounds + 1) // 2))
+        scored = _judged(packed.where(F.col("half") == half), other).where("lang IS NOT NULL").withColumn("score", F.round("score", 4))
+        judged.append(scored.groupBy("lang", "label", "score").agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("n")).toPandas())
+    for name, of in pd.concat(judged).groupby("lang"):
+        labels = of["label"].to_numpy(np.float64)
+        if min(of["n"] @ labels, of["n"] @ (1 - labels)) >= least:
+            model.thresholds[name] = _best_threshold(of["score"].to_numpy(), labels, of["weight"].to_numpy())
+    packed.unpersist()
     return model
 
 
@@ -287,14 +384,16 @@ def fit_toxicity(
     labels: DataFrame,
     id_col: str = "doc_id",
     label_col: str = "toxic",
-    rows_per_class: int = 4000,
+    rows_per_class: int | None = None,
     chars_per_class: int = 100_000_000,
 ) -> ToxicityModel:
-    """Trains a classifier on at most ``rows_per_class`` labelled documents of each class, up to ``chars_per_class`` characters.
+    """Trains a classifier on all labelled documents.
 
+    With ``rows_per_class``, it takes only so many of each class, up to ``chars_per_class`` characters.
     ``docs`` holds ``text`` and ``lang`` beside the id; other columns are
     ignored.  Null labels and ids are left out.  Without any labelled document
     the model scores every text 0.5 or close to it.
     """
-    sample = labelled_sample(docs, labels, id_col, label_col, rows_per_class, chars_per_class)
-    return train_toxicity(sample.toPandas())
+    if rows_per_class is None:
+        return train_toxicity(labelled_texts(docs, labels, id_col, label_col))
+    return train_toxicity(labelled_sample(docs, labels, id_col, label_col, rows_per_class, chars_per_class))

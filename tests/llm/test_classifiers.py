@@ -92,6 +92,18 @@ def test_long_documents_are_learnt_from(spark):
     assert sum(r.label for r in some) == 3 and {r.weight for r in some if r.label} == {10 / 3}
 
 
+def test_every_labelled_document_is_learnt_from(spark):
+    random.seed(12)
+    # Both insults are invented for the test.  The second one stands only in the documents whose ids come last by their hash.
+    ids = [r.id for r in spark.range(5000).orderBy(F.xxhash64("id"), "id").collect()]
+    toxic = [(i, f"{prose('xa', 4)} {'plimfek' if at < 4000 else 'vroltig'} {prose('xa', 3)}") for at, i in enumerate(ids)]
+    docs = documents(spark, toxic + [(i, prose("xa", 8)) for i in range(5000, 10000)])
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < 5000).cast("int").alias("toxic")))
+    unseen = documents(spark, [(i, f"{prose('xa', 4)} {('vroltig', 'mika')[i % 2]} {prose('xa', 3)}") for i in range(100)])
+    found = unseen.select("doc_id", toxicity.toxicity_score(F.col("text"), spark.sparkContext.broadcast(model)).alias("score")).collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in found) >= 95
+
+
 def test_toxicity_without_labels(spark):
     docs = documents(spark, ODD)
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id int, toxic int"))
