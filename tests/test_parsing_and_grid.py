@@ -56,6 +56,16 @@ def test_valid_and_invalid_lines_partition_all_lines(lines):
     assert not valid & set(errors)
 
 
+def test_valid_lines_pass_as_a_whole(spark, lines):
+    """Lines that the pattern accepts are valid by all checks; of those here, it leaves out none that is."""
+    found = P.with_validity(lines).select(F.col("line").rlike(P.SAFE_LINE).alias("safe"), F.col("reason").isNull().alias("valid")).collect()
+    assert [row.safe for row in found] == [row.valid for row in found]
+    # Numbers at the limits of their type are checked one by one.
+    edges = [GOOD.replace("2,2,7,", f"2,2,{n},") for n in (2**63 - 1, 2**63)]
+    table = spark.createDataFrame([("f", i, line) for i, line in enumerate(edges)], lines.schema)
+    assert [(row.line_no, row.reason) for row in P.with_validity(table).sort("line_no").collect()] == [(0, None), (1, "bad_number")]
+
+
 def test_text_fields_are_verbatim(lines):
     rows = {r.line_no: r for r in P.parse_positions(lines).where("snapshot = 'f'").collect()}
     assert rows[4].v6 == ""

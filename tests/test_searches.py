@@ -7,6 +7,7 @@ import pytest
 
 from cellgraph.operators import betweenness, blocks, searches
 from cellgraph.operators.betweenness import betweenness_by_batch, k_betweenness
+from cellgraph.operators.components import connected_components
 from cellgraph.operators.tree_folding import exact_betweenness
 from graphs import SMALL_GRAPH, many_graphs_df
 
@@ -45,3 +46,19 @@ def test_searches_without_a_limit_take_no_job_for_each_step(spark):
         finally:
             context.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[60] == jobs[6]
+
+
+def test_components_of_a_long_chain_take_no_more_jobs(spark, monkeypatch):
+    """Labelled in one task, a chain takes as few jobs as a pair does; contracted, it gets the same labels."""
+    jobs, context = {}, spark.sparkContext
+    graphs = {n: many_graphs_df(spark, {"chain": [(i + 1, i) for i in range(n)]}) for n in (1, 200)}
+    for n, edges in graphs.items():
+        context.setJobGroup(f"chain of {n}", "components of a chain")
+        try:
+            assert {row.component for row in connected_components(edges).collect()} == {0}
+            jobs[n] = len(context.statusTracker().getJobIdsForGroup(f"chain of {n}"))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[200] == jobs[1]
+    monkeypatch.setattr(blocks, "MOST_ROWS", 10)
+    assert {row.component for row in connected_components(graphs[200]).collect()} == {0}
