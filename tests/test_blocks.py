@@ -54,3 +54,30 @@ def test_updates_of_graphs_that_fit_into_a_block_need_no_jobs(spark):
         finally:
             context.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[100] <= jobs[5]
+
+
+def test_parallel_edges_count_as_one_arc_with_their_sum(spark, monkeypatch):
+    """Merged within the task, before it, or not at all as the graph is spread: all give the same."""
+    pairs = [(1, 2)] * 5 + [(1, 3), (2, 1), (3, 1), (3, 1), (3, 3)]
+    graphs = many_graphs_df(spark, {"parallel": pairs})
+
+    def results():
+        found = pagerank(graphs, tol=1e-6), eigenvector_report(graphs, directed=False)[0]
+        return [{row.vertex: row.score for row in df.collect()} for df in found]
+
+    whole = results()
+    for most in (8, 3):
+        monkeypatch.setattr(blocks, "MOST_ROWS", most)
+        assert results() == [pytest.approx(found, abs=1e-9) for found in whole]
+
+
+def test_small_graphs_are_written_in_few_parts(spark):
+    """The number of parts follows the size of the scores, not the number of shuffle partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        graphs = many_graphs_df(spark, {"small": SMALL_GRAPH, "pair": [(1, 2), (2, 1)]})
+        assert pagerank(graphs).rdd.getNumPartitions() < 16
+        assert eigenvector_report(graphs)[0].rdd.getNumPartitions() < 16
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
