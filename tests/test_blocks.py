@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from cellgraph.operators import blocks
+from cellgraph.operators.betweenness import k_betweenness
 from cellgraph.operators.eigenvector import eigenvector_report
 from cellgraph.operators.pagerank import pagerank
+from cellgraph.operators.triangles import triangle_count
 from graphs import SMALL_GRAPH, edges_df, many_graphs_df
 
 
@@ -81,3 +83,20 @@ def test_small_graphs_are_written_in_few_parts(spark):
         assert eigenvector_report(graphs)[0].rdd.getNumPartitions() < 16
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("scores", [k_betweenness, triangle_count])
+def test_small_graphs_take_few_tasks(spark, scores):
+    """No stage has a task for each shuffle partition."""
+    edges = many_graphs_df(spark, {"small": SMALL_GRAPH, "pair": [(1, 2), (2, 1)]})
+    before, context, name = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext, f"tasks of {scores.__name__}"
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    context.setJobGroup(name, name)
+    try:
+        scores(edges).collect()
+        status = context.statusTracker()
+        stages = {stage for job in status.getJobIdsForGroup(name) for stage in status.getJobInfo(job).stageIds}
+        assert max(info.numTasks for info in map(status.getStageInfo, stages) if info and info.numCompletedTasks) < 64
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
